@@ -105,3 +105,11 @@ districts as (
          cast(trunc(population_per_square_km) as integer) as population_per_square_km
   from district_register where nuts3 is not null)"""
 DISTRICT_REGISTER_LOAD_SQL = f"with {DISTRICTS_SQL} select * from districts"
+
+REGISTER_CONSISTENCY_CHECK_SQL = """
+select district_id,
+       pop_male + pop_female = population as sexes_add_up,
+       abs(population / area_square_km - population_per_square_km) <= 0.5 as density_matches,
+       regexp_full_match(district_id, '[0-9]{5}') as id_well_formed,
+       regexp_full_match(substr(district_id, 1, 2), '[0-9]{2}') and substr(district_id, 1, 2) between '01' and '16' as state_known
+from district_register where nuts3 is not null"""

@@ -543,3 +543,19 @@ rolled as (select *, cast(sum(num_cases) over (partition by datenstandiso, distr
 select cast(r.datenstandiso as date) as snapshot_date, r.district_id, r.date, r.new_cases_last_7_days, d.population,
        cast(r.new_cases_last_7_days as double) / d.population * 100000 as incidence
 from rolled r left join districts d using (district_id) where r.date = r.last_date"""
+
+INCIDENCE_THRESHOLD_STREAKS_SQL = f"""with {INCIDENCE_SQL},
+q as (select district_id, date, date - cast(row_number() over (partition by district_id order by date) as integer) as island
+      from incidence where incidence > 100),
+runs as (select district_id, min(date) as streak_start, max(date) as streak_end, count(*) as n from q group by district_id, island),
+r as (select *, row_number() over (partition by district_id order by n desc, streak_start) as rk,
+             sum(n) over (partition by district_id) as qualifying_days from runs)
+select district_id, streak_start, streak_end, cast(n as integer) as days, cast(qualifying_days as bigint) as qualifying_days
+from r where rk = 1"""
+
+INCIDENCE_COVERAGE_REGRESSION_SQL = COVERAGE_INCIDENCE_CORRELATION_SQL.split("select district_id, count(*) as pairs")[0] + """
+select state, count(*) as pairs,
+       case when var_pop(x) > 0 then covar_pop(x, y) / var_pop(x) end as slope,
+       case when var_pop(x) > 0 then avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) end as intercept,
+       case when var_pop(x) > 0 and var_pop(y) > 0 then covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) end as r2
+from pairs where state is not null group by state"""

@@ -113,3 +113,7 @@ vaccinations as (
     and landkreisid_impfort <> 'u'
   group by all)"""
 VACCINATIONS_TABLE_BUILD_SQL = f"with {VACCINATIONS_SQL} select * from vaccinations"
+
+VACCINATION_STAGING_LOAD_SQL = """
+select impfdatum, landkreisid_impfort, altergruppe, impfschutz, anzahl from vaccination_reports
+where file_date = (select max(file_date) from vaccination_reports)"""
