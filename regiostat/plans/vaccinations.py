@@ -117,3 +117,16 @@ VACCINATIONS_TABLE_BUILD_SQL = f"with {VACCINATIONS_SQL} select * from vaccinati
 VACCINATION_STAGING_LOAD_SQL = """
 select impfdatum, landkreisid_impfort, altergruppe, impfschutz, anzahl from vaccination_reports
 where file_date = (select max(file_date) from vaccination_reports)"""
+
+
+def read_vaccination_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed comma-separated vaccination files into staging rows.
+
+    One header line per file is skipped and fields bind by position. Quotes
+    are ordinary characters, text keeps its spaces and an empty text field is
+    the empty string; an empty number field is NULL and text in a number field
+    fails the job.
+    """
+    from regiostat.sources.delimited import read_delimited
+
+    return read_delimited(spark, path, STAGING_VACCINATIONS, sep=",", quote=False, empty_text=True)
