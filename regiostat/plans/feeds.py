@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiostat.schemas import CASE_COLUMNS, STAGING_CASES
+from regiostat.schemas import STAGING_CASES
 from regiostat.session import work_dir
-from regiostat.sources.ndjson import BLANK, MALFORMED, OK, daily_file_date, is_blank, line_status, parse_json_line
+from regiostat.sources.ndjson import OK, daily_file_date, is_blank, parse_json_lines, with_line_status
 from regiostat.sources.tables import CASE_FEED_LINES, read_table
 
 LANDED_CASES = T.StructType([T.StructField("snapshot_date", T.DateType()), *STAGING_CASES.fields])
@@ -30,23 +30,25 @@ def latest_run_date(lines: DataFrame) -> str:
     return run_date
 
 
+class MalformedLine(ValueError):
+    """A landed case line is not a loadable JSON object."""
+
+
 def scan_case_file(lines: DataFrame, run_date: str) -> DataFrame:
     """Typed staging rows of the file ``<run_date>.ndjson``.
 
     Blank lines are skipped; every other line gives one row (repeated lines
-    give repeated rows). A malformed line fails the job.
+    give repeated rows). A malformed line fails the job: the file is first
+    validated with one aggregate (line count and first bad line), then parsed
+    into rows. Filtering on the parse result instead would let the optimizer
+    copy the whole parse into the pushed-down filter.
     """
     day = lines.where(F.col("file_name") == F.lit(f"{run_date}.ndjson")).where(~is_blank("line"))
-    malformed, row = parse_json_line("line")
-    checked = day.select(
-        F.when(
-            malformed,
-            F.raise_error(F.concat(F.lit("malformed case line "), F.col("line_no").cast("string"), F.lit(" in "), F.col("file_name"))),
-        ).alias("_check"),
-        row.alias("_row"),
-    )
-    # The check column is consumed by a filter, so projections cannot prune it.
-    return checked.where(F.col("_check").isNull()).select("_row.*").to(STAGING_CASES)
+    parsed = parse_json_lines(day.select("line_no", "line"))
+    bad = parsed.agg(F.count_if("_malformed").alias("n"), F.min(F.when(F.col("_malformed"), F.col("line_no"))).alias("first")).first()
+    if bad.n:
+        raise MalformedLine(f"{bad.n} malformed line(s) in {run_date}.ndjson, first at line {bad.first}")
+    return parsed.select("_row.*").to(STAGING_CASES)
 
 
 def case_snapshot_scan(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
@@ -57,8 +59,8 @@ def case_snapshot_scan(spark: SparkSession, source_dir: str, run_date: str | Non
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its status and (for loadable lines) typed row."""
-    status, row = line_status("file_name", "line")
-    return lines.select("file_name", "line_no", "line", status.alias("status"), row.alias("row"))
+    classified = with_line_status(lines.select("file_name", "line_no", "line"))
+    return classified.select("file_name", "line_no", "line", "status", F.col("_row").alias("row"))
 
 
 def validate_feed(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -98,18 +100,18 @@ def land_case_feed(lines: DataFrame, table_dir: str) -> dict[str, list]:
     date with a malformed line is not written at all and keeps its earlier
     rows. Returns the loaded and the rejected dates.
     """
-    status, row = line_status("file_name", "line")
-    dated = lines.select(daily_file_date("file_name").alias("snapshot_date"), status.alias("status"), row.alias("row")).where(
-        F.col("snapshot_date").isNotNull() & (F.col("status") != BLANK)
+    # Cheap predicates on the raw columns first, so the parse runs once per kept line.
+    candidates = lines.select(daily_file_date("file_name").alias("snapshot_date"), "line").where(
+        F.col("snapshot_date").isNotNull() & ~is_blank("line")
     )
-    per_date = dated.groupBy("snapshot_date").agg(F.count_if(F.col("status") == MALFORMED).alias("bad")).collect()
+    dated = parse_json_lines(candidates)
+    per_date = dated.groupBy("snapshot_date").agg(F.count_if("_malformed").alias("bad")).collect()
     rejected = sorted(r.snapshot_date for r in per_date if r.bad > 0)
     loaded = sorted(r.snapshot_date for r in per_date if r.bad == 0)
     if loaded:
         (
             dated.where(F.col("snapshot_date").isin(loaded))
-            .select("snapshot_date", "row.*")
-            .repartition("snapshot_date", *CASE_COLUMNS[:1])
+            .select("snapshot_date", "_row.*")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")

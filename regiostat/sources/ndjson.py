@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,34 +44,42 @@ def _fits(raw: Column, data_type: T.DataType) -> Column:
     return F.lit(True)
 
 
-def parse_json_line(line: Column | str, schema: T.StructType = STAGING_CASES) -> tuple[Column, Column]:
-    """Return ``(malformed, row)`` for one NDJSON line.
+def parse_json_lines(df: DataFrame, line: str = "line", schema: T.StructType = STAGING_CASES) -> DataFrame:
+    """Add ``_malformed`` and ``_row`` to ``df`` for its NDJSON ``line`` column.
 
-    ``row`` is a struct with the schema's fields (lower-case names); a missing
-    key or a JSON null gives NULL and extra keys are ignored. ``malformed`` is
+    ``_row`` is a struct with the schema's fields (lower-case names); a missing
+    key or a JSON null gives NULL and extra keys are ignored. ``_malformed`` is
     true for a line that is not a JSON object, has two keys equal ignoring
     case, or has a value that does not fit its column type.
+
+    Each step is its own projection over the previous one, so the line is
+    parsed once and the map is built once; the optimizer does not inline
+    expensive expressions that later steps use many times.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(c, T.MapType(T.StringType(), T.StringType()))
-    lowered_keys = F.transform(F.map_keys(parsed), lambda k: F.lower(k))
-    clash = F.size(F.array_distinct(lowered_keys)) < F.size(lowered_keys)
+    parsed = df.withColumn("_json", F.from_json(F.col(line), T.MapType(T.StringType(), T.StringType())))
+    lowered_keys = F.transform(F.map_keys("_json"), lambda k: F.lower(k))
+    checked = parsed.withColumn("_clash", F.size(F.array_distinct(lowered_keys)) < F.size(lowered_keys))
     # Lower the keys only when they are distinct; the guard keeps a clash from raising.
-    by_name = F.when(~clash, F.transform_keys(parsed, lambda k, v: F.lower(k)))
-    raws = {f.name: F.try_element_at(by_name, F.lit(f.name)) for f in schema.fields}
-    fits = reduce(lambda a, b: a & b, [_fits(raws[f.name], f.dataType) for f in schema.fields])
-    malformed = parsed.isNull() | clash | ~fits
-    row = F.struct(*[raws[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
-    return malformed, row
+    by_name = checked.withColumn("_fields", F.when(~F.col("_clash"), F.transform_keys("_json", lambda k, v: F.lower(k))))
+    raw = by_name.withColumn(
+        "_raw", F.struct(*[F.try_element_at("_fields", F.lit(f.name)).alias(f.name) for f in schema.fields])
+    )
+    fits = reduce(lambda a, b: a & b, [_fits(F.col(f"_raw.{f.name}"), f.dataType) for f in schema.fields])
+    return raw.select(
+        *[c for c in df.columns],
+        (F.col("_json").isNull() | F.col("_clash") | ~fits).alias("_malformed"),
+        F.struct(*[F.col(f"_raw.{f.name}").try_cast(f.dataType).alias(f.name) for f in schema.fields]).alias("_row"),
+    )
 
 
-def line_status(file_name: Column | str, line: Column | str, schema: T.StructType = STAGING_CASES) -> tuple[Column, Column]:
-    """``(status, row)``: 'foreign_file', 'blank', 'malformed' or 'ok', in that order of precedence."""
-    malformed, row = parse_json_line(line, schema)
+def with_line_status(df: DataFrame, file_name: str = "file_name", line: str = "line", schema: T.StructType = STAGING_CASES) -> DataFrame:
+    """Add ``status`` ('foreign_file', 'blank', 'malformed' or 'ok', in that order
+    of precedence) and ``_row`` to a DataFrame of landed lines."""
+    parsed = parse_json_lines(df, line, schema)
     status = (
         F.when(daily_file_date(file_name).isNull(), F.lit(FOREIGN_FILE))
         .when(is_blank(line), F.lit(BLANK))
-        .when(malformed, F.lit(MALFORMED))
+        .when(F.col("_malformed"), F.lit(MALFORMED))
         .otherwise(F.lit(OK))
     )
-    return status, row
+    return parsed.withColumn("status", status).drop("_malformed")
