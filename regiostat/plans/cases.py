@@ -110,7 +110,7 @@ def district_date_gaps(spark: SparkSession, source_dir: str, snapshot: str | Non
 
 
 # Reference SQL (DuckDB) for the cases fact of the latest snapshot.
-CASES_SQL = """
+CASES_CTE = """
 case_daily as (
   select cast(strptime(meldedatumiso, '%Y-%m-%d') as date) as date,
          cast(idlandkreis as integer) as district_id,
@@ -123,7 +123,7 @@ cases as (
          cast(sum(num_cases) over (partition by district_id order by date
               rows between 6 preceding and current row) as bigint) as new_cases_last_7_days
   from case_daily)"""
-CASES_TABLE_BUILD_SQL = f"with {CASES_SQL} select * from cases"
+CASES_TABLE_BUILD_SQL = f"with {CASES_CTE} select * from cases"
 
 DEATHS_ROLLING_BY_DISTRICT_SQL = """
 with d as (
@@ -135,18 +135,18 @@ select date, district_id, num_deaths,
          as deaths_last_7_days
 from d"""
 
-CASES_CALENDAR_ROLLING_SQL = f"""with {CASES_SQL}
+CASES_CALENDAR_ROLLING_SQL = f"""with {CASES_CTE}
 select a.date, a.district_id, a.num_cases, a.new_cases_last_7_days,
        cast(sum(b.num_cases) as bigint) as new_cases_last_7_calendar_days
 from cases a join cases b on a.district_id = b.district_id and b.date between a.date - interval 6 day and a.date
 group by a.date, a.district_id, a.num_cases, a.new_cases_last_7_days"""
 
-WEEKLY_CASES_BY_DISTRICT_SQL = f"""with {CASES_SQL}
+WEEKLY_CASES_BY_DISTRICT_SQL = f"""with {CASES_CTE}
 select district_id, cast(date_trunc('week', date) as date) as week_start, cast(sum(num_cases) as bigint) as num_cases,
        cast(count(*) as integer) as days
 from cases group by all"""
 
-DISTRICT_DATE_GAPS_SQL = f"""with {CASES_SQL},
+DISTRICT_DATE_GAPS_SQL = f"""with {CASES_CTE},
 g as (select district_id, date, date - lag(date) over (partition by district_id order by date) - 1 as gap from cases)
 select district_id, min(date) as first_date, max(date) as last_date, count(*) as dates_present,
        cast(max(date) - min(date) + 1 - count(*) as bigint) as dates_missing,

@@ -96,7 +96,7 @@ _STATE_CASE_SQL = " ".join(
     f"when '{prefix}' then '{name}'"
     for prefix, name in STATE_BY_PREFIX.items()
 )
-DISTRICTS_SQL = f"""
+DISTRICTS_CTE = f"""
 districts as (
   select cast(district_id as integer) as district_id, type, name,
          case substr(district_id, 1, 2) {_STATE_CASE_SQL} end as state,
@@ -104,7 +104,7 @@ districts as (
          cast(trunc(population) as integer) as population,
          cast(trunc(population_per_square_km) as integer) as population_per_square_km
   from district_register where nuts3 is not null)"""
-DISTRICT_REGISTER_LOAD_SQL = f"with {DISTRICTS_SQL} select * from districts"
+DISTRICT_REGISTER_LOAD_SQL = f"with {DISTRICTS_CTE} select * from districts"
 
 REGISTER_CONSISTENCY_CHECK_SQL = """
 select district_id,

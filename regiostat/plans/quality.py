@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators.checks import Check, evaluate_checks, raise_if_failed, row_count
-from regiostat.plans.cases import CASES_SQL, cases_for_snapshot
-from regiostat.plans.districts import DISTRICTS_SQL, district_rows, districts_from_source, register_null_cells
-from regiostat.plans.vaccinations import VACCINATIONS_SQL, vaccinations_for_file
+from regiostat.plans.cases import CASES_CTE, cases_for_snapshot
+from regiostat.plans.districts import DISTRICTS_CTE, district_rows, districts_from_source, register_null_cells
+from regiostat.plans.vaccinations import VACCINATIONS_CTE, vaccinations_for_file
 from regiostat.schemas import REGISTER_COLUMNS
 from regiostat.sources.tables import DISTRICT_REGISTER, read_table
 
@@ -87,7 +87,7 @@ def assert_quality(spark: SparkSession, source_dir: str, thresholds: Thresholds
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
-_FACT_CHECKS_SQL = f"""
+CHECK_ROWS_TAIL = f"""
 select 'districts' as table_name, 'row_count' as check_name, count(*) as observed, 401 as threshold,
        count(*) >= 401 as passed from districts
 union all
@@ -106,11 +106,10 @@ _NULL_CELLS_SQL = " + ".join(
     for c in REGISTER_COLUMNS
 )
 
-QUALITY_REPORT_SQL = f"""with {CASES_SQL}, {VACCINATIONS_SQL}, {DISTRICTS_SQL}
+QUALITY_REPORT_SQL = f"""with {CASES_CTE}, {VACCINATIONS_CTE}, {DISTRICTS_CTE}
 select 'district_register' as table_name, 'null_cells' as check_name, cast({_NULL_CELLS_SQL} as bigint) as observed,
        0 as threshold, {_NULL_CELLS_SQL} <= 0 as passed
 from district_register where nuts3 is not null
 union all
-{_FACT_CHECKS_SQL}"""
+{CHECK_ROWS_TAIL}"""
 
-FACT_CHECKS_SQL = _FACT_CHECKS_SQL

@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 from regiostat.operators.checks import ChecksFailed, raise_if_failed
 from regiostat.plans.cases import SNAPSHOT, build_cases, case_reports, snapshot_rows
 from regiostat.plans.districts import districts_from_source
-from regiostat.plans.cases import CASES_SQL
-from regiostat.plans.districts import DISTRICTS_SQL
-from regiostat.plans.quality import FACT_CHECKS_SQL, Thresholds, district_checks, fact_checks
-from regiostat.plans.vaccinations import VACCINATIONS_SQL
+from regiostat.plans.cases import CASES_CTE
+from regiostat.plans.districts import DISTRICTS_CTE
+from regiostat.plans.quality import CHECK_ROWS_TAIL, Thresholds, district_checks, fact_checks
+from regiostat.plans.vaccinations import VACCINATIONS_CTE
 from regiostat.plans.vaccinations import build_vaccinations, file_rows, vaccination_reports
 from regiostat.plans.warehouse import Warehouse
 from regiostat.schemas import CASES, CHECK_REPORT, DECLARED_TABLES, VACCINATIONS
@@ -203,4 +203,4 @@ def warehouse_init(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 # The check rows of a refresh for the latest snapshot (run date = latest case snapshot = latest file).
-DAILY_REFRESH_SQL = f"with {CASES_SQL}, {VACCINATIONS_SQL}, {DISTRICTS_SQL} {FACT_CHECKS_SQL}"
+DAILY_REFRESH_SQL = f"with {CASES_CTE}, {VACCINATIONS_CTE}, {DISTRICTS_CTE} {CHECK_ROWS_TAIL}"

@@ -21,9 +21,9 @@ from regiostat.operators.rolling import (
 )
 from regiostat.operators.stats import linear_fit, pearson
 from regiostat.operators.streaks import longest_runs
-from regiostat.plans.cases import CASES_SQL, SNAPSHOT, build_cases, case_reports, cases_for_snapshot
-from regiostat.plans.districts import DISTRICTS_SQL, districts_from_source
-from regiostat.plans.vaccinations import VACCINATIONS_SQL, vaccinations_for_file
+from regiostat.plans.cases import CASES_CTE, SNAPSHOT, build_cases, case_reports, cases_for_snapshot
+from regiostat.plans.districts import DISTRICTS_CTE, districts_from_source
+from regiostat.plans.vaccinations import VACCINATIONS_CTE, vaccinations_for_file
 
 INCIDENCE_SCALE = 100000.0
 
@@ -402,12 +402,12 @@ def unmatched_district_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
-INCIDENCE_SQL = f"""{CASES_SQL}, {DISTRICTS_SQL},
+INCIDENCE_CTE = f"""{CASES_CTE}, {DISTRICTS_CTE},
 incidence as (
   select c.date, c.district_id, c.num_cases, c.new_cases_last_7_days, d.population,
          cast(c.new_cases_last_7_days as double) / d.population * 100000 as incidence, d.state
   from cases c left join districts d using (district_id))"""
-COVERAGE_SQL = f"""{VACCINATIONS_SQL}, {DISTRICTS_SQL},
+COVERAGE_CTE = f"""{VACCINATIONS_CTE}, {DISTRICTS_CTE},
 coverage as (
   select v.*, d.population,
          cast(sum(complete_vaccination_count) over (partition by v.district_id order by vaccination_date
@@ -419,13 +419,13 @@ coverage_ratio as (
          cast(complete_vaccination_cumulative as double) / population as complete_vaccination_ratio
   from coverage)"""
 
-INCIDENCE_REPORT_SQL = f"""with {INCIDENCE_SQL}
+INCIDENCE_REPORT_SQL = f"""with {INCIDENCE_CTE}
 select date, district_id, num_cases, new_cases_last_7_days, population, incidence from incidence
 order by date, district_id"""
 
-VACCINATION_COVERAGE_REPORT_SQL = f"with {COVERAGE_SQL} select * from coverage_ratio"
+VACCINATION_COVERAGE_REPORT_SQL = f"with {COVERAGE_CTE} select * from coverage_ratio"
 
-STATE_INCIDENCE_DAILY_SQL = f"""with {CASES_SQL}, {DISTRICTS_SQL},
+STATE_INCIDENCE_DAILY_SQL = f"""with {CASES_CTE}, {DISTRICTS_CTE},
 daily as (
   select d.state, c.date, sum(coalesce(c.num_cases, 0)) as n
   from cases c join districts d using (district_id) where d.state is not null group by all),
@@ -436,7 +436,7 @@ from daily a join daily b on a.state = b.state and b.date between a.date - inter
 left join pop p on p.state = a.state
 group by a.state, a.date, p.population"""
 
-NATIONAL_INCIDENCE_DAILY_SQL = f"""with {CASES_SQL}, {DISTRICTS_SQL},
+NATIONAL_INCIDENCE_DAILY_SQL = f"""with {CASES_CTE}, {DISTRICTS_CTE},
 daily as (select date, sum(coalesce(num_cases, 0)) as n from cases group by all),
 pop as (select cast(sum(population) as bigint) as population from districts)
 select a.date, cast(sum(b.n) as bigint) as cases_7d, (select population from pop) as population,
@@ -444,24 +444,24 @@ select a.date, cast(sum(b.n) as bigint) as cases_7d, (select population from pop
 from daily a join daily b on b.date between a.date - interval 6 day and a.date
 group by a.date"""
 
-CASES_ROLLUP_SQL = f"""with {CASES_SQL}, {DISTRICTS_SQL},
+CASES_ROLLUP_SQL = f"""with {CASES_CTE}, {DISTRICTS_CTE},
 j as (select d.state, c.date, c.num_cases from cases c left join districts d using (district_id))
 select case grouping(state, date) when 0 then 'state_date' when 1 then 'state' else 'total' end as level,
        state, date, cast(sum(num_cases) as bigint) as num_cases, count(*) as rows
 from j group by rollup (state, date)"""
 
-INCIDENCE_TOP_DISTRICTS_SQL = f"""with {INCIDENCE_SQL},
+INCIDENCE_TOP_DISTRICTS_SQL = f"""with {INCIDENCE_CTE},
 r as (select date, cast(row_number() over (partition by date order by incidence desc, district_id) as integer) as rank,
              district_id, incidence from incidence where incidence is not null)
 select * from r where rank <= 10"""
 
-INCIDENCE_WEEK_OVER_WEEK_SQL = f"""with {INCIDENCE_SQL}
+INCIDENCE_WEEK_OVER_WEEK_SQL = f"""with {INCIDENCE_CTE}
 select a.date, a.district_id, a.incidence, b.incidence as incidence_week_before,
        case when b.incidence <> 0 then a.incidence / b.incidence - 1 end as change_ratio
 from incidence a left join incidence b on a.district_id = b.district_id and b.date = a.date - interval 7 day
 where a.district_id is not null"""
 
-DISTRICT_PEAK_INCIDENCE_SQL = f"""with {INCIDENCE_SQL},
+DISTRICT_PEAK_INCIDENCE_SQL = f"""with {INCIDENCE_CTE},
 r as (select *, row_number() over (partition by district_id order by incidence desc, date) as rn,
              count(*) over (partition by district_id) as days_reported
       from incidence where incidence is not null)
@@ -472,7 +472,7 @@ INCIDENCE_STATE_RANKING_SQL = f"""with s as ({STATE_INCIDENCE_DAILY_SQL})
 select date, state, incidence, cast(dense_rank() over (partition by date order by incidence desc) as integer) as rank
 from s where incidence is not null"""
 
-COVERAGE_BY_STATE_SQL = f"""with {VACCINATIONS_SQL}, {DISTRICTS_SQL},
+COVERAGE_BY_STATE_SQL = f"""with {VACCINATIONS_CTE}, {DISTRICTS_CTE},
 daily as (select d.state, v.vaccination_date, sum(coalesce(v.complete_vaccination_count, 0)) as n
           from vaccinations v join districts d using (district_id) where d.state is not null group by all),
 pop as (select state, cast(sum(population) as bigint) as population from districts where state is not null group by all),
@@ -482,14 +482,14 @@ select c.state, c.vaccination_date, c.complete_cumulative, p.population,
        cast(c.complete_cumulative as double) / p.population as complete_ratio
 from cum c left join pop p using (state)"""
 
-COVERAGE_MILESTONES_SQL = f"""with {COVERAGE_SQL}
+COVERAGE_MILESTONES_SQL = f"""with {COVERAGE_CTE}
 select district_id,
        min(case when complete_vaccination_ratio >= 0.5 then vaccination_date end) as date_50,
        min(case when complete_vaccination_ratio >= 0.7 then vaccination_date end) as date_70,
        arg_max(complete_vaccination_ratio, vaccination_date) as final_ratio
 from coverage_ratio where district_id is not null and population is not null group by district_id"""
 
-BOOSTER_SHARE_BY_DISTRICT_SQL = f"""with {VACCINATIONS_SQL},
+BOOSTER_SHARE_BY_DISTRICT_SQL = f"""with {VACCINATIONS_CTE},
 t as (select district_id,
              cast(sum(coalesce(incomplete_vaccination_count, 0)) as bigint) as incomplete_total,
              cast(sum(coalesce(complete_vaccination_count, 0)) as bigint) as complete_total,
@@ -497,14 +497,14 @@ t as (select district_id,
       from vaccinations where district_id is not null group by district_id)
 select *, case when complete_total <> 0 then cast(booster_total as double) / complete_total end as booster_share from t"""
 
-MONTHLY_VACCINATIONS_BY_STATE_SQL = f"""with {VACCINATIONS_SQL}, {DISTRICTS_SQL}
+MONTHLY_VACCINATIONS_BY_STATE_SQL = f"""with {VACCINATIONS_CTE}, {DISTRICTS_CTE}
 select d.state, cast(date_trunc('month', v.vaccination_date) as date) as month,
        cast(sum(coalesce(incomplete_vaccination_count, 0)) as bigint) as incomplete,
        cast(sum(coalesce(complete_vaccination_count, 0)) as bigint) as complete,
        cast(sum(coalesce(booster_vaccination_count, 0)) as bigint) as booster
 from vaccinations v join districts d using (district_id) where d.state is not null group by all"""
 
-COVERAGE_INCIDENCE_CORRELATION_SQL = f"""with {INCIDENCE_SQL}, {VACCINATIONS_SQL},
+COVERAGE_INCIDENCE_CORRELATION_SQL = f"""with {INCIDENCE_CTE}, {VACCINATIONS_CTE},
 coverage as (
   select v.*, d.population,
          cast(sum(complete_vaccination_count) over (partition by v.district_id order by vaccination_date
@@ -518,7 +518,7 @@ select district_id, count(*) as pairs,
             then covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) end as correlation
 from pairs group by district_id"""
 
-DISTRICT_DAILY_PANEL_SQL = f"""with {CASES_SQL}, {VACCINATIONS_SQL}, {DISTRICTS_SQL},
+DISTRICT_DAILY_PANEL_SQL = f"""with {CASES_CTE}, {VACCINATIONS_CTE}, {DISTRICTS_CTE},
 v as (select * from vaccinations where district_id is not null)
 select coalesce(c.district_id, v.district_id) as district_id, coalesce(c.date, v.vaccination_date) as date,
        c.num_cases, c.new_cases_last_7_days, v.incomplete_vaccination_count, v.complete_vaccination_count,
@@ -526,14 +526,14 @@ select coalesce(c.district_id, v.district_id) as district_id, coalesce(c.date, v
 from cases c full outer join v on c.district_id = v.district_id and c.date = v.vaccination_date
 left join districts d on d.district_id = coalesce(c.district_id, v.district_id)"""
 
-UNMATCHED_DISTRICT_KEYS_SQL = f"""with {CASES_SQL}, {VACCINATIONS_SQL}, {DISTRICTS_SQL}
+UNMATCHED_DISTRICT_KEYS_SQL = f"""with {CASES_CTE}, {VACCINATIONS_CTE}, {DISTRICTS_CTE}
 select 'cases' as dataset, district_id, count(*) as fact_rows, min(date) as first_date, max(date) as last_date
 from cases where district_id not in (select district_id from districts where district_id is not null) group by district_id
 union all
 select 'vaccinations', district_id, count(*), min(vaccination_date), max(vaccination_date)
 from vaccinations v where not exists (select 1 from districts d where d.district_id = v.district_id) group by district_id"""
 
-PUBLISHED_INCIDENCE_HISTORY_SQL = f"""with {DISTRICTS_SQL},
+PUBLISHED_INCIDENCE_HISTORY_SQL = f"""with {DISTRICTS_CTE},
 daily as (select datenstandiso, cast(strptime(meldedatumiso, '%Y-%m-%d') as date) as date,
                  cast(idlandkreis as integer) as district_id, sum(anzahlfall) as num_cases
           from case_reports group by all),
@@ -544,7 +544,7 @@ select cast(r.datenstandiso as date) as snapshot_date, r.district_id, r.date, r.
        cast(r.new_cases_last_7_days as double) / d.population * 100000 as incidence
 from rolled r left join districts d using (district_id) where r.date = r.last_date"""
 
-INCIDENCE_THRESHOLD_STREAKS_SQL = f"""with {INCIDENCE_SQL},
+INCIDENCE_THRESHOLD_STREAKS_SQL = f"""with {INCIDENCE_CTE},
 q as (select district_id, date, date - cast(row_number() over (partition by district_id order by date) as integer) as island
       from incidence where incidence > 100),
 runs as (select district_id, min(date) as streak_start, max(date) as streak_end, count(*) as n from q group by district_id, island),

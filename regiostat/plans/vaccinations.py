@@ -100,7 +100,7 @@ def vaccinations_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the vaccinations fact of the latest file.
-VACCINATIONS_SQL = """
+VACCINATIONS_CTE = """
 vaccinations as (
   select cast(strptime(impfdatum, '%Y-%m-%d') as date) as vaccination_date,
          case when regexp_full_match(trim(landkreisid_impfort, ' '), '[0-9]+')
@@ -112,7 +112,7 @@ vaccinations as (
   where file_date = (select max(file_date) from vaccination_reports)
     and landkreisid_impfort <> 'u'
   group by all)"""
-VACCINATIONS_TABLE_BUILD_SQL = f"with {VACCINATIONS_SQL} select * from vaccinations"
+VACCINATIONS_TABLE_BUILD_SQL = f"with {VACCINATIONS_CTE} select * from vaccinations"
 
 VACCINATION_STAGING_LOAD_SQL = """
 select impfdatum, landkreisid_impfort, altergruppe, impfschutz, anzahl from vaccination_reports
