@@ -4,6 +4,7 @@ resumable backfill over scheduled run dates."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,13 +74,15 @@ def run_daily_refresh(
         raise MissingSnapshot(f"no case snapshot or vaccination file for {day}")
 
     run_id = wh.new_run_id(day)
-    locations = {
-        "districts": wh.stage(run_id, "districts", districts_from_source(spark, source_dir), ["district_id"]),
-        "cases": wh.stage(run_id, "cases", build_cases(case_rows).to(CASES), ["district_id", "date"]),
-        "vaccinations": wh.stage(
-            run_id, "vaccinations", build_vaccinations(vaccination_rows).to(VACCINATIONS), ["district_id", "vaccination_date"]
-        ),
+    builds = {
+        "districts": (districts_from_source(spark, source_dir), ["district_id"]),
+        "cases": (build_cases(case_rows).to(CASES), ["district_id", "date"]),
+        "vaccinations": (build_vaccinations(vaccination_rows).to(VACCINATIONS), ["district_id", "vaccination_date"]),
     }
+    # The three tables are independent; their write jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = {name: pool.submit(wh.stage, run_id, name, df, order) for name, (df, order) in builds.items()}
+        locations = {name: future.result() for name, future in futures.items()}
     staged = {name: spark.read.parquet(loc) for name, loc in locations.items()}
     report_rows = (
         district_checks(staged["districts"], thresholds)

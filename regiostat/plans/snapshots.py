@@ -234,10 +234,11 @@ def case_snapshot_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     and turned into membership intervals, which are expanded to snapshot rows.
     """
     rows = case_reports(spark, source_dir).where(F.col("objectid").isNotNull())
-    snapshots = rows.select(SNAPSHOT).distinct()
-    # One row per snapshot (days of feed, not data volume): a single ordered window is fine.
-    indexed = snapshots.withColumn("_idx", F.row_number().over(Window.orderBy(SNAPSHOT)))
-    last_idx = indexed.select(F.max("_idx")).scalar()
+    # The snapshot list is one value per landed day: resolve it once and keep
+    # it as a small literal table instead of rescanning the reports per use.
+    days = sorted(r[0] for r in rows.select(SNAPSHOT).distinct().collect())
+    indexed = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], f"{SNAPSHOT} string, _idx int")
+    last_idx = F.lit(len(days))
 
     flags = rows.groupBy("objectid", SNAPSHOT).agg(
         F.max(F.col("neuerfall").isin(PUBLISHED_FLAGS)).alias("_published"),
