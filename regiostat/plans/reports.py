@@ -306,18 +306,30 @@ def monthly_vaccinations_by_state(spark: SparkSession, source_dir: str) -> DataF
 
 
 def incidence_coverage_pairs(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """District-days where both incidence and complete coverage are known."""
+    """District-days where both incidence and complete coverage are known.
+
+    Both inputs hold one row per (district, date) and leave their rolling
+    windows hash-partitioned by district, so the pairs are formed by a union
+    and a grouping on (district, date), which reuses that partitioning; an
+    inner join would shuffle both sides again.
+    """
+    double_null = F.lit(None).cast("double")
     inc = incidence_from_source(spark, source_dir, extra).where(
         F.col("incidence").isNotNull() & F.col("district_id").isNotNull()
     )
     cov = coverage_from_source(spark, source_dir).where(F.col("complete_vaccination_ratio").isNotNull())
-    return inc.join(
-        cov.select(
-            "district_id", F.col("vaccination_date").alias("date"), F.col("complete_vaccination_ratio").alias("x")
-        ),
-        ["district_id", "date"],
-        "inner",
-    ).select("district_id", "date", "x", F.col("incidence").alias("y"), *extra)
+    left = inc.select("district_id", "date", double_null.alias("x"), F.col("incidence").alias("y"), *extra)
+    right = cov.select(
+        "district_id",
+        F.col("vaccination_date").alias("date"),
+        F.col("complete_vaccination_ratio").alias("x"),
+        double_null.alias("y"),
+        *[F.lit(None).cast("string").alias(c) for c in extra],
+    )
+    paired = left.unionByName(right).groupBy("district_id", "date").agg(
+        F.max("x").alias("x"), F.max("y").alias("y"), *[F.max(c).alias(c) for c in extra]
+    )
+    return paired.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
 def coverage_incidence_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

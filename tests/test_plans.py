@@ -45,3 +45,32 @@ def test_cases_build_shuffles_aggregated_rows(spark, sf_small):
     # reaches the exchange as one row per day and task.
     assert "Functions [1]: [partial_sum(anzahlfall" in text
     assert text.count("Arguments: hashpartitioning(") == 2
+
+
+def test_pairs_reuse_window_partitioning(spark, sf_small):
+    text = plan_text(reports.coverage_incidence_correlation(spark, sf_small))
+    # Two shuffles per fact (daily aggregate, district window); none for pairing.
+    assert text.count("Arguments: hashpartitioning(") == 4
+    assert "SortMergeJoin" not in text
+
+
+def test_pairs_survive_uneven_partition_coalescing(spark, sf_small):
+    from tests.oracle import assert_same_rows
+
+    settings = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert_same_rows(reports.coverage_incidence_correlation(spark, sf_small), sf_small, reports.COVERAGE_INCIDENCE_CORRELATION_SQL)
+        assert_same_rows(reports.district_daily_panel(spark, sf_small), sf_small, reports.DISTRICT_DAILY_PANEL_SQL)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
