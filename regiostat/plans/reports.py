@@ -21,9 +21,16 @@ from regiostat.operators.rolling import (
 )
 from regiostat.operators.stats import linear_fit, pearson
 from regiostat.operators.streaks import longest_runs
-from regiostat.plans.cases import CASES_CTE, SNAPSHOT, build_cases, case_reports, cases_for_snapshot
+from regiostat.plans.cases import CASES_CTE, SNAPSHOT, build_cases, case_reports, cases_for_snapshot, deaths_rolling_by_district
 from regiostat.plans.districts import DISTRICTS_CTE, districts_from_source
-from regiostat.plans.vaccinations import VACCINATIONS_CTE, vaccinations_for_file
+from regiostat.plans.vaccinations import (
+    VACCINATIONS_CTE,
+    file_rows,
+    keyed_rows,
+    resolve_file_date,
+    vaccination_reports,
+    vaccinations_for_file,
+)
 
 INCIDENCE_SCALE = 100000.0
 
@@ -412,6 +419,39 @@ def unmatched_district_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary(cases, "cases").unionByName(summary(vaccinations, "vaccinations"))
 
 
+def death_incidence_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day deaths per 100,000 residents for every district and report date
+    of the latest snapshot, built like the incidence report from the deaths
+    counted in the case records."""
+    deaths = deaths_rolling_by_district(spark, source_dir)
+    dim = districts_from_source(spark, source_dir).select("district_id", "population")
+    joined = join_dimension(deaths, dim, "district_id", "left")
+    return joined.select(
+        "date",
+        "district_id",
+        "num_deaths",
+        "deaths_last_7_days",
+        "population",
+        per_capita("deaths_last_7_days", "population", INCIDENCE_SCALE).alias("death_incidence"),
+    )
+
+
+def vaccinations_by_state_and_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly doses per state and age group, split by dose type, for the latest
+    vaccination file; places without a district with a state are left out."""
+    landed = vaccination_reports(spark, source_dir)
+    rows = keyed_rows(file_rows(landed, resolve_file_date(landed)), "altergruppe")
+    with_state = districts_from_source(spark, source_dir).where(F.col("state").isNotNull()).select("district_id", "state")
+    counted = join_dimension(rows, with_state, "district_id", "inner")
+
+    def doses(kind: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("impfschutz") == kind, F.col("anzahl"))), F.lit(0)).cast("long")
+
+    return counted.groupBy(
+        "state", F.trunc("vaccination_date", "month").alias("month"), F.col("altergruppe").alias("age_group")
+    ).agg(doses(1).alias("incomplete"), doses(2).alias("complete"), doses(3).alias("booster"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 INCIDENCE_CTE = f"""{CASES_CTE}, {DISTRICTS_CTE},
@@ -571,3 +611,28 @@ select state, count(*) as pairs,
        case when var_pop(x) > 0 then avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) end as intercept,
        case when var_pop(x) > 0 and var_pop(y) > 0 then covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) end as r2
 from pairs where state is not null group by state"""
+
+DEATH_INCIDENCE_REPORT_SQL = f"""with {DISTRICTS_CTE},
+d as (
+  select cast(strptime(meldedatumiso, '%Y-%m-%d') as date) as date, cast(idlandkreis as integer) as district_id,
+         cast(sum(anzahltodesfall) as bigint) as num_deaths
+  from case_reports where datenstandiso = (select max(datenstandiso) from case_reports) group by all),
+r as (select *, cast(sum(num_deaths) over (partition by district_id order by date rows between 6 preceding and current row) as bigint)
+              as deaths_last_7_days from d)
+select r.date, r.district_id, r.num_deaths, r.deaths_last_7_days, k.population,
+       cast(r.deaths_last_7_days as double) / k.population * 100000 as death_incidence
+from r left join districts k using (district_id)"""
+
+VACCINATIONS_BY_STATE_AND_AGE_GROUP_SQL = f"""with {DISTRICTS_CTE},
+v as (
+  select cast(impfdatum as date) as vaccination_date,
+         case when regexp_full_match(trim(landkreisid_impfort, ' '), '[0-9]+') then cast(trim(landkreisid_impfort, ' ') as integer) end
+           as district_id,
+         altergruppe, impfschutz, anzahl
+  from vaccination_reports
+  where file_date = (select max(file_date) from vaccination_reports) and landkreisid_impfort <> 'u')
+select d.state, cast(date_trunc('month', v.vaccination_date) as date) as month, v.altergruppe as age_group,
+       cast(coalesce(sum(anzahl) filter (where impfschutz = 1), 0) as bigint) as incomplete,
+       cast(coalesce(sum(anzahl) filter (where impfschutz = 2), 0) as bigint) as complete,
+       cast(coalesce(sum(anzahl) filter (where impfschutz = 3), 0) as bigint) as booster
+from v join districts d using (district_id) where d.state is not null group by all"""

@@ -22,7 +22,7 @@ from regiostat.plans.cases import (
     resolve_snapshot,
     snapshot_rows,
 )
-from regiostat.plans.vaccinations import vaccination_reports
+from regiostat.plans.vaccinations import file_rows, keyed_rows, place_is_reported, resolve_file_date, vaccination_reports
 from regiostat.schemas import CASE_COLUMNS, VACCINATION_COLUMNS
 from regiostat.sources.tables import two_latest_values
 
@@ -274,8 +274,6 @@ def case_snapshot_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vaccination_dose_mix_daily(spark: SparkSession, source_dir: str, file_date=None) -> DataFrame:
     """Nationwide doses per day split by dose type, for one vaccination file."""
-    from regiostat.plans.vaccinations import file_rows, place_is_reported, resolve_file_date
-
     reports = vaccination_reports(spark, source_dir)
     rows = file_rows(reports, resolve_file_date(reports, file_date)).where(place_is_reported())
     t = F.col("impfschutz")
@@ -295,8 +293,6 @@ def vaccination_dose_mix_daily(spark: SparkSession, source_dir: str, file_date=N
 
 def vaccinations_by_age_group(spark: SparkSession, source_dir: str, file_date=None) -> DataFrame:
     """Doses per date, place, age group and dose type (the fact sums age groups away)."""
-    from regiostat.plans.vaccinations import file_rows, keyed_rows, resolve_file_date
-
     reports = vaccination_reports(spark, source_dir)
     rows = keyed_rows(file_rows(reports, resolve_file_date(reports, file_date)), "altergruppe")
     return rows.groupBy(
@@ -312,8 +308,6 @@ def vaccination_file_corrections(spark: SparkSession, source_dir: str, before=No
 
     Both files are aggregated in one pass into before/after columns.
     """
-    from regiostat.plans.vaccinations import keyed_rows
-
     reports = vaccination_reports(spark, source_dir)
     if before is None or after is None:
         before, after = two_latest_values(reports, "file_date")
