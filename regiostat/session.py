@@ -23,10 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever the layout of stored job state changes, so a newer version
+# never resumes from state an older one wrote.
+STATE_LAYOUT = 2
+
+
 def work_dir(spark: SparkSession, job: str, *keys: object) -> str:
     """Stable folder for one job over one input: reruns find their earlier state."""
     digest = hashlib.sha1("\x1f".join(str(k) for k in keys).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/regiostat/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/regiostat/v{STATE_LAYOUT}/{job}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
