@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regiostat.plans.districts import DISTRICT_REGISTER_LOAD_SQL, districts_from_source
 from regiostat.plans.vaccinations import UNKNOWN_PLACE, file_rows, resolve_file_date, vaccination_reports
 from regiostat.schemas import DISTRICTS
-from regiostat.session import work_dir
+from regiostat.session import run_dir, work_dir
 from regiostat.sources.delimited import read_delimited, write_delimited
 
 
@@ -42,8 +42,8 @@ def vaccination_key_quarantine(spark: SparkSession, source_dir: str, file_date=N
     reports = vaccination_reports(spark, source_dir)
     day = resolve_file_date(reports, file_date)
     affected = file_rows(reports, day).withColumn("outcome", place_outcome()).where(F.col("outcome").isNotNull())
-    path = work_dir(spark, "vaccination_key_quarantine", source_dir, day) + "/quarantine"
-    affected.write.mode("overwrite").parquet(path)
+    path = run_dir(spark, "vaccination_key_quarantine", source_dir, day) + "/quarantine"
+    affected.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     return stored.groupBy(F.col("landkreisid_impfort").alias("raw_value"), "outcome").agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("anzahl"), F.lit(0)).cast("long").alias("doses")

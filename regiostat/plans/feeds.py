@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regiostat.schemas import STAGING_CASES
-from regiostat.session import work_dir
+from regiostat.session import run_dir, work_dir
 from regiostat.sources.ndjson import OK, daily_file_date, is_blank, parse_json_lines, with_line_status
 from regiostat.sources.tables import CASE_FEED_LINES, read_table
 
@@ -65,22 +65,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def validate_feed(lines: DataFrame, out_dir: str) -> DataFrame:
     """Classify every line once, writing the rejected lines to a quarantine
-    table and the loadable ones, typed, to a staging table; returns the line
-    counts per file and status, read from the written classification."""
+    table and the loadable ones, typed, to a staging table, all below the new
+    folder ``out_dir``; returns the line counts per file and status, read from
+    the written classification."""
     classified = classify_lines(lines)
     (
         classified.select("file_name", "line_no", "line", "status", "row")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("status")
         .parquet(f"{out_dir}/classified")
     )
     stored = lines.sparkSession.read.parquet(f"{out_dir}/classified")
     stored.where(F.col("status") != OK).select("file_name", "line_no", "line", "status").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out_dir}/quarantine")
     stored.where(F.col("status") == OK).select(
         daily_file_date("file_name").alias("snapshot_date"), "row.*"
-    ).write.mode("overwrite").parquet(f"{out_dir}/staging")
+    ).write.mode("errorifexists").parquet(f"{out_dir}/staging")
     return stored.groupBy("file_name", "status").agg(
         F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")
     )
@@ -88,7 +89,7 @@ def validate_feed(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def case_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line counts per landed file and status (ok, blank, malformed, foreign_file)."""
-    out_dir = work_dir(spark, "case_feed_validation", source_dir)
+    out_dir = run_dir(spark, "case_feed_validation", source_dir)
     return validate_feed(feed_lines(spark, source_dir), out_dir)
 
 

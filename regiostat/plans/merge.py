@@ -19,7 +19,7 @@ from regiostat.operators.rolling import rolling_row_sum
 from regiostat.plans.cases import CASES_TABLE_BUILD_SQL, SNAPSHOT, build_cases, case_reports, daily_totals, snapshot_rows
 from regiostat.plans.vaccinations import VACCINATIONS_TABLE_BUILD_SQL, build_vaccinations, file_rows, vaccination_reports
 from regiostat.schemas import CASES, VACCINATIONS
-from regiostat.session import work_dir
+from regiostat.session import run_dir
 from regiostat.sources.tables import two_latest_values
 
 
@@ -95,7 +95,7 @@ def cases_incremental_merge(spark: SparkSession, source_dir: str, older: str | N
     reports = case_reports(spark, source_dir)
     if older is None or newer is None:
         older, newer = two_latest_values(reports, SNAPSHOT)
-    store_dir = work_dir(spark, "cases_incremental_merge", source_dir, older, newer) + "/cases"
+    store_dir = run_dir(spark, "cases_incremental_merge", source_dir, older, newer) + "/cases"
     write_groups(build_cases(snapshot_rows(reports, older)), store_dir, CASES, DEFAULT_GROUPS, full=True)
     merge_cases(spark, store_dir, snapshot_rows(reports, newer))
     return read_store(spark, store_dir, CASES, "date")
@@ -118,7 +118,7 @@ def vaccination_correction_rules(spark: SparkSession, source_dir: str, older=Non
     reports = vaccination_reports(spark, source_dir)
     if older is None or newer is None:
         older, newer = two_latest_values(reports, "file_date")
-    store_dir = work_dir(spark, "vaccination_correction_rules", source_dir, older, newer) + "/vaccinations"
+    store_dir = run_dir(spark, "vaccination_correction_rules", source_dir, older, newer) + "/vaccinations"
     write_groups(build_vaccinations(file_rows(reports, older)), store_dir, VACCINATIONS, DEFAULT_GROUPS, full=True)
     merge_vaccinations(spark, store_dir, file_rows(reports, newer))
     return read_store(spark, store_dir, VACCINATIONS, "vaccination_date")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,15 @@ def work_dir(spark: SparkSession, job: str, *keys: object) -> str:
     return f"{checkpoint_root(spark)}/regiostat/v{STATE_LAYOUT}/{job}/{digest}"
 
 
+def run_dir(spark: SparkSession, job: str, *keys: object) -> str:
+    """A fresh folder for one run of a job, below its stable work folder.
+
+    Outputs that are not meant to replace earlier ones go here, so a run never
+    removes files that another run wrote.
+    """
+    return f"{work_dir(spark, job, *keys)}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make RDD checkpoints (``df.checkpoint()``) land in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
