@@ -230,15 +230,17 @@ def case_snapshot_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged 1. Lists every (snapshot, id) of each replayed state and whether
     that snapshot itself publishes the id.
 
-    The replay is per record id: each id's flag events are ordered by snapshot
-    and turned into membership intervals, which are expanded to snapshot rows.
+    Per record id, the rows of its snapshots are ordered; each carries the
+    membership after that snapshot (the latest add or remove so far). A
+    member row stands for its own snapshot and the following ones in which
+    the id has no row, so it is expanded up to the id's next row. One window
+    per id, no arrays: the work is proportional to the output.
     """
     rows = case_reports(spark, source_dir).where(F.col("objectid").isNotNull())
     # The snapshot list is one value per landed day: resolve it once and keep
     # it as a small literal table instead of rescanning the reports per use.
     days = sorted(r[0] for r in rows.select(SNAPSHOT).distinct().collect())
     indexed = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], f"{SNAPSHOT} string, _idx int")
-    last_idx = F.lit(len(days))
 
     flags = rows.groupBy("objectid", SNAPSHOT).agg(
         F.max(F.col("neuerfall").isin(PUBLISHED_FLAGS)).alias("_published"),
@@ -246,26 +248,32 @@ def case_snapshot_replay(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(F.col("neuerfall") == -1).alias("_removed"),
     )
     flags = join_dimension(flags, indexed, SNAPSHOT, "inner")
-    by_id = Window.partitionBy("objectid")
     event = (
         F.when(F.col("_idx") == 1, F.when(F.col("_published"), F.lit(True)))
         .when(F.col("_added"), F.lit(True))
         .when(F.col("_removed"), F.lit(False))
     )
-    events = flags.withColumn(
-        "_published_at", F.collect_set(F.when(F.col("_published"), F.col("_idx"))).over(by_id)
-    ).withColumn("_in", event).where(F.col("_in").isNotNull())
-    intervals = events.withColumn("_next", F.lead("_idx").over(by_id.orderBy("_idx"))).where(F.col("_in"))
-    expanded = intervals.select(
+    by_id = Window.partitionBy("objectid").orderBy("_idx")
+    # Membership after this snapshot: the latest flag event so far.
+    per_id = flags.withColumn(
+        "_member", F.last(event, ignorenulls=True).over(by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("_next", F.lead("_idx").over(by_id))
+    # A member row stands for its own snapshot and the following snapshots
+    # without a row of this id, up to the id's next row.
+    spans = per_id.where(F.col("_member")).select(
         "objectid",
-        "_published_at",
-        F.explode(F.sequence(F.col("_idx"), F.coalesce(F.col("_next") - 1, last_idx))).alias("_idx"),
+        "_idx",
+        "_published",
+        F.explode(F.sequence(F.col("_idx"), F.coalesce(F.col("_next") - 1, F.lit(len(days))))).alias("_k"),
     )
-    with_date = join_dimension(expanded, indexed, "_idx", "inner")
-    return with_date.select(
-        strict_date(SNAPSHOT, "snapshot date").alias("snapshot_date"),
+    replayed = spans.select(
         "objectid",
-        F.array_contains("_published_at", F.col("_idx")).alias("present_in_snapshot"),
+        F.col("_k").alias("_idx"),
+        ((F.col("_k") == F.col("_idx")) & F.col("_published")).alias("present_in_snapshot"),
+    )
+    with_date = join_dimension(replayed, indexed, "_idx", "inner")
+    return with_date.select(
+        strict_date(SNAPSHOT, "snapshot date").alias("snapshot_date"), "objectid", "present_in_snapshot"
     )
 
 
