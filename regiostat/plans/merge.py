@@ -4,8 +4,9 @@ A fact is stored partitioned by district group (``district_id`` modulo a fixed
 number of groups, so the file count stays bounded). A merge compares the
 stored daily values with those of the newer snapshot, finds the groups holding
 a changed district, recomputes only those groups and rewrites only their
-partitions (dynamic partition overwrite). A group left without rows gets a
-tombstone row (NULL date), which readers skip. The merged
+partitions (dynamic partition overwrite). Each rewritten group also gets a
+tombstone row (NULL date), which readers skip, so a group left without rows
+is still replaced. The merged
 table equals a full rebuild from the newer snapshot, row for row.
 """
 
@@ -50,24 +51,26 @@ def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, date_c
     return stored.where(F.col(date_col).isNotNull()).select(*schema.fieldNames())
 
 
-def _changed_groups(old: DataFrame, new: DataFrame, keys: list[str], values: list[str], groups: int) -> DataFrame:
-    """Groups with a key present on one side only or a value that differs (NULL equal to NULL)."""
+def _changed_groups(old: DataFrame, new: DataFrame, keys: list[str], values: list[str], groups: int) -> list[int]:
+    """Groups with a key present on one side only or a value that differs (NULL
+    equal to NULL). Resolved before writing (at most ``groups`` numbers), so
+    the job that rewrites the groups never reads the partitions it replaces."""
     o = old.select(*keys, *[F.col(v).alias(f"_old_{v}") for v in values], F.lit(True).alias("_in_old"))
     n = new.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_in_new"))
     same = F.col("_in_old").isNotNull() & F.col("_in_new").isNotNull()
     for v in values:
         same = same & F.col(f"_old_{v}").eqNullSafe(F.col(f"_new_{v}"))
     changed = o.join(n, keys, "full_outer").where(~same)
-    return changed.select(district_group(groups)).distinct()
+    return sorted(r[0] for r in changed.select(district_group(groups)).distinct().collect())
 
 
-def _replace_groups(new: DataFrame, affected: DataFrame, schema: T.StructType, groups: int) -> DataFrame:
+def _replace_groups(new: DataFrame, affected: list[int], schema: T.StructType, groups: int) -> DataFrame:
     """Rows of ``new`` in the affected groups, plus a tombstone (NULL date) for
-    every affected group left without rows."""
-    keep = new.withColumn(GROUP, district_group(groups)).join(affected, GROUP, "left_semi")
-    present = keep.select(GROUP).distinct()
-    empty = affected.join(present, GROUP, "left_anti")
-    tombstones = empty.select(
+    every affected group; readers skip tombstones, and a group left without
+    rows keeps only its tombstone."""
+    keep = new.withColumn(GROUP, district_group(groups)).where(F.col(GROUP).isin(affected))
+    spark = new.sparkSession
+    tombstones = spark.createDataFrame([(g,) for g in affected], f"{GROUP} int").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
         F.col(GROUP),
     )
@@ -84,7 +87,9 @@ def merge_cases(spark: SparkSession, store_dir: str, newer_rows: DataFrame, grou
     stored = read_store(spark, store_dir, CASES, "date")
     daily = daily_totals(newer_rows, "anzahlfall", "num_cases")
     affected = _changed_groups(stored, daily, ["date", "district_id"], ["num_cases"], groups)
-    in_affected = daily.withColumn(GROUP, district_group(groups)).join(affected, GROUP, "left_semi").drop(GROUP)
+    if not affected:
+        return
+    in_affected = daily.withColumn(GROUP, district_group(groups)).where(F.col(GROUP).isin(affected)).drop(GROUP)
     recomputed = rolling_row_sum(in_affected, "num_cases", ["district_id"], "date", 7, "new_cases_last_7_days")
     _write_replacement(_replace_groups(recomputed.select(*CASES.fieldNames()), affected, CASES, groups), store_dir, CASES)
 
@@ -109,6 +114,8 @@ def merge_vaccinations(spark: SparkSession, store_dir: str, newer_rows: DataFram
     new = build_vaccinations(newer_rows)
     counts = [c for c in VACCINATIONS.fieldNames() if c.endswith("_count")]
     affected = _changed_groups(stored, new, ["vaccination_date", "district_id"], counts, groups)
+    if not affected:
+        return
     _write_replacement(_replace_groups(new, affected, VACCINATIONS, groups), store_dir, VACCINATIONS)
 
 
