@@ -33,10 +33,6 @@ def row_count(threshold: int) -> Check:
     return Check("row_count", F.count(F.lit(1)), threshold, "min")
 
 
-def rows_matching(name: str, predicate: Column, allowed: int = 0) -> Check:
-    return Check(name, F.count_if(predicate), allowed, "max")
-
-
 def evaluate_checks(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
     aggregated = df.agg(*[c.observed.cast("long").alias(f"_c{i}") for i, c in enumerate(checks)])
     return report_rows(aggregated, table_name, checks)

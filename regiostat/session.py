@@ -45,12 +45,6 @@ def run_dir(spark: SparkSession, job: str, *keys: object) -> str:
     return f"{work_dir(spark, job, *keys)}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make RDD checkpoints (``df.checkpoint()``) land in the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def require_ansi(spark: SparkSession) -> None:
     """Strict casts and divisions need ANSI mode; refuse to run without it."""
     if spark.conf.get("spark.sql.ansi.enabled", "true").lower() != "true":

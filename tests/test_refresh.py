@@ -111,3 +111,29 @@ def test_quality_report_reads_incomplete_register(spark, source):
     assert report[("district_register", "null_cells")] == (0, True)
     assert report[("districts", "duplicate_district_id")] == (0, True)
     assert report[("cases", "row_count")] == (2, True)
+
+
+def test_scheduler_entry_points_fail_on_checks(spark, source):
+    from regiostat.plans.quality import assert_quality
+
+    with pytest.raises(ChecksFailed, match="vaccinations.row_count"):
+        assert_quality(spark, source)
+    assert_quality(spark, source, LOW)
+    with pytest.raises(ChecksFailed):
+        refresh.daily_refresh_or_fail(spark, source, "2022-03-02")
+
+
+def test_single_date_archive_lookup(spark, scratch_dir):
+    from tests.tables import write_tables
+
+    from regiostat.plans.listing import resolve_case_archive
+
+    # Made-up index page.
+    pages = spark.createDataFrame(
+        [(1, dt.datetime(2022, 3, 2), '<a href="data_2022-03-01-01-00.ndjson.xz">x</a><a href="data_2022-03-01-09-00.ndjson.xz">y</a>')],
+        "page_id long, fetched_at timestamp_ntz, html string",
+    )
+    source = write_tables(spark, {"listing_pages": pages}, scratch_dir)
+    assert resolve_case_archive(spark, source, dt.date(2022, 3, 1)) == "data_2022-03-01-09-00.ndjson.xz"
+    with pytest.raises(LookupError, match="2022-03-02"):
+        resolve_case_archive(spark, source, dt.date(2022, 3, 2))
