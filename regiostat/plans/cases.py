@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from regiostat.functions import strict_date, strict_int
 from regiostat.operators.rolling import rolling_day_sum, rolling_row_sum, week_start
 from regiostat.operators.streaks import date_gaps
+from regiostat.plans.warehouse import replace_table, warehouse_for
 from regiostat.schemas import CASES
 from regiostat.sources.tables import CASE_REPORTS, latest_value, read_table
 
@@ -78,8 +79,12 @@ def cases_for_snapshot(spark: SparkSession, source_dir: str, snapshot: str | Non
 
 
 def cases_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cases fact from the latest case snapshot."""
-    return cases_for_snapshot(spark, source_dir)
+    """Replace the published cases table with the build from the latest case
+    snapshot and return it."""
+    reports = case_reports(spark, source_dir)
+    snapshot = resolve_snapshot(reports, None)
+    built = build_cases(snapshot_rows(reports, snapshot)).to(CASES)
+    return replace_table(warehouse_for(spark, source_dir), "cases", built, ["district_id", "date"], label=snapshot)
 
 
 def deaths_rolling_by_district(spark: SparkSession, source_dir: str, snapshot: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.functions import STATE_BY_PREFIX, state_from_id, strict_int
+from regiostat.plans.warehouse import replace_table, warehouse_for
 from regiostat.schemas import DISTRICTS, REGISTER_COLUMNS
 from regiostat.sources.tables import DISTRICT_REGISTER, read_table
 
@@ -65,8 +66,10 @@ def districts_from_source(spark: SparkSession, source_dir: str, check_complete:
 
 
 def district_register_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The districts dimension from the raw register (fails on an incomplete row)."""
-    return districts_from_source(spark, source_dir)
+    """Replace the published districts table with the dimension built from the
+    raw register and return it; an incomplete register row fails the job and
+    publishes nothing."""
+    return replace_table(warehouse_for(spark, source_dir), "districts", districts_from_source(spark, source_dir), ["district_id"])
 
 
 def register_consistency(register: DataFrame) -> DataFrame:

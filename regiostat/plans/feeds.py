@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiostat.plans.warehouse import replace_table, warehouse_for
 from regiostat.schemas import STAGING_CASES
 from regiostat.session import run_dir, work_dir
 from regiostat.sources.ndjson import OK, daily_file_date, is_blank, parse_json_lines, with_line_status
@@ -52,9 +53,11 @@ def scan_case_file(lines: DataFrame, run_date: str) -> DataFrame:
 
 
 def case_snapshot_scan(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
-    """Staging rows of one day's NDJSON case file (default: the latest landed day)."""
+    """Replace the staging table with the rows of one day's NDJSON case file
+    (default: the latest landed day) and return it."""
     lines = feed_lines(spark, source_dir)
-    return scan_case_file(lines, run_date or latest_run_date(lines))
+    day = run_date or latest_run_date(lines)
+    return replace_table(warehouse_for(spark, source_dir), "staging_cases", scan_case_file(lines, day), label=day)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

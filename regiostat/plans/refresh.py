@@ -19,7 +19,7 @@ from regiostat.plans.districts import DISTRICTS_CTE
 from regiostat.plans.quality import CHECK_ROWS_TAIL, Thresholds, district_checks, fact_checks
 from regiostat.plans.vaccinations import VACCINATIONS_CTE
 from regiostat.plans.vaccinations import build_vaccinations, file_rows, vaccination_reports
-from regiostat.plans.warehouse import Warehouse
+from regiostat.plans.warehouse import Warehouse, warehouse_for
 from regiostat.schemas import CASES, CHECK_REPORT, DECLARED_TABLES, VACCINATIONS
 from regiostat.session import require_ansi, work_dir
 from regiostat.sources.tables import REFRESH_RUNS, latest_value, read_table
@@ -38,10 +38,6 @@ class MissingSnapshot(LookupError):
     """The run date has no case snapshot or no vaccination file."""
 
 
-def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
-    return Warehouse(spark, root or work_dir(spark, "warehouse", source_dir))
-
-
 def _has_rows(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.functions import digits_to_int, strict_date
+from regiostat.plans.warehouse import replace_table, warehouse_for
 from regiostat.schemas import STAGING_VACCINATIONS, VACCINATIONS
 from regiostat.sources.delimited import read_delimited
 from regiostat.sources.tables import VACCINATION_REPORTS, latest_value, read_table
@@ -49,8 +50,8 @@ def staging_rows(spark: SparkSession, source_dir: str, file_date=None) -> DataFr
 
 
 def vaccination_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staging rows of the latest vaccination file."""
-    return staging_rows(spark, source_dir)
+    """Replace the staging table with the rows of the latest vaccination file and return it."""
+    return replace_table(warehouse_for(spark, source_dir), "staging_vaccinations", staging_rows(spark, source_dir))
 
 
 def place_is_reported() -> Column:
@@ -96,8 +97,14 @@ def vaccinations_for_file(spark: SparkSession, source_dir: str, file_date=None)
 
 
 def vaccinations_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The vaccinations fact from the latest vaccination file."""
-    return vaccinations_for_file(spark, source_dir)
+    """Replace the published vaccinations table with the build from the latest
+    vaccination file and return it."""
+    reports = vaccination_reports(spark, source_dir)
+    day = resolve_file_date(reports, None)
+    built = build_vaccinations(file_rows(reports, day)).to(VACCINATIONS)
+    return replace_table(
+        warehouse_for(spark, source_dir), "vaccinations", built, ["district_id", "vaccination_date"], label=str(day)
+    )
 
 
 # Reference SQL (DuckDB) for the vaccinations fact of the latest file.

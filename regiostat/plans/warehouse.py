@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiostat.session import work_dir
+
 MARKERS = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -85,3 +87,18 @@ class Warehouse:
     def label(self, table: str) -> str | None:
         entry = self.current().get(table)
         return entry[1] if entry else None
+
+
+def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse that the jobs over ``source_dir`` publish to, below the
+    shared work folder unless ``root`` is given."""
+    return Warehouse(spark, root or work_dir(spark, "warehouse", source_dir))
+
+
+def replace_table(warehouse: Warehouse, table: str, df: DataFrame, sort_by: list[str] | None = None, label: str = "") -> DataFrame:
+    """Replace one published table as a whole: stage it in a new run folder,
+    publish it, and return the stored rows. A failed build publishes nothing."""
+    run_id = warehouse.new_run_id(table)
+    location = warehouse.stage(run_id, table, df, sort_by)
+    warehouse.publish(run_id, {table: location}, label=label)
+    return warehouse.spark.read.parquet(location)
