@@ -21,7 +21,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [cases.cases_table_build, vaccinations.vaccinations_table_build, reports.incidence_report, reports.vaccination_coverage_report],
+    [cases.cases_for_snapshot, vaccinations.vaccinations_for_file, reports.incidence_report, reports.vaccination_coverage_report],
 )
 def test_no_python_in_fact_plans(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))
@@ -34,13 +34,13 @@ def test_dimension_is_broadcast(spark, sf_small):
 
 
 def test_snapshot_filter_and_pruning_reach_the_scan(spark, sf_small):
-    text = plan_text(cases.cases_table_build(spark, sf_small))
+    text = plan_text(cases.cases_for_snapshot(spark, sf_small))
     assert "PushedFilters: [IsNotNull(datenstandiso), EqualTo(datenstandiso," in text
     assert "ReadSchema: struct<anzahlfall:int,idlandkreis:string,meldedatumiso:string,datenstandiso:string>" in text
 
 
 def test_cases_build_shuffles_aggregated_rows(spark, sf_small):
-    text = plan_text(cases.cases_table_build(spark, sf_small))
+    text = plan_text(cases.cases_for_snapshot(spark, sf_small))
     # A partial aggregation runs before the first shuffle, so a hot district
     # reaches the exchange as one row per day and task.
     assert "Functions [1]: [partial_sum(anzahlfall" in text
