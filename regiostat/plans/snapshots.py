@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiostat.functions import strict_date
 from regiostat.operators.joins import join_dimension
@@ -23,7 +24,7 @@ from regiostat.plans.cases import (
     snapshot_rows,
 )
 from regiostat.plans.vaccinations import file_rows, keyed_rows, place_is_reported, resolve_file_date, vaccination_reports
-from regiostat.schemas import CASE_COLUMNS, VACCINATION_COLUMNS
+from regiostat.schemas import CASE_COLUMNS, STAGING_CASES
 from regiostat.sources.tables import two_latest_values
 
 
@@ -179,22 +180,28 @@ def case_age_state_cube(spark: SparkSession, source_dir: str, snapshot: str | No
     return cube.select(level.alias("grouped_by"), "idbundesland", "altersgruppe", "cases", "rows")
 
 
-def case_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL count and exact distinct count of every column of every snapshot.
-
-    Columns are unpivoted to (column, value-as-text) and counted per distinct
-    value first; text is compared exactly, and the text form of an integer is
-    unique to it.
-    """
-    rows = case_reports(spark, source_dir).select(
-        F.col(SNAPSHOT).alias("_snapshot"), *[F.col(c).cast("string").alias(c) for c in CASE_COLUMNS]
-    )
-    long_form = rows.unpivot("_snapshot", CASE_COLUMNS, "column_name", "_value")
+def _profile_columns(reports: DataFrame, columns: list[str], value_type: str) -> DataFrame:
+    rows = reports.select(F.col(SNAPSHOT).alias("_snapshot"), *[F.col(c).cast(value_type).alias(c) for c in columns])
+    long_form = rows.unpivot("_snapshot", columns, "column_name", "_value")
     per_value = long_form.groupBy("_snapshot", "column_name", "_value").agg(F.count(F.lit(1)).alias("_n"))
     return per_value.groupBy("_snapshot", "column_name").agg(
         F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
         F.count("_value").alias("distinct_count"),
-    ).select(
+    )
+
+
+def case_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count and exact distinct count of every column of every snapshot.
+
+    Columns are unpivoted to (column, value) and counted per distinct value
+    first (with a map-side step); integer and text columns are unpivoted
+    separately so values keep their own type, and text is compared exactly.
+    """
+    reports = case_reports(spark, source_dir)
+    integers = [f.name for f in STAGING_CASES.fields if not isinstance(f.dataType, T.StringType)]
+    texts = [f.name for f in STAGING_CASES.fields if isinstance(f.dataType, T.StringType)]
+    profile = _profile_columns(reports, integers, "bigint").unionByName(_profile_columns(reports, texts, "string"))
+    return profile.select(
         strict_date("_snapshot", "snapshot date").alias("snapshot_date"), "column_name", "null_count", "distinct_count"
     )
 
