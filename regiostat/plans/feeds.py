@@ -3,9 +3,13 @@ quarantine, and a landing table partitioned by snapshot date."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from regiostat.plans.warehouse import replace_table, warehouse_for
 from regiostat.schemas import STAGING_CASES
@@ -99,23 +103,30 @@ def case_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_case_feed(lines: DataFrame, table_dir: str) -> dict[str, list]:
     """Parse every daily case file into ``table_dir``, partitioned by snapshot date.
 
-    Only the dates present in ``lines`` are replaced (dynamic partition
-    overwrite), so a rerun changes nothing and other dates stay untouched. A
-    date with a malformed line is not written at all and keeps its earlier
-    rows. Returns the loaded and the rejected dates.
+    Lines are parsed once, into a staging folder of this run (below
+    ``table_dir/_staging``, which readers of the table ignore), together with
+    their malformed flag. Dates without a malformed line are then copied into
+    the table with dynamic partition overwrite: only the dates present are
+    replaced, so a rerun changes nothing and other dates stay untouched, and a
+    date with a malformed line keeps its earlier rows. Returns the loaded and
+    the rejected dates.
     """
+    spark = lines.sparkSession
+    staging = f"{table_dir}/_staging/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     # Cheap predicates on the raw columns first, so the parse runs once per kept line.
     candidates = lines.select(daily_file_date("file_name").alias("snapshot_date"), "line").where(
         F.col("snapshot_date").isNotNull() & ~is_blank("line")
     )
-    dated = parse_json_lines(candidates)
-    per_date = dated.groupBy("snapshot_date").agg(F.count_if("_malformed").alias("bad")).collect()
+    parsed = parse_json_lines(candidates).select("snapshot_date", "_malformed", "_row.*")
+    parsed.write.mode("errorifexists").partitionBy("snapshot_date").parquet(staging)
+    staged = spark.read.schema(StructType([*LANDED_CASES.fields, StructField("_malformed", BooleanType())])).parquet(staging)
+    per_date = staged.groupBy("snapshot_date").agg(F.count_if("_malformed").alias("bad")).collect()
     rejected = sorted(r.snapshot_date for r in per_date if r.bad > 0)
     loaded = sorted(r.snapshot_date for r in per_date if r.bad == 0)
     if loaded:
         (
-            dated.where(F.col("snapshot_date").isin(loaded))
-            .select("snapshot_date", "_row.*")
+            staged.where(F.col("snapshot_date").isin(loaded))
+            .select(*LANDED_CASES.fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
