@@ -114,7 +114,7 @@ def district_date_gaps(spark: SparkSession, source_dir: str, snapshot: str | Non
     return date_gaps(cases_for_snapshot(spark, source_dir, snapshot), "district_id", "date")
 
 
-# Reference SQL (DuckDB) for the cases fact of the latest snapshot.
+# The cases fact of the latest snapshot in SQL (DuckDB), used by the tests.
 CASES_CTE = """
 case_daily as (
   select cast(strptime(meldedatumiso, '%Y-%m-%d') as date) as date,

@@ -94,7 +94,7 @@ def register_consistency_check(spark: SparkSession, source_dir: str) -> DataFram
     return register_consistency(read_table(spark, source_dir, DISTRICT_REGISTER))
 
 
-# Reference SQL (DuckDB) for the districts dimension, used by the tests.
+# The districts dimension in SQL (DuckDB), used by the tests.
 _STATE_CASE_SQL = " ".join(
     f"when '{prefix}' then '{name}'"
     for prefix, name in STATE_BY_PREFIX.items()

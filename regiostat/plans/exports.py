@@ -50,7 +50,7 @@ def vaccination_key_quarantine(spark: SparkSession, source_dir: str, file_date=N
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 VACCINATION_KEY_QUARANTINE_SQL = """
 select landkreisid_impfort as raw_value,

@@ -146,7 +146,7 @@ def case_feed_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed_cases(spark, table_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 
 def _json_field(name: str, sql_type: str) -> str:

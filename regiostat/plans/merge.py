@@ -131,7 +131,7 @@ def vaccination_correction_rules(spark: SparkSession, source_dir: str, older=Non
     return read_store(spark, store_dir, VACCINATIONS, "vaccination_date")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 # The merged tables equal full rebuilds from the newest snapshot or file.
 CASES_INCREMENTAL_MERGE_SQL = CASES_TABLE_BUILD_SQL

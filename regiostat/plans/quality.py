@@ -85,7 +85,7 @@ def assert_quality(spark: SparkSession, source_dir: str, thresholds: Thresholds
     raise_if_failed(quality_checks(spark, source_dir, thresholds))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 CHECK_ROWS_TAIL = f"""
 select 'districts' as table_name, 'row_count' as check_name, count(*) as observed, 401 as threshold,

@@ -199,7 +199,7 @@ def warehouse_init(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, COLUMN_LISTING)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 # The check rows of a refresh for the latest snapshot (run date = latest case snapshot = latest file).
 DAILY_REFRESH_SQL = f"with {CASES_CTE}, {VACCINATIONS_CTE}, {DISTRICTS_CTE} {CHECK_ROWS_TAIL}"

@@ -452,7 +452,7 @@ def vaccinations_by_state_and_age_group(spark: SparkSession, source_dir: str) ->
     ).agg(doses(1).alias("incomplete"), doses(2).alias("complete"), doses(3).alias("booster"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 INCIDENCE_CTE = f"""{CASES_CTE}, {DISTRICTS_CTE},
 incidence as (

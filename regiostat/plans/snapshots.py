@@ -344,7 +344,7 @@ def vaccination_file_corrections(spark: SparkSession, source_dir: str, before=No
     return totals.where(~same)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 _LATEST = "datenstandiso = (select max(datenstandiso) from case_reports)"
 

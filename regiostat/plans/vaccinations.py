@@ -107,7 +107,7 @@ def vaccinations_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the vaccinations fact of the latest file.
+# The vaccinations fact of the latest file in SQL (DuckDB), used by the tests.
 VACCINATIONS_CTE = """
 vaccinations as (
   select cast(strptime(impfdatum, '%Y-%m-%d') as date) as vaccination_date,

@@ -87,7 +87,7 @@ def listing_watch_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame([], NEWEST_LINKS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests
 
 _ALL_LINKS_SQL = LISTING_LINKS_SQL
 LISTING_WATCH_STREAM_SQL = f"""

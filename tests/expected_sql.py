@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with the rows a DuckDB statement of the expected result gives over the same tables."""
 
 from __future__ import annotations
 

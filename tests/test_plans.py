@@ -55,7 +55,7 @@ def test_pairs_reuse_window_partitioning(spark, sf_small):
 
 
 def test_pairs_survive_uneven_partition_coalescing(spark, sf_small):
-    from tests.oracle import assert_same_rows
+    from tests.expected_sql import assert_same_rows
 
     settings = {
         "spark.sql.shuffle.partitions": "50",
