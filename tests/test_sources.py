@@ -42,6 +42,7 @@ def test_json_keys_bind_ignoring_case(spark):
     assert by_count[3].landkreis == "SK Mühldorf"
 
 
+# Deliberately malformed lines, made up for the test.
 @pytest.mark.parametrize(
     "line",
     ['{"AnzahlFall": 1, "anzahlfall": 2}', '{"AnzahlFall": "x"}', '{"AnzahlFall": 1.5}', "[1, 2]", '{"AnzahlFall": 1,'],
@@ -104,6 +105,7 @@ def test_source_csv_keeps_spaces_and_empty_text(spark, scratch_dir):
 def test_source_csv_text_in_number_fails(spark, scratch_dir):
     path = f"{scratch_dir}/bad"
     os.makedirs(path)
+    # Made-up file with text in a number field on purpose.
     with open(f"{path}/part.csv", "w") as f:
         f.write("Impfdatum,LandkreisId_Impfort,Altergruppe,Impfschutz,Anzahl\n2022-01-01,01001,18-59,eins,5\n")
     with pytest.raises(Exception, match="(?i)malformed|eins"):
@@ -123,6 +125,7 @@ def test_xz_archives_round_trip(spark, scratch_dir):
 
 
 def test_corrupt_archive_fails(spark, scratch_dir):
+    # A made-up archive, cut short and padded with junk on purpose.
     with open(f"{scratch_dir}/data_bad.ndjson.xz", "wb") as f:
         f.write(lzma.compress(b"ok\n")[:-8] + b"garbage!")
     with pytest.raises(Exception):
