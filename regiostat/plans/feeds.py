@@ -139,6 +139,12 @@ def read_landed_cases(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(LANDED_CASES).parquet(table_dir).select(*LANDED_CASES.fieldNames())
 
 
+def read_landed_snapshot(spark: SparkSession, table_dir: str, snapshot_date) -> DataFrame:
+    """Staging rows of one landed snapshot; the date filter prunes the other
+    partitions, so only that day's files are read."""
+    return read_landed_cases(spark, table_dir).where(F.col("snapshot_date") == F.lit(snapshot_date)).drop("snapshot_date")
+
+
 def case_feed_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every landed daily case file into the landing table and return its rows."""
     table_dir = work_dir(spark, "case_feed_landing", source_dir) + "/landed_cases"

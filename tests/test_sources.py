@@ -193,3 +193,18 @@ def test_links_of_index_page(spark):
     dates = spark.createDataFrame([(dt.date(2022, 3, d),) for d in (1, 2, 3)], "run_date date")
     newest = {r.run_date.day: (r.href, r.found) for r in newest_link_per_date(links.dated_links(pages, "page_id"), dates, "run_date").collect()}
     assert newest == {1: ("data_2022-03-01-14-30.ndjson.xz", True), 2: ("data_2022-03-02-02-05.ndjson.xz", True), 3: (None, False)}
+
+
+def test_landed_snapshot_reads_one_partition(spark, scratch_dir):
+    import contextlib
+    import io
+
+    table = f"{scratch_dir}/landed"
+    lines = feed(spark, [("2022-03-01.ndjson", 1, '{"AnzahlFall": 1}'), ("2022-03-02.ndjson", 1, '{"AnzahlFall": 2}')])
+    feeds.land_case_feed(lines, table)
+    one = feeds.read_landed_snapshot(spark, table, dt.date(2022, 3, 2))
+    assert [r.anzahlfall for r in one.collect()] == [2]
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        one.explain("formatted")
+    assert "PartitionFilters: [isnotnull(snapshot_date" in buffer.getvalue()
