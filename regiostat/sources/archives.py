@@ -10,6 +10,9 @@ archive size, and a corrupt archive fails its task and so the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from regiostat.functions import first_valid_date
 
 ARCHIVE_LINES = "archive string, line string"
 
@@ -60,3 +63,18 @@ def read_xz_archives(spark: SparkSession, folder: str, file_glob: str = "*.xz",
     archives = paths.count()
     spread = paths.repartition(max(1, archives)) if archives else paths
     return spread.mapInArrow(_decompress_lines(batch_lines), ARCHIVE_LINES)
+
+
+def archives_as_feed(lines: DataFrame) -> DataFrame:
+    """Archive lines as landed feed lines: an archive such as
+    'data_2022-03-01-14-30.ndjson.xz' holds the daily file '2022-03-01.ndjson'
+    (the first date in its name). Archives without a date keep their own name,
+    which the loaders treat as a foreign file."""
+    day = first_valid_date("archive")
+    return lines.select(
+        F.when(day.isNotNull(), F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(".ndjson")))
+        .otherwise(F.col("archive"))
+        .alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        "line",
+    )

@@ -83,3 +83,15 @@ def with_line_status(df: DataFrame, file_name: str = "file_name", line: str = "l
         .otherwise(F.lit(OK))
     )
     return parsed.withColumn("status", status).drop("_malformed")
+
+
+def read_text_lines(spark, folder: str, file_glob: str = "*.ndjson*") -> DataFrame:
+    """Landed NDJSON files of ``folder`` as ``(file_name, line_no, line)`` rows.
+
+    Lines are split on '\\n' only; blank lines are rows too. The text source
+    splits large files across tasks, so no line numbers are known (NULL).
+    """
+    lines = spark.read.option("pathGlobFilter", file_glob).option("lineSep", "\n").text(folder)
+    return lines.select(
+        F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )

@@ -208,3 +208,29 @@ def test_landed_snapshot_reads_one_partition(spark, scratch_dir):
     with contextlib.redirect_stdout(buffer):
         one.explain("formatted")
     assert "PartitionFilters: [isnotnull(snapshot_date" in buffer.getvalue()
+
+
+def test_archives_to_landing_table(spark, scratch_dir):
+    from regiostat.sources.archives import archives_as_feed
+    from regiostat.sources.ndjson import read_text_lines
+
+    archives = f"{scratch_dir}/archives"
+    os.makedirs(archives)
+    # Made-up archive contents: two days, one blank line.
+    days = {"data_2022-03-01-14-30.ndjson.xz": ['{"AnzahlFall": 1}', "", '{"anzahlfall": 2}'], "data_2022-03-02-02-05.ndjson.xz": ['{"ANZAHLFALL": 3}']}
+    for name, lines in days.items():
+        with open(f"{archives}/{name}", "wb") as f:
+            f.write(lzma.compress("".join(x + "\n" for x in lines).encode("utf-8")))
+    table = f"{scratch_dir}/landed"
+    report = feeds.land_case_feed(archives_as_feed(read_xz_archives(spark, archives)), table)
+    assert report["loaded"] == [dt.date(2022, 3, 1), dt.date(2022, 3, 2)]
+    rows = sorted((r.snapshot_date.day, r.anzahlfall) for r in feeds.read_landed_cases(spark, table).collect())
+    assert rows == [(1, 1), (1, 2), (2, 3)]
+
+    plain = f"{scratch_dir}/plain"
+    os.makedirs(plain)
+    with open(f"{plain}/2022-03-03.ndjson", "w") as f:
+        f.write('{"AnzahlFall": 4}\n\n{"AnzahlFall": 5}\r\n')
+    lines = read_text_lines(spark, plain)
+    assert sorted(r.line for r in lines.collect()) == ["", '{"AnzahlFall": 4}', '{"AnzahlFall": 5}\r']
+    assert sorted(r.anzahlfall for r in feeds.scan_case_file(lines, "2022-03-03").collect()) == [4, 5]
