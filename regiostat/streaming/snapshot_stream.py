@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regiostat.plans.cases import CASES_TABLE_BUILD_SQL, SNAPSHOT, build_cases, snapshot_rows
+from regiostat.plans.quality import Thresholds
+from regiostat.plans.refresh import run_daily_refresh
 from regiostat.plans.warehouse import Warehouse
 from regiostat.schemas import CASES, STAGING_CASES
 from regiostat.session import work_dir
@@ -66,3 +68,32 @@ def snapshot_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The final result equals the cases table built from the greatest snapshot.
 SNAPSHOT_REFRESH_STREAM_SQL = CASES_TABLE_BUILD_SQL
+
+
+def start_daily_refresh_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    source_dir: str,
+    warehouse: Warehouse,
+    checkpoint_dir: str,
+    thresholds=None,
+    file_glob: str = "*.parquet",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Run the full daily refresh (both facts, all checks, joint publish) for the
+    newest case snapshot of each batch of landed snapshot files, if it is newer
+    than the published one. The batch only names the run date; the refresh
+    reads the snapshots from ``source_dir``."""
+    limits = thresholds or Thresholds()
+
+    def on_batch(batch: DataFrame, _epoch: int) -> None:
+        newest = batch.select(F.max(SNAPSHOT)).first()[0]
+        current = warehouse.label("cases")
+        if newest is None or (current is not None and newest <= current):
+            return
+        run_daily_refresh(spark, source_dir, newest, limits, warehouse)
+
+    stream = spark.readStream.schema(STAGING_CASES).option("pathGlobFilter", file_glob).parquet(landing_dir)
+    writer = stream.select(SNAPSHOT).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -74,3 +74,24 @@ def test_listing_watch_is_order_independent(spark, scratch_dir):
         ("2022-03-02", "data_2022-03-02-09-00.ndjson.xz"),
         ("2022-03-05", "readme_2022-03-05.txt"),
     ]
+
+
+def test_daily_refresh_stream_publishes_both_facts(spark, scratch_dir):
+    from regiostat.plans.quality import Thresholds
+    from regiostat.streaming.snapshot_stream import start_daily_refresh_stream
+    from tests.tables import register_df, register_row, vaccinations_df, write_tables
+
+    s1, s2 = snapshot(spark, "2022-03-01", [1, 2]), snapshot(spark, "2022-03-02", [3])
+    vacc = vaccinations_df(spark, [("2022-03-01", "2022-02-20", "01001", "18-59", 2, 5), ("2022-03-02", "2022-02-20", "01001", "18-59", 2, 6)])
+    register = register_df(spark, [register_row("01001", "Stadt", "Alpha", "DEF01", 50.5, 100000.0, 49000.0, 51000.0, 1980.2)])
+    source = write_tables(spark, {"case_reports": s1.unionByName(s2), "vaccination_reports": vacc, "district_register": register})
+    landing, wh = f"{scratch_dir}/landing", Warehouse(spark, f"{scratch_dir}/wh")
+    os.makedirs(landing)
+    low = Thresholds(1, 1, 1)
+    land(s1, landing, "s1")
+    start_daily_refresh_stream(spark, landing, source, wh, f"{scratch_dir}/ckpt", low).awaitTermination()
+    assert wh.label("cases") == wh.label("vaccinations") == "2022-03-01"
+    land(s2, landing, "s2")
+    start_daily_refresh_stream(spark, landing, source, wh, f"{scratch_dir}/ckpt", low).awaitTermination()
+    assert wh.label("cases") == wh.label("vaccinations") == "2022-03-02"
+    assert [r.complete_vaccination_count for r in wh.read("vaccinations").collect()] == [6]
