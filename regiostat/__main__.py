@@ -12,6 +12,8 @@ an error when a check fails (the report is still written or printed first).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from regiostat.jobs import JOBS
@@ -26,10 +28,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet (replacing earlier output)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
+    parser.add_argument("--date", help="snapshot or run date (yyyy-MM-dd) for jobs that take one; default: the latest")
     args = parser.parse_args(argv)
 
+    job = JOBS[args.job]
+    kwargs = {}
+    if args.date:
+        names = [p for p in ("snapshot", "run_date", "file_date") if p in inspect.signature(job).parameters]
+        if not names:
+            parser.error(f"{args.job} takes no date")
+        kwargs[names[0]] = dt.date.fromisoformat(args.date) if names[0] == "file_date" else args.date
+
     spark = build_session(f"regiostat {args.job}", args.master)
-    result = JOBS[args.job](spark, args.source_dir)
+    result = job(spark, args.source_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -78,11 +78,11 @@ def cases_for_snapshot(spark: SparkSession, source_dir: str, snapshot: str | Non
     return build_cases(snapshot_rows(reports, resolve_snapshot(reports, snapshot))).to(CASES)
 
 
-def cases_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the published cases table with the build from the latest case
-    snapshot and return it."""
+def cases_table_build(spark: SparkSession, source_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Replace the published cases table with the build from one case snapshot
+    (default: the latest) and return it."""
     reports = case_reports(spark, source_dir)
-    snapshot = resolve_snapshot(reports, None)
+    snapshot = resolve_snapshot(reports, snapshot)
     built = build_cases(snapshot_rows(reports, snapshot)).to(CASES)
     return replace_table(warehouse_for(spark, source_dir), "cases", built, ["district_id", "date"], label=snapshot)
 

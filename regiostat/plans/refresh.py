@@ -92,9 +92,9 @@ def run_daily_refresh(
     return report, published
 
 
-def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh for the latest case snapshot; returns the check report."""
-    report, _ = run_daily_refresh(spark, source_dir)
+def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """Refresh for one run date (default: the latest case snapshot); returns the check report."""
+    report, _ = run_daily_refresh(spark, source_dir, run_date)
     return report
 
 

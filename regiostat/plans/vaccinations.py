@@ -49,9 +49,10 @@ def staging_rows(spark: SparkSession, source_dir: str, file_date=None) -> DataFr
     )
 
 
-def vaccination_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the staging table with the rows of the latest vaccination file and return it."""
-    return replace_table(warehouse_for(spark, source_dir), "staging_vaccinations", staging_rows(spark, source_dir))
+def vaccination_staging_load(spark: SparkSession, source_dir: str, file_date=None) -> DataFrame:
+    """Replace the staging table with the rows of one vaccination file (default:
+    the latest) and return it."""
+    return replace_table(warehouse_for(spark, source_dir), "staging_vaccinations", staging_rows(spark, source_dir, file_date))
 
 
 def place_is_reported() -> Column:
@@ -96,11 +97,11 @@ def vaccinations_for_file(spark: SparkSession, source_dir: str, file_date=None)
     return build_vaccinations(file_rows(reports, resolve_file_date(reports, file_date))).to(VACCINATIONS)
 
 
-def vaccinations_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the published vaccinations table with the build from the latest
-    vaccination file and return it."""
+def vaccinations_table_build(spark: SparkSession, source_dir: str, file_date=None) -> DataFrame:
+    """Replace the published vaccinations table with the build from one
+    vaccination file (default: the latest) and return it."""
     reports = vaccination_reports(spark, source_dir)
-    day = resolve_file_date(reports, None)
+    day = resolve_file_date(reports, file_date)
     built = build_vaccinations(file_rows(reports, day)).to(VACCINATIONS)
     return replace_table(
         warehouse_for(spark, source_dir), "vaccinations", built, ["district_id", "vaccination_date"], label=str(day)
