@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiostat.operators.joins import join_dimension
+from regiostat.plans.inputs import Inputs, resolve
 from regiostat.plans.reports import coverage_from_source, incidence_from_source
 
 
@@ -69,8 +70,11 @@ def forecast_incidence(incidence: DataFrame, coverage: DataFrame, horizon_days:
     )
 
 
-def incidence_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 7, fit_days: int = 14) -> DataFrame:
+def incidence_forecast(
+    spark: SparkSession, source_dir: str | None, horizon_days: int = 7, fit_days: int = 14, inputs: Inputs | None = None
+) -> DataFrame:
     """Forecast each district's seven-day incidence for the next ``horizon_days`` days."""
+    inp = resolve(spark, source_dir, inputs)
     return forecast_incidence(
-        incidence_from_source(spark, source_dir), coverage_from_source(spark, source_dir), horizon_days, fit_days
+        incidence_from_source(spark, source_dir, inputs=inp), coverage_from_source(spark, source_dir, inputs=inp), horizon_days, fit_days
     )

@@ -21,15 +21,15 @@ from regiostat.operators.rolling import (
 )
 from regiostat.operators.stats import linear_fit, pearson
 from regiostat.operators.streaks import longest_runs
-from regiostat.plans.cases import CASES_CTE, SNAPSHOT, build_cases, case_reports, cases_for_snapshot, deaths_rolling_by_district
-from regiostat.plans.districts import DISTRICTS_CTE, districts_from_source
+from regiostat.plans.cases import CASES_CTE, SNAPSHOT, build_cases, case_reports, deaths_rolling_by_district
+from regiostat.plans.districts import DISTRICTS_CTE
+from regiostat.plans.inputs import Inputs, resolve
 from regiostat.plans.vaccinations import (
     VACCINATIONS_CTE,
     file_rows,
     keyed_rows,
     resolve_file_date,
     vaccination_reports,
-    vaccinations_for_file,
 )
 
 INCIDENCE_SCALE = 100000.0
@@ -55,13 +55,17 @@ def incidence(cases: DataFrame, districts: DataFrame, extra: tuple[str, ...] = (
     )
 
 
-def incidence_from_source(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return incidence(cases_for_snapshot(spark, source_dir), districts_from_source(spark, source_dir), extra)
+def incidence_from_source(
+    spark: SparkSession, source_dir: str | None, extra: tuple[str, ...] = (), inputs: Inputs | None = None
+) -> DataFrame:
+    inp = resolve(spark, source_dir, inputs)
+    return incidence(inp.cases, inp.districts, extra)
 
 
-def incidence_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def incidence_report(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Seven-day incidence per district and date, ordered by date and district."""
-    return incidence_from_source(spark, source_dir).orderBy(
+    inp = resolve(spark, source_dir, inputs)
+    return incidence_from_source(spark, source_dir, inputs=inp).orderBy(
         F.asc_nulls_last("date"), F.asc_nulls_last("district_id")
     )
 
@@ -83,15 +87,17 @@ def state_incidence(cases: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
-def state_incidence_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_incidence_daily(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Seven-day incidence per 100,000 residents for each state and date."""
-    return state_incidence(cases_for_snapshot(spark, source_dir), districts_from_source(spark, source_dir))
+    inp = resolve(spark, source_dir, inputs)
+    return state_incidence(inp.cases, inp.districts)
 
 
-def national_incidence_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def national_incidence_daily(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Nationwide seven-day cases and incidence for every report date."""
-    cases = cases_for_snapshot(spark, source_dir)
-    districts = districts_from_source(spark, source_dir)
+    inp = resolve(spark, source_dir, inputs)
+    cases = inp.cases
+    districts = inp.districts
     daily = cases.groupBy("date").agg(F.sum(F.coalesce("num_cases", F.lit(0))).alias("_n"))
     totals = calendar_window_totals(daily, "_n", "date", 7, "cases_7d")
     population = districts.select(F.sum("population").cast("long")).scalar()
@@ -103,10 +109,11 @@ def national_incidence_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def cases_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def cases_rollup(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Case totals per state and date, with per-state subtotals and a grand total."""
-    cases = cases_for_snapshot(spark, source_dir)
-    districts = districts_from_source(spark, source_dir)
+    inp = resolve(spark, source_dir, inputs)
+    cases = inp.cases
+    districts = inp.districts
     joined = join_dimension(cases, districts.select("district_id", "state"), "district_id", "left")
     rolled = joined.rollup("state", "date").agg(
         F.sum("num_cases").alias("num_cases"),
@@ -117,22 +124,25 @@ def cases_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return rolled.select(level.alias("level"), "state", "date", "num_cases", "rows")
 
 
-def incidence_top_districts(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def incidence_top_districts(spark: SparkSession, source_dir: str | None, k: int = 10, inputs: Inputs | None = None) -> DataFrame:
     """The k districts with the highest seven-day incidence on each date."""
-    inc = incidence_from_source(spark, source_dir).where(F.col("incidence").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    inc = incidence_from_source(spark, source_dir, inputs=inp).where(F.col("incidence").isNotNull())
     top = top_k_per_group(inc, ["date"], [F.desc("incidence"), F.asc("district_id")], k)
     return top.select("date", F.col("rank").cast("int"), "district_id", "incidence")
 
 
-def incidence_threshold_streaks(spark: SparkSession, source_dir: str, threshold: float = 100.0) -> DataFrame:
+def incidence_threshold_streaks(spark: SparkSession, source_dir: str | None, threshold: float = 100.0, inputs: Inputs | None = None) -> DataFrame:
     """Per district, the longest run of consecutive days with incidence above the threshold."""
-    inc = incidence_from_source(spark, source_dir).where(F.col("incidence") > F.lit(float(threshold)))
+    inp = resolve(spark, source_dir, inputs)
+    inc = incidence_from_source(spark, source_dir, inputs=inp).where(F.col("incidence") > F.lit(float(threshold)))
     return longest_runs(inc, "district_id", "date")
 
 
-def incidence_week_over_week(spark: SparkSession, source_dir: str) -> DataFrame:
+def incidence_week_over_week(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Each district's incidence against its value exactly seven days earlier."""
-    inc = incidence_from_source(spark, source_dir).where(F.col("district_id").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    inc = incidence_from_source(spark, source_dir, inputs=inp).where(F.col("district_id").isNotNull())
     compared = value_days_before(inc, "incidence", ["district_id"], "date", 7, "incidence_week_before")
     return compared.select(
         "date",
@@ -145,9 +155,10 @@ def incidence_week_over_week(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def district_peak_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_peak_incidence(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Per district, the highest incidence reached and the first date it was reached."""
-    inc = incidence_from_source(spark, source_dir).where(F.col("incidence").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    inc = incidence_from_source(spark, source_dir, inputs=inp).where(F.col("incidence").isNotNull())
     # Highest incidence first, then the earliest date among equal values.
     order = F.struct(F.col("incidence"), -F.unix_date("date"))
     peaks = inc.groupBy("district_id").agg(
@@ -164,20 +175,22 @@ def district_peak_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def incidence_state_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def incidence_state_ranking(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """States ranked by seven-day incidence on each date (dense ranks)."""
-    states = state_incidence_daily(spark, source_dir).where(F.col("incidence").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    states = state_incidence_daily(spark, source_dir, inputs=inp).where(F.col("incidence").isNotNull())
     ranked = dense_rank_within(states, ["date"], [F.desc("incidence")])
     return ranked.select("date", "state", "incidence", F.col("rank").cast("int"))
 
 
-def approx_incidence_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_incidence_quantiles(spark: SparkSession, source_dir: str | None, accuracy: int = 10000, inputs: Inputs | None = None) -> DataFrame:
     """Approximate median and 90th percentile of district incidence per state and date.
 
     ``percentile_approx`` keeps a bounded sketch per group; its rank error is
     at most n / accuracy.
     """
-    inc = incidence_from_source(spark, source_dir, extra=("state",))
+    inp = resolve(spark, source_dir, inputs)
+    inc = incidence_from_source(spark, source_dir, extra=("state",), inputs=inp)
     rows = inc.where(F.col("incidence").isNotNull() & F.col("state").isNotNull())
     q = rows.groupBy("state", "date").agg(
         F.count(F.lit(1)).alias("n"),
@@ -186,18 +199,19 @@ def approx_incidence_quantiles(spark: SparkSession, source_dir: str, accuracy: i
     return q.select("state", "date", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def published_incidence_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def published_incidence_history(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Every district's latest seven-day incidence as each case snapshot published it.
 
     All snapshots are built in one pass, keyed by snapshot; the latest row per
     (snapshot, district) is picked with a window on the partitioning the
     rolling sum already uses.
     """
+    inp = resolve(spark, source_dir, inputs)
     reports = case_reports(spark, source_dir)
     built = build_cases(reports, keys=(SNAPSHOT,))
     w = Window.partitionBy(SNAPSHOT, "district_id")
     latest = built.withColumn("_last", F.max("date").over(w)).where(F.col("date") == F.col("_last"))
-    districts = districts_from_source(spark, source_dir)
+    districts = inp.districts
     joined = join_dimension(latest, districts.select("district_id", "population"), "district_id", "left")
     return joined.select(
         F.to_date(SNAPSHOT, "yyyy-MM-dd").alias("snapshot_date"),
@@ -232,19 +246,22 @@ def coverage(vaccinations: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
-def coverage_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coverage(vaccinations_for_file(spark, source_dir), districts_from_source(spark, source_dir))
+def coverage_from_source(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
+    inp = resolve(spark, source_dir, inputs)
+    return coverage(inp.vaccinations, inp.districts)
 
 
-def vaccination_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def vaccination_coverage_report(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Cumulative complete vaccinations per district and their population ratio."""
-    return coverage_from_source(spark, source_dir)
+    inp = resolve(spark, source_dir, inputs)
+    return coverage_from_source(spark, source_dir, inputs=inp)
 
 
-def coverage_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def coverage_by_state(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Cumulative complete vaccinations per state and date as a share of its population."""
-    vaccinations = vaccinations_for_file(spark, source_dir)
-    with_state = districts_from_source(spark, source_dir).where(F.col("state").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    vaccinations = inp.vaccinations
+    with_state = inp.districts.where(F.col("state").isNotNull())
     counted = join_dimension(vaccinations, with_state.select("district_id", "state"), "district_id", "inner")
     daily = counted.groupBy("state", "vaccination_date").agg(
         F.sum(F.coalesce("complete_vaccination_count", F.lit(0))).alias("_n")
@@ -261,9 +278,10 @@ def coverage_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def coverage_milestones(spark: SparkSession, source_dir: str, thresholds: tuple[float, float] = (0.5, 0.7)) -> DataFrame:
+def coverage_milestones(spark: SparkSession, source_dir: str | None, thresholds: tuple[float, float] = (0.5, 0.7), inputs: Inputs | None = None) -> DataFrame:
     """Per district, the first dates on which coverage reached each threshold."""
-    cov = coverage_from_source(spark, source_dir).where(
+    inp = resolve(spark, source_dir, inputs)
+    cov = coverage_from_source(spark, source_dir, inputs=inp).where(
         F.col("district_id").isNotNull() & F.col("population").isNotNull()
     )
     ratio, day = F.col("complete_vaccination_ratio"), F.col("vaccination_date")
@@ -275,9 +293,10 @@ def coverage_milestones(spark: SparkSession, source_dir: str, thresholds: tuple[
     )
 
 
-def booster_share_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+def booster_share_by_district(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Per district, dose totals and boosters as a share of complete doses."""
-    v = vaccinations_for_file(spark, source_dir).where(F.col("district_id").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    v = inp.vaccinations.where(F.col("district_id").isNotNull())
 
     def total(c: str) -> F.Column:
         return F.sum(F.coalesce(c, F.lit(0))).cast("long")
@@ -293,10 +312,11 @@ def booster_share_by_district(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def monthly_vaccinations_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_vaccinations_by_state(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Monthly dose totals per state, split by dose type."""
-    vaccinations = vaccinations_for_file(spark, source_dir)
-    with_state = districts_from_source(spark, source_dir).where(F.col("state").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    vaccinations = inp.vaccinations
+    with_state = inp.districts.where(F.col("state").isNotNull())
     counted = join_dimension(vaccinations, with_state.select("district_id", "state"), "district_id", "inner")
 
     def total(c: str) -> F.Column:
@@ -312,7 +332,7 @@ def monthly_vaccinations_by_state(spark: SparkSession, source_dir: str) -> DataF
 # ---------------------------------------------------------------- both facts
 
 
-def incidence_coverage_pairs(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def incidence_coverage_pairs(spark: SparkSession, source_dir: str | None, extra: tuple[str, ...] = (), inputs: Inputs | None = None) -> DataFrame:
     """District-days where both incidence and complete coverage are known.
 
     Both inputs hold one row per (district, date) and leave their rolling
@@ -320,11 +340,12 @@ def incidence_coverage_pairs(spark: SparkSession, source_dir: str, extra: tuple[
     and a grouping on (district, date), which reuses that partitioning; an
     inner join would shuffle both sides again.
     """
+    inp = resolve(spark, source_dir, inputs)
     double_null = F.lit(None).cast("double")
-    inc = incidence_from_source(spark, source_dir, extra).where(
+    inc = incidence_from_source(spark, source_dir, extra, inputs=inp).where(
         F.col("incidence").isNotNull() & F.col("district_id").isNotNull()
     )
-    cov = coverage_from_source(spark, source_dir).where(F.col("complete_vaccination_ratio").isNotNull())
+    cov = coverage_from_source(spark, source_dir, inputs=inp).where(F.col("complete_vaccination_ratio").isNotNull())
     left = inc.select("district_id", "date", double_null.alias("x"), F.col("incidence").alias("y"), *extra)
     right = cov.select(
         "district_id",
@@ -339,17 +360,19 @@ def incidence_coverage_pairs(spark: SparkSession, source_dir: str, extra: tuple[
     return paired.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def coverage_incidence_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+def coverage_incidence_correlation(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Per district, Pearson correlation of complete coverage and seven-day incidence."""
-    pairs = incidence_coverage_pairs(spark, source_dir)
+    inp = resolve(spark, source_dir, inputs)
+    pairs = incidence_coverage_pairs(spark, source_dir, inputs=inp)
     return pairs.groupBy("district_id").agg(
         F.count(F.lit(1)).alias("pairs"), pearson("x", "y").alias("correlation")
     )
 
 
-def incidence_coverage_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+def incidence_coverage_regression(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Per state, the least-squares line of incidence against complete coverage."""
-    pairs = incidence_coverage_pairs(spark, source_dir, extra=("state",)).where(F.col("state").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    pairs = incidence_coverage_pairs(spark, source_dir, extra=("state",), inputs=inp).where(F.col("state").isNotNull())
     fit = linear_fit("x", "y")
     return pairs.groupBy("state").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -359,14 +382,15 @@ def incidence_coverage_regression(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
-def district_daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_daily_panel(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """One row per district and day with case and vaccination facts, population and state.
 
     Both facts hold one row per (district, date), so the outer combination is
     a union followed by one aggregation instead of a full outer join.
     """
-    cases = cases_for_snapshot(spark, source_dir)
-    vaccinations = vaccinations_for_file(spark, source_dir).where(F.col("district_id").isNotNull())
+    inp = resolve(spark, source_dir, inputs)
+    cases = inp.cases
+    vaccinations = inp.vaccinations.where(F.col("district_id").isNotNull())
     long_null = F.lit(None).cast("long")
     case_side = cases.select(
         "district_id",
@@ -396,16 +420,17 @@ def district_daily_panel(spark: SparkSession, source_dir: str) -> DataFrame:
             for c in ("incomplete_vaccination_count", "complete_vaccination_count", "booster_vaccination_count")
         ],
     )
-    districts = districts_from_source(spark, source_dir).select("district_id", "population", "state")
+    districts = inp.districts.select("district_id", "population", "state")
     return join_dimension(combined, districts, "district_id", "left")
 
 
-def unmatched_district_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def unmatched_district_keys(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Fact district keys without a row in the districts dimension."""
-    districts = districts_from_source(spark, source_dir).select("district_id")
-    cases = join_dimension(cases_for_snapshot(spark, source_dir), districts, "district_id", "left_anti")
+    inp = resolve(spark, source_dir, inputs)
+    districts = inp.districts.select("district_id")
+    cases = join_dimension(inp.cases, districts, "district_id", "left_anti")
     vaccinations = join_dimension(
-        vaccinations_for_file(spark, source_dir).withColumnRenamed("vaccination_date", "date"),
+        inp.vaccinations.withColumnRenamed("vaccination_date", "date"),
         districts,
         "district_id",
         "left_anti",
@@ -419,12 +444,13 @@ def unmatched_district_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary(cases, "cases").unionByName(summary(vaccinations, "vaccinations"))
 
 
-def death_incidence_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def death_incidence_report(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Seven-day deaths per 100,000 residents for every district and report date
     of the latest snapshot, built like the incidence report from the deaths
     counted in the case records."""
+    inp = resolve(spark, source_dir, inputs)
     deaths = deaths_rolling_by_district(spark, source_dir)
-    dim = districts_from_source(spark, source_dir).select("district_id", "population")
+    dim = inp.districts.select("district_id", "population")
     joined = join_dimension(deaths, dim, "district_id", "left")
     return joined.select(
         "date",
@@ -436,12 +462,13 @@ def death_incidence_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def vaccinations_by_state_and_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+def vaccinations_by_state_and_age_group(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
     """Monthly doses per state and age group, split by dose type, for the latest
     vaccination file; places without a district with a state are left out."""
+    inp = resolve(spark, source_dir, inputs)
     landed = vaccination_reports(spark, source_dir)
     rows = keyed_rows(file_rows(landed, resolve_file_date(landed)), "altergruppe")
-    with_state = districts_from_source(spark, source_dir).where(F.col("state").isNotNull()).select("district_id", "state")
+    with_state = inp.districts.where(F.col("state").isNotNull()).select("district_id", "state")
     counted = join_dimension(rows, with_state, "district_id", "inner")
 
     def doses(kind: int) -> F.Column:

@@ -137,3 +137,17 @@ def test_single_date_archive_lookup(spark, scratch_dir):
     assert resolve_case_archive(spark, source, dt.date(2022, 3, 1)) == "data_2022-03-01-09-00.ndjson.xz"
     with pytest.raises(LookupError, match="2022-03-02"):
         resolve_case_archive(spark, source, dt.date(2022, 3, 2))
+
+
+def test_reports_from_published_tables_equal_reports_from_source(spark, sf_small, scratch_dir):
+    from regiostat.plans import reports
+    from regiostat.plans.inputs import Inputs
+
+    wh = Warehouse(spark, scratch_dir)
+    _, published = refresh.run_daily_refresh(spark, sf_small, None, Thresholds(1, 1, 1), wh)
+    assert published
+    stored = Inputs.published(wh)
+    for job in (reports.incidence_report, reports.coverage_by_state, reports.coverage_incidence_correlation, reports.cases_rollup):
+        from_source = sorted(map(tuple, job(spark, sf_small).collect()), key=str)
+        from_tables = sorted(map(tuple, job(spark, None, inputs=stored).collect()), key=str)
+        assert from_source == from_tables, job.__name__
