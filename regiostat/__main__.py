@@ -18,6 +18,8 @@ import sys
 
 from regiostat.jobs import JOBS
 from regiostat.operators.checks import ChecksFailed, raise_if_failed
+from regiostat.plans.inputs import Inputs
+from regiostat.plans.warehouse import warehouse_for
 from regiostat.session import build_session
 
 
@@ -29,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
     parser.add_argument("--date", help="snapshot or run date (yyyy-MM-dd) for jobs that take one; default: the latest")
+    parser.add_argument("--published", action="store_true", help="reports read the tables the last refresh published")
     args = parser.parse_args(argv)
 
     job = JOBS[args.job]
@@ -40,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
         kwargs[names[0]] = dt.date.fromisoformat(args.date) if names[0] == "file_date" else args.date
 
     spark = build_session(f"regiostat {args.job}", args.master)
+    if args.published:
+        if "inputs" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} reads the landed snapshots only")
+        kwargs["inputs"] = Inputs.published(warehouse_for(spark, args.source_dir))
     result = job(spark, args.source_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
