@@ -63,3 +63,23 @@ def test_failed_register_load_publishes_nothing(spark, scratch_dir):
     with pytest.raises(Exception, match="incomplete register row"):
         refresh.run_daily_refresh(spark, source, "2022-03-01", Thresholds(1, 1, 1), wh)
     assert wh.current() == {}
+
+
+def test_register_consistency_flags(spark):
+    from regiostat.plans.districts import register_consistency
+
+    register = register_df(
+        spark,
+        [
+            register_row("01001", "Stadt", "A", "N1", 10.0, 1000.0, 400.0, 600.0, 100.4),
+            register_row("1001", "Stadt", "B", "N2", 10.0, 1000.0, 400.0, 500.0, 101.0),
+            register_row("17001", "Kreis", "C", "N3", 0.0, 1000.0, None, 600.0, 5.0),
+            register_row("01", "Land", None, None, None, None, None, None, None),
+        ],
+    )
+    got = {r.district_id: (r.sexes_add_up, r.density_matches, r.id_well_formed, r.state_known) for r in register_consistency(register).collect()}
+    assert got == {
+        "01001": (True, True, True, True),
+        "1001": (False, False, False, True),
+        "17001": (None, None, True, False),
+    }
