@@ -74,7 +74,14 @@ def value_days_before(
     return df.withColumn(out, F.first(value).over(w))
 
 
-def calendar_window_totals(df: DataFrame, value: str, date_col: str, days: int, out: str, keys: Sequence[str] = ()) -> DataFrame:
+def calendar_window_totals(
+    df: DataFrame,
+    value: str,
+    date_col: str,
+    days: int,
+    out: str,
+    keys: Sequence[str] = (),
+) -> DataFrame:
     """Trailing ``days``-day totals per ``keys`` for every date present in ``df``.
 
     Each row contributes its value (NULL as 0) to the ``days`` dates it

@@ -22,7 +22,12 @@ from regiostat.plans.inputs import Inputs, resolve
 from regiostat.plans.reports import coverage_from_source, incidence_from_source
 
 
-def forecast_incidence(incidence: DataFrame, coverage: DataFrame, horizon_days: int = 7, fit_days: int = 14) -> DataFrame:
+def forecast_incidence(
+    incidence: DataFrame,
+    coverage: DataFrame,
+    horizon_days: int = 7,
+    fit_days: int = 14,
+) -> DataFrame:
     recent_first = Window.partitionBy("district_id").orderBy(F.desc("date"))
     recent = (
         incidence.where(F.col("incidence").isNotNull() & F.col("district_id").isNotNull())

@@ -94,7 +94,12 @@ def merge_cases(spark: SparkSession, store_dir: str, newer_rows: DataFrame, grou
     _write_replacement(_replace_groups(recomputed.select(*CASES.fieldNames()), affected, CASES, groups), store_dir, CASES)
 
 
-def cases_incremental_merge(spark: SparkSession, source_dir: str, older: str | None = None, newer: str | None = None) -> DataFrame:
+def cases_incremental_merge(
+    spark: SparkSession,
+    source_dir: str,
+    older: str | None = None,
+    newer: str | None = None,
+) -> DataFrame:
     """Store the cases table of the older snapshot, merge the newer one into it,
     and return the merged table (equal to a rebuild from the newer snapshot)."""
     reports = case_reports(spark, source_dir)
@@ -106,7 +111,12 @@ def cases_incremental_merge(spark: SparkSession, source_dir: str, older: str | N
     return read_store(spark, store_dir, CASES, "date")
 
 
-def merge_vaccinations(spark: SparkSession, store_dir: str, newer_rows: DataFrame, groups: int = DEFAULT_GROUPS) -> None:
+def merge_vaccinations(
+    spark: SparkSession,
+    store_dir: str,
+    newer_rows: DataFrame,
+    groups: int = DEFAULT_GROUPS,
+) -> None:
     """Correct a stored vaccinations table in place from a newer file: changed
     rows are replaced, vanished rows removed, new rows added; only the groups of
     districts with a change are rewritten."""

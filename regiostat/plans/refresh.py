@@ -98,7 +98,12 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = N
     return report
 
 
-def daily_refresh_or_fail(spark: SparkSession, source_dir: str, run_date=None, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def daily_refresh_or_fail(
+    spark: SparkSession,
+    source_dir: str,
+    run_date=None,
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
     """Scheduler entry point: like :func:`daily_refresh`, but a failed check fails the run."""
     report, published = run_daily_refresh(spark, source_dir, run_date, thresholds)
     if not published:

@@ -124,7 +124,12 @@ def cases_rollup(spark: SparkSession, source_dir: str | None, inputs: Inputs | N
     return rolled.select(level.alias("level"), "state", "date", "num_cases", "rows")
 
 
-def incidence_top_districts(spark: SparkSession, source_dir: str | None, k: int = 10, inputs: Inputs | None = None) -> DataFrame:
+def incidence_top_districts(
+    spark: SparkSession,
+    source_dir: str | None,
+    k: int = 10,
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """The k districts with the highest seven-day incidence on each date."""
     inp = resolve(spark, source_dir, inputs)
     inc = incidence_from_source(spark, source_dir, inputs=inp).where(F.col("incidence").isNotNull())
@@ -132,7 +137,12 @@ def incidence_top_districts(spark: SparkSession, source_dir: str | None, k: int
     return top.select("date", F.col("rank").cast("int"), "district_id", "incidence")
 
 
-def incidence_threshold_streaks(spark: SparkSession, source_dir: str | None, threshold: float = 100.0, inputs: Inputs | None = None) -> DataFrame:
+def incidence_threshold_streaks(
+    spark: SparkSession,
+    source_dir: str | None,
+    threshold: float = 100.0,
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """Per district, the longest run of consecutive days with incidence above the threshold."""
     inp = resolve(spark, source_dir, inputs)
     inc = incidence_from_source(spark, source_dir, inputs=inp).where(F.col("incidence") > F.lit(float(threshold)))
@@ -183,7 +193,12 @@ def incidence_state_ranking(spark: SparkSession, source_dir: str | None, inputs:
     return ranked.select("date", "state", "incidence", F.col("rank").cast("int"))
 
 
-def approx_incidence_quantiles(spark: SparkSession, source_dir: str | None, accuracy: int = 10000, inputs: Inputs | None = None) -> DataFrame:
+def approx_incidence_quantiles(
+    spark: SparkSession,
+    source_dir: str | None,
+    accuracy: int = 10000,
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """Approximate median and 90th percentile of district incidence per state and date.
 
     ``percentile_approx`` keeps a bounded sketch per group; its rank error is
@@ -278,7 +293,12 @@ def coverage_by_state(spark: SparkSession, source_dir: str | None, inputs: Input
     )
 
 
-def coverage_milestones(spark: SparkSession, source_dir: str | None, thresholds: tuple[float, float] = (0.5, 0.7), inputs: Inputs | None = None) -> DataFrame:
+def coverage_milestones(
+    spark: SparkSession,
+    source_dir: str | None,
+    thresholds: tuple[float, float] = (0.5, 0.7),
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """Per district, the first dates on which coverage reached each threshold."""
     inp = resolve(spark, source_dir, inputs)
     cov = coverage_from_source(spark, source_dir, inputs=inp).where(
@@ -312,7 +332,11 @@ def booster_share_by_district(spark: SparkSession, source_dir: str | None, input
     )
 
 
-def monthly_vaccinations_by_state(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
+def monthly_vaccinations_by_state(
+    spark: SparkSession,
+    source_dir: str | None,
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """Monthly dose totals per state, split by dose type."""
     inp = resolve(spark, source_dir, inputs)
     vaccinations = inp.vaccinations
@@ -332,7 +356,12 @@ def monthly_vaccinations_by_state(spark: SparkSession, source_dir: str | None, i
 # ---------------------------------------------------------------- both facts
 
 
-def incidence_coverage_pairs(spark: SparkSession, source_dir: str | None, extra: tuple[str, ...] = (), inputs: Inputs | None = None) -> DataFrame:
+def incidence_coverage_pairs(
+    spark: SparkSession,
+    source_dir: str | None,
+    extra: tuple[str, ...] = (),
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """District-days where both incidence and complete coverage are known.
 
     Both inputs hold one row per (district, date) and leave their rolling
@@ -360,7 +389,11 @@ def incidence_coverage_pairs(spark: SparkSession, source_dir: str | None, extra:
     return paired.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
-def coverage_incidence_correlation(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
+def coverage_incidence_correlation(
+    spark: SparkSession,
+    source_dir: str | None,
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """Per district, Pearson correlation of complete coverage and seven-day incidence."""
     inp = resolve(spark, source_dir, inputs)
     pairs = incidence_coverage_pairs(spark, source_dir, inputs=inp)
@@ -369,7 +402,11 @@ def coverage_incidence_correlation(spark: SparkSession, source_dir: str | None,
     )
 
 
-def incidence_coverage_regression(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
+def incidence_coverage_regression(
+    spark: SparkSession,
+    source_dir: str | None,
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """Per state, the least-squares line of incidence against complete coverage."""
     inp = resolve(spark, source_dir, inputs)
     pairs = incidence_coverage_pairs(spark, source_dir, extra=("state",), inputs=inp).where(F.col("state").isNotNull())
@@ -462,7 +499,11 @@ def death_incidence_report(spark: SparkSession, source_dir: str | None, inputs:
     )
 
 
-def vaccinations_by_state_and_age_group(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
+def vaccinations_by_state_and_age_group(
+    spark: SparkSession,
+    source_dir: str | None,
+    inputs: Inputs | None = None,
+) -> DataFrame:
     """Monthly doses per state and age group, split by dose type, for the latest
     vaccination file; places without a district with a state are left out."""
     inp = resolve(spark, source_dir, inputs)

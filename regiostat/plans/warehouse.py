@@ -95,7 +95,13 @@ def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None)
     return Warehouse(spark, root or work_dir(spark, "warehouse", source_dir))
 
 
-def replace_table(warehouse: Warehouse, table: str, df: DataFrame, sort_by: list[str] | None = None, label: str = "") -> DataFrame:
+def replace_table(
+    warehouse: Warehouse,
+    table: str,
+    df: DataFrame,
+    sort_by: list[str] | None = None,
+    label: str = "",
+) -> DataFrame:
     """Replace one published table as a whole: stage it in a new run folder,
     publish it, and return the stored rows. A failed build publishes nothing."""
     run_id = warehouse.new_run_id(table)

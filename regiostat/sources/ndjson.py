@@ -72,7 +72,12 @@ def parse_json_lines(df: DataFrame, line: str = "line", schema: T.StructType = S
     )
 
 
-def with_line_status(df: DataFrame, file_name: str = "file_name", line: str = "line", schema: T.StructType = STAGING_CASES) -> DataFrame:
+def with_line_status(
+    df: DataFrame,
+    file_name: str = "file_name",
+    line: str = "line",
+    schema: T.StructType = STAGING_CASES,
+) -> DataFrame:
     """Add ``status`` ('foreign_file', 'blank', 'malformed' or 'ok', in that order
     of precedence) and ``_row`` to a DataFrame of landed lines."""
     parsed = parse_json_lines(df, line, schema)
