@@ -170,3 +170,17 @@ def test_zero_population_raises(spark):
     with pytest.raises(PySparkException):
         df.select(per_capita("n", "p")).collect()
     assert df.select(per_capita(F.lit(None).cast("long"), "p").alias("x")).first().x is None
+
+
+def test_correlation_of_hand_built_facts(spark, case_rows, vaccination_rows, register):
+    from regiostat.plans.inputs import Inputs
+
+    inputs = Inputs(
+        lambda: cases.build_cases(case_rows),
+        lambda: vaccinations.build_vaccinations(vaccination_rows.drop("file_date")),
+        lambda: districts.build_districts(register),
+    )
+    rows = {r.district_id: r for r in reports.coverage_incidence_correlation(spark, None, inputs=inputs).collect()}
+    assert set(rows) == {1001}
+    assert rows[1001].pairs == 4
+    assert rows[1001].correlation == pytest.approx(2 / 3, rel=1e-12)
