@@ -84,6 +84,15 @@ class Warehouse:
             raise LookupError(f"table {table} has not been published under {self.root}")
         return self.spark.read.parquet(current[table][0])
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every published table as a temporary view of this session,
+        so analysts can query the current tables with Spark SQL."""
+        names = []
+        for table, (location, _) in sorted(self.current().items()):
+            self.spark.read.parquet(location).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
     def label(self, table: str) -> str | None:
         entry = self.current().get(table)
         return entry[1] if entry else None

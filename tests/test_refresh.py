@@ -151,3 +151,26 @@ def test_reports_from_published_tables_equal_reports_from_source(spark, sf_small
         from_source = sorted(map(tuple, job(spark, sf_small).collect()), key=str)
         from_tables = sorted(map(tuple, job(spark, None, inputs=stored).collect()), key=str)
         assert from_source == from_tables, job.__name__
+
+
+def test_analyst_sql_over_published_views(spark, sf_small, scratch_dir):
+    from regiostat.plans import reports
+
+    wh = Warehouse(spark, scratch_dir)
+    refresh.run_daily_refresh(spark, sf_small, None, Thresholds(1, 1, 1), wh)
+    assert wh.register_views("pub_") == ["pub_cases", "pub_districts", "pub_vaccinations"]
+    # An analyst's query: named subqueries and an alias reused in the same select.
+    sql = spark.sql(
+        """
+        with joined as (
+          select c.*, d.population from pub_cases c left join pub_districts d on c.district_id = d.district_id
+        )
+        select date, district_id, num_cases, new_cases_last_7_days, population, incidence
+        from (
+          select *, cast(new_cases_last_7_days as double) / population as rate, rate * 100000 as incidence
+          from joined
+        )
+        order by date, district_id
+        """
+    )
+    assert [tuple(r) for r in sql.collect()] == [tuple(r) for r in reports.incidence_report(spark, sf_small).collect()]
