@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators.checks import Check, evaluate_checks, raise_if_failed, row_count
-from regiostat.plans.cases import CASES_CTE, cases_for_snapshot
+from regiostat.plans.cases import CASES_CTE
 from regiostat.plans.districts import DISTRICTS_CTE, district_rows, districts_from_source, register_null_cells
-from regiostat.plans.vaccinations import VACCINATIONS_CTE, vaccinations_for_file
+from regiostat.plans.inputs import Inputs
+from regiostat.plans.vaccinations import VACCINATIONS_CTE
 from regiostat.schemas import REGISTER_COLUMNS
 from regiostat.sources.tables import DISTRICT_REGISTER, read_table
 
@@ -61,17 +62,25 @@ def register_checks(register: DataFrame) -> DataFrame:
     )
 
 
-def quality_checks(spark: SparkSession, source_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The check report over the latest snapshots, publishing nothing.
+def quality_checks(
+    spark: SparkSession,
+    source_dir: str,
+    thresholds: Thresholds = Thresholds(),
+    inputs: Inputs | None = None,
+) -> DataFrame:
+    """The check report over the latest snapshots (or the given ``inputs``),
+    publishing nothing.
 
-    The register load here does not fail on NULL cells; they are counted instead.
+    The register load here does not fail on NULL cells; they are counted
+    instead. Each table is scanned once for all of its checks.
     """
     register = read_table(spark, source_dir, DISTRICT_REGISTER)
     districts = districts_from_source(spark, source_dir, check_complete=False)
+    facts = inputs or Inputs.from_source(spark, source_dir)
     return (
         register_checks(register)
         .unionByName(district_checks(districts, thresholds))
-        .unionByName(fact_checks(cases_for_snapshot(spark, source_dir), vaccinations_for_file(spark, source_dir), thresholds))
+        .unionByName(fact_checks(facts.cases, facts.vaccinations, thresholds))
     )
 
 
