@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     "district_daily_panel": reports.district_daily_panel,
     "unmatched_district_keys": reports.unmatched_district_keys,
     "incidence_forecast": forecast.incidence_forecast,
+    "incidence_forecast_backtest": forecast.incidence_forecast_backtest,
     "death_incidence_report": reports.death_incidence_report,
     "vaccinations_by_state_and_age_group": reports.vaccinations_by_state_and_age_group,
     "register_consistency_check": districts.register_consistency_check,

@@ -83,3 +83,43 @@ def incidence_forecast(
     return forecast_incidence(
         incidence_from_source(spark, source_dir, inputs=inp), coverage_from_source(spark, source_dir, inputs=inp), horizon_days, fit_days
     )
+
+
+def backtest_forecast(incidence: DataFrame, coverage: DataFrame, holdout_days: int = 7, fit_days: int = 14) -> DataFrame:
+    """Held-out accuracy of the forecast per horizon.
+
+    The last ``holdout_days`` calendar days are held out: the model is fitted
+    on rows dated up to the cut-off and its forecasts are compared with the
+    incidence later reported for the same district and day. ``persistence_mae``
+    is the error of carrying the last known value forward, and ``skill`` is
+    one minus the ratio of the two errors (positive when the model beats
+    persistence).
+    """
+    known = incidence.where(F.col("incidence").isNotNull() & F.col("district_id").isNotNull())
+    cutoff = F.date_sub(known.select(F.max("date")).scalar(), holdout_days)
+    forecasts = forecast_incidence(
+        known.where(F.col("date") <= cutoff), coverage.where(F.col("vaccination_date") <= cutoff), holdout_days, fit_days
+    )
+    actual = known.select("district_id", F.col("date").alias("forecast_date"), F.col("incidence").alias("actual"))
+    scored = forecasts.join(actual, ["district_id", "forecast_date"], "inner")
+    errors = scored.groupBy("horizon_days").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(F.col("incidence_forecast") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("last_incidence") - F.col("actual"))).alias("persistence_mae"),
+    )
+    return errors.withColumn(
+        "skill", F.when(F.col("persistence_mae") > 0, F.lit(1.0) - F.col("mae") / F.col("persistence_mae"))
+    )
+
+
+def incidence_forecast_backtest(
+    spark: SparkSession, source_dir: str | None, holdout_days: int = 7, fit_days: int = 14, inputs: Inputs | None = None
+) -> DataFrame:
+    """Accuracy of the incidence forecast on the last ``holdout_days`` days, per horizon."""
+    inp = resolve(spark, source_dir, inputs)
+    return backtest_forecast(
+        incidence_from_source(spark, source_dir, inputs=inp),
+        coverage_from_source(spark, source_dir, inputs=inp),
+        holdout_days,
+        fit_days,
+    )
