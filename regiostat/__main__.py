@@ -24,6 +24,7 @@ from regiostat.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and print or write its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="regiostat", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source_dir", help="folder holding the landed tables, one Parquet dataset per table")

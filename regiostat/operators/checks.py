@@ -30,10 +30,12 @@ class Check:
 
 
 def row_count(threshold: int) -> Check:
+    """A minimum row count check; equality passes."""
     return Check("row_count", F.count(F.lit(1)), threshold, "min")
 
 
 def evaluate_checks(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
+    """Evaluate ``checks`` over ``df`` in one aggregation and return their report rows."""
     aggregated = df.agg(*[c.observed.cast("long").alias(f"_c{i}") for i, c in enumerate(checks)])
     return report_rows(aggregated, table_name, checks)
 

@@ -23,6 +23,7 @@ CHANGED_FLAGS = [1, -1]  # rows that changed since the previous snapshot
 
 
 def case_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed case records of every snapshot."""
     return read_table(spark, source_dir, CASE_REPORTS)
 
 
@@ -41,10 +42,12 @@ def snapshot_rows(reports: DataFrame, snapshot: str) -> DataFrame:
 
 
 def report_date() -> F.Column:
+    """The report date, read strictly from ``meldedatumiso``."""
     return strict_date("meldedatumiso", "report date")
 
 
 def district_key() -> F.Column:
+    """The district as an integer, read strictly from ``idlandkreis``."""
     return strict_int("idlandkreis", "district key")
 
 
@@ -74,6 +77,7 @@ def build_cases(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def cases_for_snapshot(spark: SparkSession, source_dir: str, snapshot: str | None = None) -> DataFrame:
+    """The cases fact built from one snapshot (default: the latest), as a lazy DataFrame."""
     reports = case_reports(spark, source_dir)
     return build_cases(snapshot_rows(reports, resolve_snapshot(reports, snapshot))).to(CASES)
 

@@ -62,6 +62,7 @@ def build_districts(register: DataFrame, check_complete: bool = True) -> DataFra
 
 
 def districts_from_source(spark: SparkSession, source_dir: str, check_complete: bool = True) -> DataFrame:
+    """The districts dimension built from the register in ``source_dir``."""
     return build_districts(read_table(spark, source_dir, DISTRICT_REGISTER), check_complete)
 
 

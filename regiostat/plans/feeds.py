@@ -21,6 +21,7 @@ LANDED_CASES = T.StructType([T.StructField("snapshot_date", T.DateType()), *STAG
 
 
 def feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed lines of the NDJSON case files."""
     return read_table(spark, source_dir, CASE_FEED_LINES)
 
 
@@ -136,6 +137,7 @@ def land_case_feed(lines: DataFrame, table_dir: str) -> dict[str, list]:
 
 
 def read_landed_cases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The landing table, with ``snapshot_date`` taken from its partition folders."""
     return spark.read.schema(LANDED_CASES).parquet(table_dir).select(*LANDED_CASES.fieldNames())
 
 

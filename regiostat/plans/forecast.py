@@ -28,6 +28,7 @@ def forecast_incidence(
     horizon_days: int = 7,
     fit_days: int = 14,
 ) -> DataFrame:
+    """Per-district forecasts for horizons 1 to ``horizon_days`` from incidence and coverage rows."""
     recent_first = Window.partitionBy("district_id").orderBy(F.desc("date"))
     recent = (
         incidence.where(F.col("incidence").isNotNull() & F.col("district_id").isNotNull())

@@ -47,6 +47,7 @@ def write_groups(df: DataFrame, store_dir: str, schema: T.StructType, groups: in
 
 
 def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, date_col: str) -> DataFrame:
+    """The rows of a stored fact, skipping tombstones."""
     stored = spark.read.schema(_store_schema(schema)).parquet(store_dir)
     return stored.where(F.col(date_col).isNotNull()).select(*schema.fieldNames())
 

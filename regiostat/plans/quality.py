@@ -48,6 +48,7 @@ def district_checks(districts: DataFrame, t: Thresholds) -> DataFrame:
 
 
 def fact_checks(cases: DataFrame, vaccinations: DataFrame, t: Thresholds) -> DataFrame:
+    """Minimum row counts of the cases and vaccinations tables."""
     return evaluate_checks(cases, "cases", [row_count(t.cases)]).unionByName(
         evaluate_checks(vaccinations, "vaccinations", [row_count(t.vaccinations)])
     )

@@ -58,6 +58,7 @@ def incidence(cases: DataFrame, districts: DataFrame, extra: tuple[str, ...] = (
 def incidence_from_source(
     spark: SparkSession, source_dir: str | None, extra: tuple[str, ...] = (), inputs: Inputs | None = None
 ) -> DataFrame:
+    """Incidence rows (see :func:`incidence`) of the given or source-built inputs."""
     inp = resolve(spark, source_dir, inputs)
     return incidence(inp.cases, inp.districts, extra)
 
@@ -262,6 +263,7 @@ def coverage(vaccinations: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def coverage_from_source(spark: SparkSession, source_dir: str | None, inputs: Inputs | None = None) -> DataFrame:
+    """Coverage rows (see :func:`coverage`) of the given or source-built inputs."""
     inp = resolve(spark, source_dir, inputs)
     return coverage(inp.vaccinations, inp.districts)
 

@@ -29,6 +29,7 @@ from regiostat.sources.tables import two_latest_values
 
 
 def snapshot_date() -> Column:
+    """The snapshot's date, read strictly from ``datenstandiso``."""
     return strict_date(SNAPSHOT, "snapshot date").alias("snapshot_date")
 
 

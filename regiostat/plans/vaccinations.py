@@ -26,10 +26,12 @@ DOSE_COLUMNS = {
 
 
 def vaccination_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed rows of every vaccination file."""
     return read_table(spark, source_dir, VACCINATION_REPORTS)
 
 
 def resolve_file_date(reports: DataFrame, file_date=None):
+    """The requested file date, or the latest one present."""
     if file_date is None:
         file_date = latest_value(reports, FILE_DATE)
     if file_date is None:
@@ -38,6 +40,7 @@ def resolve_file_date(reports: DataFrame, file_date=None):
 
 
 def file_rows(reports: DataFrame, file_date) -> DataFrame:
+    """Rows of one vaccination file; the filter is pushed into the Parquet scan."""
     return reports.where(F.col(FILE_DATE) == F.lit(file_date))
 
 
@@ -93,6 +96,7 @@ def build_vaccinations(staging: DataFrame, keys: tuple[str, ...] = ()) -> DataFr
 
 
 def vaccinations_for_file(spark: SparkSession, source_dir: str, file_date=None) -> DataFrame:
+    """The vaccinations fact built from one file (default: the latest), as a lazy DataFrame."""
     reports = vaccination_reports(spark, source_dir)
     return build_vaccinations(file_rows(reports, resolve_file_date(reports, file_date))).to(VACCINATIONS)
 

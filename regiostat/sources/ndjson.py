@@ -34,6 +34,7 @@ def daily_file_date(file_name: Column | str) -> Column:
 
 
 def is_blank(line: Column | str) -> Column:
+    """True for an empty line or one of white space only."""
     c = F.col(line) if isinstance(line, str) else line
     return c.rlike(BLANK_LINE)
 

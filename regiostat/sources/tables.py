@@ -18,10 +18,12 @@ REFRESH_RUNS = "refresh_runs"
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """The Parquet dataset of table ``name`` in ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one landed table; columns and filters are pruned and pushed down by Catalyst."""
     return spark.read.parquet(table_path(source_dir, name))
 
 

@@ -62,6 +62,7 @@ def start_listing_watch(
     file_glob: str = "*.parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Watch ``landing_dir`` for index pages and keep the newest link per date published."""
     pages = spark.readStream.schema(LISTING_PAGES_SCHEMA).option("pathGlobFilter", file_glob).parquet(landing_dir)
     writer = (
         newest_links_aggregate(pages)
