@@ -24,6 +24,7 @@ from regiostat.plans.warehouse import Warehouse
 
 class Inputs:
     """Lazily built ``cases``, ``vaccinations`` and ``districts`` tables for the reports."""
+
     def __init__(
         self,
         cases: Callable[[], DataFrame],

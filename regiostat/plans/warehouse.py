@@ -37,6 +37,7 @@ MARKERS = T.StructType(
 
 class Warehouse:
     """Tables below ``root``: run folders with staged tables and an append-only marker log."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
