@@ -21,7 +21,7 @@ from regiostat.plans.vaccinations import VACCINATIONS_CTE
 from regiostat.plans.vaccinations import build_vaccinations, file_rows, vaccination_reports
 from regiostat.plans.warehouse import Warehouse, warehouse_for
 from regiostat.schemas import CASES, CHECK_REPORT, DECLARED_TABLES, VACCINATIONS
-from regiostat.session import require_ansi, work_dir
+from regiostat.session import require_ansi
 from regiostat.sources.tables import REFRESH_RUNS, latest_value, read_table
 
 COLUMN_LISTING = T.StructType(
@@ -183,7 +183,7 @@ def create_warehouse(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """Create the declared tables with their fixed schemas, staging and facts
     empty and districts loaded from the register, and publish them together
     (replacing earlier tables of the same names)."""
-    wh = warehouse or warehouse_for(spark, source_dir, work_dir(spark, "warehouse_init", source_dir))
+    wh = warehouse or warehouse_for(spark, source_dir)
     run_id = wh.new_run_id("init")
     locations = {}
     for name, schema in DECLARED_TABLES.items():
