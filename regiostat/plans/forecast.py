@@ -2,8 +2,9 @@
 
 Model: over the district's most recent ``fit_days`` rows with a known
 incidence, fit a straight line to ``ln(1 + incidence)`` against the date (an
-exponential growth rate per day). The forecast continues from the last
-observed value with that rate. Vaccination damps growth: a positive rate is
+exponential growth rate per day) and shrink the rate by the fit's r², so a
+noisy trend moves the forecast little and a clean one fully. The forecast
+continues from the last observed value with that rate. Vaccination damps growth: a positive rate is
 scaled by the share of residents not yet completely vaccinated (coverage
 capped at 1); a falling rate is left as it is.
 
@@ -40,7 +41,7 @@ def forecast_incidence(
     fits = recent.groupBy("district_id").agg(
         F.max("date").alias("last_date"),
         F.max_by("incidence", "date").alias("last_incidence"),
-        F.coalesce(F.regr_slope("_y", "_t"), F.lit(0.0)).alias("growth_rate"),
+        (F.coalesce(F.regr_slope("_y", "_t"), F.lit(0.0)) * F.coalesce(F.regr_r2("_y", "_t"), F.lit(0.0))).alias("growth_rate"),
         F.count(F.lit(1)).alias("fit_rows"),
     )
     latest_coverage = (
