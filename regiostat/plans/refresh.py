@@ -208,3 +208,44 @@ def warehouse_init(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The check rows of a refresh for the latest snapshot (run date = latest case snapshot = latest file).
 DAILY_REFRESH_SQL = f"with {CASES_CTE}, {VACCINATIONS_CTE}, {DISTRICTS_CTE} {CHECK_ROWS_TAIL}"
+
+# The declared columns, in order, that warehouse_init lists.
+WAREHOUSE_INIT_SQL = "select * from (values " + ", ".join(
+    f"('{table}', {i + 1}, '{field.name}', '{field.dataType.simpleString()}')"
+    for table, schema in DECLARED_TABLES.items()
+    for i, field in enumerate(schema.fields)
+) + ") as t(table_name, position, column_name, data_type)"
+
+# Check rows of every runnable scheduled date, and one 'skipped' row for the others.
+REFRESH_BACKFILL_SQL = f"""with {DISTRICTS_CTE},
+runs as (select distinct run_date from refresh_runs),
+case_facts as (
+  select datenstandiso as day, count(*) as n
+  from (select distinct datenstandiso, cast(meldedatumiso as date), cast(idlandkreis as integer) from case_reports)
+  group by 1),
+vaccination_facts as (
+  select file_date as day, count(*) as n
+  from (select distinct file_date, cast(impfdatum as date),
+               case when regexp_full_match(trim(landkreisid_impfort, ' '), '[0-9]+')
+                    then cast(trim(landkreisid_impfort, ' ') as integer) end
+        from vaccination_reports where landkreisid_impfort <> 'u')
+  group by 1),
+runnable as (
+  select r.run_date, c.n as cases_n, v.n as vaccinations_n
+  from runs r join case_facts c on c.day = strftime(r.run_date, '%Y-%m-%d') join vaccination_facts v on v.day = r.run_date),
+district_rows as (
+  select 'districts' as table_name, 'row_count' as check_name, count(*) as observed, 401 as threshold,
+         count(*) >= 401 as passed from districts
+  union all
+  select 'districts', 'null_id_or_population', count(*) filter (where district_id is null or population is null), 0,
+         count(*) filter (where district_id is null or population is null) <= 0 from districts
+  union all
+  select 'districts', 'duplicate_district_id', count(*), 0, count(*) <= 0
+  from (select district_id from districts where district_id is not null group by 1 having count(*) > 1))
+select r.run_date, d.table_name, d.check_name, d.observed, d.threshold, d.passed from runnable r, district_rows d
+union all
+select run_date, 'cases', 'row_count', cases_n, 8000, cases_n >= 8000 from runnable
+union all
+select run_date, 'vaccinations', 'row_count', vaccinations_n, 280000, vaccinations_n >= 280000 from runnable
+union all
+select run_date, null, 'skipped', null, null, null from runs where run_date not in (select run_date from runnable)"""
