@@ -50,6 +50,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     except LookupError:
         result = changed
     run_id = warehouse.new_run_id("links")
+    # One row per calendar date named by any link: small and bounded, so one file.
     location = warehouse.stage(run_id, "newest_links", result.to(NEWEST_LINKS).coalesce(1))
     warehouse.publish(run_id, {"newest_links": location})
 
