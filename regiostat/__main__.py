@@ -48,11 +48,15 @@ def main(argv: list[str] | None = None) -> int:
         if "inputs" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} reads the landed snapshots only")
         kwargs["inputs"] = Inputs.published(warehouse_for(spark, args.source_dir))
-    result = job(spark, args.source_dir, **kwargs)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    try:
+        result = job(spark, args.source_dir, **kwargs)
+        if args.output:
+            result.write.mode("overwrite").parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
+    except LookupError as missing:
+        print(missing, file=sys.stderr)
+        return 2
     if args.job == "daily_refresh":
         try:
             raise_if_failed(result)

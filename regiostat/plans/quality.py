@@ -85,9 +85,9 @@ def quality_checks(
     )
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The data checks with default thresholds."""
-    return quality_checks(spark, source_dir)
+def quality_report(spark: SparkSession, source_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """The data checks with default thresholds (facts from ``inputs`` when given)."""
+    return quality_checks(spark, source_dir, inputs=inputs)
 
 
 def assert_quality(spark: SparkSession, source_dir: str, thresholds: Thresholds = Thresholds()) -> None:
