@@ -7,6 +7,8 @@ a union of snapshots.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from regiostat.operators.rolling import rolling_day_sum, rolling_row_sum, week_s
 from regiostat.operators.streaks import date_gaps
 from regiostat.plans.warehouse import replace_table, warehouse_for
 from regiostat.schemas import CASES
+
+if TYPE_CHECKING:
+    from regiostat.plans.inputs import Inputs
 from regiostat.sources.tables import CASE_REPORTS, latest_value, read_table
 
 SNAPSHOT = "datenstandiso"
@@ -99,23 +104,33 @@ def deaths_rolling_by_district(spark: SparkSession, source_dir: str, snapshot: s
     return rolling_row_sum(daily, "num_deaths", ["district_id"], "date", 7, "deaths_last_7_days")
 
 
-def cases_calendar_rolling(spark: SparkSession, source_dir: str, snapshot: str | None = None) -> DataFrame:
+def _cases_table(spark: SparkSession, source_dir: str | None, snapshot: str | None, inputs: Inputs | None) -> DataFrame:
+    return inputs.cases if inputs is not None else cases_for_snapshot(spark, source_dir, snapshot)
+
+
+def cases_calendar_rolling(
+    spark: SparkSession, source_dir: str | None, snapshot: str | None = None, inputs: Inputs | None = None
+) -> DataFrame:
     """The cases table with a trailing seven-calendar-day sum next to the seven-row sum."""
-    cases = cases_for_snapshot(spark, source_dir, snapshot)
+    cases = _cases_table(spark, source_dir, snapshot, inputs)
     return rolling_day_sum(cases, "num_cases", ["district_id"], "date", 7, "new_cases_last_7_calendar_days")
 
 
-def weekly_cases_by_district(spark: SparkSession, source_dir: str, snapshot: str | None = None) -> DataFrame:
+def weekly_cases_by_district(
+    spark: SparkSession, source_dir: str | None, snapshot: str | None = None, inputs: Inputs | None = None
+) -> DataFrame:
     """Case totals per district and week (weeks start on Monday)."""
-    cases = cases_for_snapshot(spark, source_dir, snapshot)
+    cases = _cases_table(spark, source_dir, snapshot, inputs)
     return cases.groupBy("district_id", week_start("date").alias("week_start")).agg(
         F.sum("num_cases").alias("num_cases"), F.count(F.lit(1)).cast("int").alias("days")
     )
 
 
-def district_date_gaps(spark: SparkSession, source_dir: str, snapshot: str | None = None) -> DataFrame:
+def district_date_gaps(
+    spark: SparkSession, source_dir: str | None, snapshot: str | None = None, inputs: Inputs | None = None
+) -> DataFrame:
     """Per district, calendar days missing between its first and last report date."""
-    return date_gaps(cases_for_snapshot(spark, source_dir, snapshot), "district_id", "date")
+    return date_gaps(_cases_table(spark, source_dir, snapshot, inputs), "district_id", "date")
 
 
 # The cases fact of the latest snapshot in SQL (DuckDB), used by the tests.
