@@ -1,16 +1,15 @@
 """Short-term forecast of each district's seven-day incidence.
 
-Model: over the district's most recent ``fit_days`` rows with a known
-incidence, fit a straight line to ``ln(1 + incidence)`` against the date (an
-exponential growth rate per day) and shrink the rate by the fit's r², so a
-noisy trend moves the forecast little and a clean one fully. The forecast
-continues from the last observed value with that rate. Vaccination damps growth: a positive rate is
-scaled by the share of residents not yet completely vaccinated (coverage
-capped at 1); a falling rate is left as it is.
+Model: over all the district's rows with a known incidence, fit a straight
+line to ``ln(1 + incidence)`` against the date (an exponential growth rate per
+day). A row's weight fades with its age by the factor e every ``fade_days``, so
+the whole history counts and recent days count most. The rate is shrunk by the
+fit's r², so a noisy trend moves the forecast little and a clean one fully. The
+forecast continues from the last observed value with that rate. Vaccination
+damps growth: a positive rate is scaled by the share of residents not yet
+completely vaccinated (coverage capped at 1); a falling rate is left as it is.
 
-Every district is fitted independently from a bounded number of recent rows,
-so the work is one window (with a per-district row limit applied before the
-shuffle) and one aggregation.
+Every district is fitted from weighted sums over its daily rows, in one shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regiostat.operators.joins import join_dimension
 from regiostat.plans.inputs import Inputs, resolve
 from regiostat.plans.reports import coverage_from_source, incidence_from_source
 
@@ -27,29 +25,34 @@ def forecast_incidence(
     incidence: DataFrame,
     coverage: DataFrame,
     horizon_days: int = 7,
-    fit_days: int = 14,
+    fade_days: float = 5.0,
 ) -> DataFrame:
     """Per-district forecasts for horizons 1 to ``horizon_days`` from incidence and coverage rows."""
-    recent_first = Window.partitionBy("district_id").orderBy(F.desc("date"))
-    recent = (
+    known = (
         incidence.where(F.col("incidence").isNotNull() & F.col("district_id").isNotNull())
-        .withColumn("_n", F.row_number().over(recent_first))
-        .where(F.col("_n") <= fit_days)
         .withColumn("_y", F.log1p(F.greatest(F.col("incidence"), F.lit(0.0))))
-        .withColumn("_t", F.unix_date("date").cast("double"))
+        .withColumn("_t", F.date_diff("date", F.max("date").over(Window.partitionBy("district_id"))).cast("double"))
+        .withColumn("_w", F.exp(F.col("_t") / fade_days))
     )
-    fits = recent.groupBy("district_id").agg(
+    w, t, y = F.col("_w"), F.col("_t"), F.col("_y")
+    sums = known.groupBy("district_id").agg(
         F.max("date").alias("last_date"),
         F.max_by("incidence", "date").alias("last_incidence"),
-        (F.coalesce(F.regr_slope("_y", "_t"), F.lit(0.0)) * F.coalesce(F.regr_r2("_y", "_t"), F.lit(0.0))).alias("growth_rate"),
         F.count(F.lit(1)).alias("fit_rows"),
+        *[F.sum(v).alias(n) for n, v in {"sw": w, "st": w * t, "sy": w * y, "stt": w * t * t, "sty": w * t * y, "syy": w * y * y}.items()],
     )
+    both = F.col("sw") * F.col("sty") - F.col("st") * F.col("sy")
+    spread_t = F.col("sw") * F.col("stt") - F.col("st") * F.col("st")
+    spread_y = F.col("sw") * F.col("syy") - F.col("sy") * F.col("sy")
+    # Slope times r²; a single date or a constant incidence has no trend.
+    rate = F.when((spread_t > 1e-12) & (spread_y > 1e-12), both / spread_t * (both * both / (spread_t * spread_y)))
+    fits = sums.select("district_id", "last_date", "last_incidence", "fit_rows", F.coalesce(rate, F.lit(0.0)).alias("growth_rate"))
     latest_coverage = (
         coverage.where(F.col("district_id").isNotNull())
         .groupBy("district_id")
         .agg(F.max_by("complete_vaccination_ratio", "vaccination_date").alias("complete_vaccination_ratio"))
     )
-    joined = join_dimension(fits, latest_coverage, "district_id", "left")
+    joined = fits.join(latest_coverage, "district_id", "left")
     unvaccinated = F.lit(1.0) - F.least(F.coalesce(F.col("complete_vaccination_ratio"), F.lit(0.0)), F.lit(1.0))
     rate = F.when(F.col("growth_rate") > 0, F.col("growth_rate") * unvaccinated).otherwise(F.col("growth_rate"))
     base = F.log1p(F.greatest(F.col("last_incidence"), F.lit(0.0)))
@@ -78,16 +81,16 @@ def forecast_incidence(
 
 
 def incidence_forecast(
-    spark: SparkSession, source_dir: str | None, horizon_days: int = 7, fit_days: int = 14, inputs: Inputs | None = None
+    spark: SparkSession, source_dir: str | None, horizon_days: int = 7, fade_days: float = 5.0, inputs: Inputs | None = None
 ) -> DataFrame:
     """Forecast each district's seven-day incidence for the next ``horizon_days`` days."""
     inp = resolve(spark, source_dir, inputs)
     return forecast_incidence(
-        incidence_from_source(spark, source_dir, inputs=inp), coverage_from_source(spark, source_dir, inputs=inp), horizon_days, fit_days
+        incidence_from_source(spark, source_dir, inputs=inp), coverage_from_source(spark, source_dir, inputs=inp), horizon_days, fade_days
     )
 
 
-def backtest_forecast(incidence: DataFrame, coverage: DataFrame, holdout_days: int = 7, fit_days: int = 14) -> DataFrame:
+def backtest_forecast(incidence: DataFrame, coverage: DataFrame, holdout_days: int = 7, fade_days: float = 5.0) -> DataFrame:
     """Held-out accuracy of the forecast per horizon.
 
     The last ``holdout_days`` calendar days are held out: the model is fitted
@@ -100,7 +103,7 @@ def backtest_forecast(incidence: DataFrame, coverage: DataFrame, holdout_days: i
     known = incidence.where(F.col("incidence").isNotNull() & F.col("district_id").isNotNull())
     cutoff = F.date_sub(known.select(F.max("date")).scalar(), holdout_days)
     forecasts = forecast_incidence(
-        known.where(F.col("date") <= cutoff), coverage.where(F.col("vaccination_date") <= cutoff), holdout_days, fit_days
+        known.where(F.col("date") <= cutoff), coverage.where(F.col("vaccination_date") <= cutoff), holdout_days, fade_days
     )
     actual = known.select("district_id", F.col("date").alias("forecast_date"), F.col("incidence").alias("actual"))
     scored = forecasts.join(actual, ["district_id", "forecast_date"], "inner")
@@ -115,7 +118,7 @@ def backtest_forecast(incidence: DataFrame, coverage: DataFrame, holdout_days: i
 
 
 def incidence_forecast_backtest(
-    spark: SparkSession, source_dir: str | None, holdout_days: int = 7, fit_days: int = 14, inputs: Inputs | None = None
+    spark: SparkSession, source_dir: str | None, holdout_days: int = 7, fade_days: float = 5.0, inputs: Inputs | None = None
 ) -> DataFrame:
     """Accuracy of the incidence forecast on the last ``holdout_days`` days, per horizon."""
     inp = resolve(spark, source_dir, inputs)
@@ -123,5 +126,5 @@ def incidence_forecast_backtest(
         incidence_from_source(spark, source_dir, inputs=inp),
         coverage_from_source(spark, source_dir, inputs=inp),
         holdout_days,
-        fit_days,
+        fade_days,
     )

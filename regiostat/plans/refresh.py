@@ -147,6 +147,8 @@ def run_backfill(
     Finished dates are recorded in a ledger next to the warehouse, one commit
     per date, so a restarted backfill resumes after the last finished date
     without redoing it. ``stop_after`` ends the run early (to exercise resuming).
+    Afterwards the tables of the greatest date that passed its checks are
+    current, also when an older date landed late or the tables were set up anew.
     """
     wh = warehouse or warehouse_for(spark, source_dir)
     ledger_path = f"{wh.root}/_backfill_ledger"
@@ -166,7 +168,13 @@ def run_backfill(
             1
         ).write.mode("append").parquet(ledger_path)
         processed += 1
-    finished = spark.read.schema(LEDGER).parquet(ledger_path).drop("published") if (done or processed) else None
+    finished = None
+    if done or processed:
+        ledger = spark.read.schema(LEDGER).parquet(ledger_path)
+        newest = ledger.where("published").select(F.max("run_date")).first()[0]
+        if newest and wh.label("cases") != newest.isoformat():
+            wh.publish_again(newest.isoformat())
+        finished = ledger.drop("published")
     skipped_rows = spark.createDataFrame([(d, None, "skipped", None, None, None) for d in skipped], BACKFILL_REPORT)
     return finished.unionByName(skipped_rows) if finished is not None else skipped_rows
 

@@ -182,7 +182,7 @@ def objectid_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_case_records(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_case_records(spark: SparkSession, source_dir: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct record ids per snapshot and state (HyperLogLog++), with exact row counts.
 
     Each group keeps a fixed-size sketch, so memory does not grow with the feed.

@@ -80,6 +80,14 @@ class Warehouse:
         latest = markers.groupBy("table_name").agg(F.max_by(F.struct("location", "label"), "seq").alias("m")).collect()
         return {r.table_name: (r.m.location, r.m.label) for r in latest}
 
+    def publish_again(self, label: str) -> None:
+        """Make the newest tables that were published under ``label`` current once more."""
+        earlier = self.markers().where(F.col("label") == label)
+        run_id, locations = None, {}
+        for r in earlier.groupBy("table_name").agg(F.max_by(F.struct("run_id", "location"), "seq").alias("m")).collect():
+            run_id, locations[r.table_name] = r.m.run_id, r.m.location
+        self.publish(run_id, locations, label=label)
+
     def read(self, table: str) -> DataFrame:
         current = self.current()
         if table not in current:

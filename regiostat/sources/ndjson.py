@@ -45,6 +45,21 @@ def _fits(raw: Column, data_type: T.DataType) -> Column:
     return F.lit(True)
 
 
+def _single_object(line: Column) -> Column:
+    """The line's JSON object as a map; NULL unless the line is exactly one object.
+
+    The parser stops after the first value, so the line is parsed as the one
+    element of an array: text or a second object behind it is then an error.
+    Only a line that closes the array itself has to be parsed as a value too.
+    """
+    fields = T.MapType(T.StringType(), T.StringType())
+    strict = {"allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(fields), strict)
+    value = F.from_json(F.concat(F.lit('{"line":'), line, F.lit("}")), T.MapType(T.StringType(), fields), strict)
+    closes = line.rlike(r"\}\s*\]")
+    return F.when((F.size(elements) == 1) & (~closes | value["line"].isNotNull()), F.get(elements, F.lit(0)))
+
+
 def parse_json_lines(df: DataFrame, line: str = "line", schema: T.StructType = STAGING_CASES) -> DataFrame:
     """Add ``_malformed`` and ``_row`` to ``df`` for its NDJSON ``line`` column.
 
@@ -57,7 +72,7 @@ def parse_json_lines(df: DataFrame, line: str = "line", schema: T.StructType = S
     parsed once and the map is built once; the optimizer does not inline
     expensive expressions that later steps use many times.
     """
-    parsed = df.withColumn("_json", F.from_json(F.col(line), T.MapType(T.StringType(), T.StringType())))
+    parsed = df.withColumn("_json", _single_object(F.col(line)))
     lowered_keys = F.transform(F.map_keys("_json"), lambda k: F.lower(k))
     checked = parsed.withColumn("_clash", F.size(F.array_distinct(lowered_keys)) < F.size(lowered_keys))
     # Lower the keys only when they are distinct; the guard keeps a clash from raising.

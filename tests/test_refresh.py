@@ -100,6 +100,17 @@ def test_backfill_resumes_and_reports_skipped(spark, source, scratch_dir):
     assert refresh.run_backfill(spark, source, LOW, wh).count() == 11
 
 
+def test_backfill_ends_on_the_greatest_passed_date(spark, source, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    refresh.run_backfill(spark, source, LOW, wh)
+    refresh.create_warehouse(spark, source, wh)
+    refresh.run_backfill(spark, source, LOW, wh)
+    assert (wh.label("cases"), wh.read("cases").count()) == ("2022-03-02", 2)
+    refresh.run_daily_refresh(spark, source, "2022-03-01", LOW, wh)  # as if this date had landed late
+    refresh.run_backfill(spark, source, LOW, wh)
+    assert wh.label("cases") == wh.label("vaccinations") == "2022-03-02"
+
+
 def test_warehouse_init_lists_declared_columns(spark, source):
     listing = refresh.warehouse_init(spark, source).collect()
     expected = [(t, i + 1, f.name, f.dataType.simpleString()) for t, s in DECLARED_TABLES.items() for i, f in enumerate(s.fields)]
