@@ -68,10 +68,10 @@ def equal_texts(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFram
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns as they were."""
     kept = equal_texts(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    rows = docs.withColumn("_digest", F.sha2(normalised(docs["text"]), 256))
-    found = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_digest"] == kept["_sha"]), "left_semi")
+    rows = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("digest"), F.struct("*").alias("row"))
+    found = rows.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_sha")), "left_semi")
     # Rows repeated with one id and text are equal to the join; one of them stays.
-    return found.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return found.dropDuplicates(["doc_id", "digest"]).select("row.*")
 
 
 def deduplicated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -83,20 +83,21 @@ def mixed(
     docs_per_shard: int = DOCS_PER_SHARD,
     seed: int = 17,
 ) -> DataFrame:
-    """All documents with what the mix takes of them.
+    """What the mix takes of each document.
 
-    ``weights`` has ``source`` and a positive ``weight``. Adds ``size``,
+    ``weights`` has ``source`` and a positive ``weight``. Returns ``doc_id``, the
+    whole input row as the struct ``row``, ``size``,
     ``source_size``, ``target``, ``taken`` (words taken, repeats counted) and
     ``takes``, an array of word ranges ``(start, end)``, one for each time that
     a document or a part of it is taken.
     """
     source_key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("none"))
-    sized = docs.withColumns(
-        {
-            "source_key": source_key,
-            "size": word_count(docs["text"]),
-            "_order": F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]),
-        }
+    sized = docs.select(
+        "doc_id",
+        F.struct("*").alias("row"),
+        source_key.alias("source_key"),
+        word_count(F.col("text")).alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"),
     ).withColumn("_bucket", F.pmod(F.col("_order"), F.lit(BUCKETS)))
     buckets = stored(
         sized.groupBy("source_key", "_bucket").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs")), "mix-buckets"
@@ -149,7 +150,7 @@ def mixed(
         rows.withColumns({"_laps": laps, "_rest": rest, "_first": first})
         .withColumn("takes", takes)
         .withColumn("taken", F.aggregate("takes", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"]))
-        .select(*[F.col(c) for c in docs.columns], "size", "source_size", "target", "taken", "takes")
+        .select("doc_id", "row", "size", "source_size", "target", "taken", "takes")
     )
 
 
@@ -160,8 +161,8 @@ def take_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """
     rows = mixed(docs, weights, **options).withColumn("_part", F.explode("takes"))
     start, end = F.col("_part.start"), F.col("_part.end")
-    text = F.when(end - start == F.col("size"), F.col("text")).otherwise(word_slice(text_or_empty(F.col("text")), start, end))
-    out = rows.withColumn("text", text)
+    text = F.when(end - start == F.col("size"), F.col("row.text")).otherwise(word_slice(text_or_empty(F.col("row.text")), start, end))
+    out = rows.select("row", text.alias("_taken")).select("row.*", "_taken").withColumn("text", F.col("_taken"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

@@ -63,25 +63,26 @@ def best_boundaries(lengths: Sequence[int], counts: Sequence[int], buckets: int)
 def packed(docs: DataFrame, length: Column, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, seed: int = 17) -> DataFrame:
     """All documents with their batch.
 
-    Adds ``n_tokens``, ``bucket_length`` (what the batch is padded to), ``shard``
+    Adds (or replaces) ``n_tokens``, ``bucket_length`` (what the batch is padded to), ``shard``
     and ``batch`` (together with the bucket they name a batch) and ``slot``, the
     place inside it. Shards spread a bucket that holds much of the corpus.
     """
-    measured = docs.withColumn("n_tokens", length)
+    measured = docs.select("doc_id", length.alias("n_tokens"), F.struct("*").alias("row"))
     histogram = measured.groupBy(rounded_length(F.col("n_tokens")).alias("length")).count().collect()
     total = sum(r["count"] for r in histogram)
     bounds = best_boundaries([r["length"] for r in histogram], [r["count"] for r in histogram], buckets) or [0]
     bucket = F.coalesce(*[F.when(F.col("n_tokens") <= b, F.lit(b).cast("long")) for b in bounds])
-    order = F.xxhash64(F.lit(seed), docs["doc_id"], "n_tokens")
+    order = F.xxhash64(F.lit(seed), "doc_id", "n_tokens")
     sharded = measured.withColumns({"bucket_length": bucket, "_order": order}).withColumn(
         "shard", F.pmod("_order", F.lit(1 + total // DOCS_PER_SHARD))
     )
     place = F.row_number().over(Window.partitionBy("bucket_length", "shard").orderBy("_order", "doc_id")) - 1
     room = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.greatest(F.lit(1), F.col("bucket_length"))))
+    added = ["n_tokens", "bucket_length", "shard", "batch", "slot"]
     return (
         sharded.withColumn("_place", place)
         .withColumns({"batch": F.floor(F.col("_place") / room), "slot": F.col("_place") % room})
-        .select(*[F.col(c) for c in docs.columns], "n_tokens", "bucket_length", "shard", "batch", "slot")
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
     )
 
 

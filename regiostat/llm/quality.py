@@ -205,7 +205,8 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
 
 def keep_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model doesn't reject, as they were."""
-    return scored(docs, quality_model(docs, labels)).where("score >= 0.5").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return scored(rows, quality_model(docs, labels)).where("score >= 0.5").select("row.*")
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
