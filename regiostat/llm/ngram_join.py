@@ -217,7 +217,7 @@ def _links(texts: DataFrame, rows: DataFrame, groups: DataFrame, width: int, per
     parts = F.ceil(F.col("entries") / BLOCK_ENTRIES).alias("parts")
     plan = stored(grouped.join(weights.select("component", parts), "component"), "blocks")
     ids = plan.select(F.col("doc_id").cast("string")).distinct()
-    placed = texts.join(ids, "doc_id", "left_semi").mapInPandas(incidence, "node long, grams binary").join(plan, "node")
+    placed = texts.join(ids.hint("merge"), "doc_id", "left_semi").mapInPandas(incidence, "node long, grams binary").join(plan, "node")
 
     # Small groups share blocks, which can't link them wrongly; a large group has blocks of its own.
     small = F.pmod(F.xxhash64("component"), F.lit(shared_blocks))
@@ -269,7 +269,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     groups = near_copies(docs, width, percent)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
