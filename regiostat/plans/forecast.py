@@ -28,24 +28,27 @@ def forecast_incidence(
     fade_days: float = 5.0,
 ) -> DataFrame:
     """Per-district forecasts for horizons 1 to ``horizon_days`` from incidence and coverage rows."""
+    district = Window.partitionBy("district_id")
+    w, t, y = F.col("_w"), F.col("_t"), F.col("_y")
     known = (
         incidence.where(F.col("incidence").isNotNull() & F.col("district_id").isNotNull())
         .withColumn("_y", F.log1p(F.greatest(F.col("incidence"), F.lit(0.0))))
-        .withColumn("_t", F.date_diff("date", F.max("date").over(Window.partitionBy("district_id"))).cast("double"))
-        .withColumn("_w", F.exp(F.col("_t") / fade_days))
+        .withColumn("_t", F.date_diff("date", F.max("date").over(district)).cast("double"))
+        .withColumn("_w", F.exp(t / fade_days))
+        .withColumns({f"_{n}": v - F.sum(w * v).over(district) / F.sum(w).over(district) for n, v in {"dt": t, "dy": y}.items()})
     )
-    w, t, y = F.col("_w"), F.col("_t"), F.col("_y")
+    products = {"spread_t": F.col("_dt") ** 2, "spread_y": F.col("_dy") ** 2, "both": F.col("_dt") * F.col("_dy")}
     sums = known.groupBy("district_id").agg(
         F.max("date").alias("last_date"),
         F.max_by("incidence", "date").alias("last_incidence"),
         F.count(F.lit(1)).alias("fit_rows"),
-        *[F.sum(v).alias(n) for n, v in {"sw": w, "st": w * t, "sy": w * y, "stt": w * t * t, "sty": w * t * y, "syy": w * y * y}.items()],
+        F.sum(w).alias("weight"),
+        *[F.sum(w * v).alias(n) for n, v in products.items()],
     )
-    both = F.col("sw") * F.col("sty") - F.col("st") * F.col("sy")
-    spread_t = F.col("sw") * F.col("stt") - F.col("st") * F.col("st")
-    spread_y = F.col("sw") * F.col("syy") - F.col("sy") * F.col("sy")
-    # Slope times r²; a single date or a constant incidence has no trend.
-    rate = F.when((spread_t > 1e-12) & (spread_y > 1e-12), both / spread_t * (both * both / (spread_t * spread_y)))
+    both, spread_t, spread_y = F.col("both"), F.col("spread_t"), F.col("spread_y")
+    # Slope times r². A single date or a constant incidence has no trend, nor have
+    # dates so far apart that the fading weights leave only the last of them.
+    rate = F.when(F.least(spread_t, spread_y) * F.col("weight") > 1e-12, both / spread_t * (both * both / (spread_t * spread_y)))
     fits = sums.select("district_id", "last_date", "last_incidence", "fit_rows", F.coalesce(rate, F.lit(0.0)).alias("growth_rate"))
     latest_coverage = (
         coverage.where(F.col("district_id").isNotNull())
