@@ -13,6 +13,7 @@ from regiostat.plans.warehouse import Warehouse
 from regiostat.session import work_dir
 from regiostat.sources.links import dated_links
 from regiostat.sources.tables import LISTING_PAGES
+from regiostat.streaming.state import state_dir, table_files
 
 LISTING_PAGES_SCHEMA = T.StructType(
     [
@@ -77,12 +78,10 @@ def start_listing_watch(
 
 def listing_watch_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the index pages and return the newest link per date seen so far."""
-    root = work_dir(spark, "listing_watch_stream", source_dir)
+    table = table_files(source_dir, LISTING_PAGES)
+    root = state_dir(spark, table, work_dir(spark, "listing_watch_stream", source_dir))
     warehouse = Warehouse(spark, f"{root}/warehouse")
-    query = start_listing_watch(
-        spark, source_dir.rstrip("/"), warehouse, f"{root}/checkpoint", file_glob=f"{LISTING_PAGES}.parquet"
-    )
-    query.awaitTermination()
+    start_listing_watch(spark, table, warehouse, f"{root}/checkpoint").awaitTermination()
     try:
         return warehouse.read("newest_links")
     except LookupError:

@@ -13,6 +13,7 @@ from regiostat.plans.warehouse import Warehouse
 from regiostat.schemas import CASES, STAGING_CASES
 from regiostat.session import work_dir
 from regiostat.sources.tables import CASE_REPORTS
+from regiostat.streaming.state import state_dir, table_files
 
 
 def publish_newest_snapshot(warehouse: Warehouse, batch: DataFrame) -> str | None:
@@ -57,12 +58,10 @@ def start_snapshot_refresh(
 def snapshot_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed case snapshots, keep ``cases`` at the newest one, and
     return the published table once all landed input is processed."""
-    root = work_dir(spark, "snapshot_refresh_stream", source_dir)
+    table = table_files(source_dir, CASE_REPORTS)
+    root = state_dir(spark, table, work_dir(spark, "snapshot_refresh_stream", source_dir))
     warehouse = Warehouse(spark, f"{root}/warehouse")
-    query = start_snapshot_refresh(
-        spark, source_dir.rstrip("/"), warehouse, f"{root}/checkpoint", file_glob=f"{CASE_REPORTS}.parquet"
-    )
-    query.awaitTermination()
+    start_snapshot_refresh(spark, table, warehouse, f"{root}/checkpoint").awaitTermination()
     return warehouse.read("cases")
 
 

@@ -3,12 +3,15 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+
 from regiostat.plans.cases import build_cases
 from regiostat.plans.warehouse import Warehouse
-from regiostat.streaming.listing_stream import newest_links_aggregate, start_listing_watch
-from regiostat.streaming.snapshot_stream import start_snapshot_refresh
+from regiostat.streaming.listing_stream import listing_watch_stream, newest_links_aggregate, start_listing_watch
+from regiostat.streaming.snapshot_stream import snapshot_refresh_stream, start_snapshot_refresh
 from tests.tables import case_row, cases_df
 
 
@@ -52,8 +55,6 @@ def pages(spark, rows):
 
 
 def test_listing_watch_is_order_independent(spark, scratch_dir):
-    import datetime as dt
-
     t = dt.datetime(2022, 3, 1)
     # Made-up index pages; the second restates a date with a later link.
     first = pages(spark, [(1, t, '<a href="data_2022-03-01-01-00.ndjson.xz">a</a><a href="data_2022-03-02-05-00.ndjson.xz">b</a>')])
@@ -76,6 +77,37 @@ def test_listing_watch_is_order_independent(spark, scratch_dir):
     ]
 
 
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_snapshot_stream_over_grown_and_replaced_tables(spark, scratch_dir, as_folder):
+    def put(df, name):
+        land(df, scratch_dir, f"case_reports.parquet/{name}" if as_folder else "case_reports")
+
+    def result():
+        return sorted((r.date.day, r.num_cases) for r in snapshot_refresh_stream(spark, scratch_dir).collect())
+
+    if as_folder:
+        os.makedirs(f"{scratch_dir}/case_reports.parquet")
+    put(snapshot(spark, "2022-03-02", [1, 2]), "a")
+    assert result() == result() == [(20, 1), (21, 2)]
+    put(snapshot(spark, "2022-03-03", [3, 4, 5]), "b")
+    assert result() == [(20, 3), (21, 4), (22, 5)]
+    put(snapshot(spark, "2022-03-03", [6, 7]), "b")
+    assert result() == [(20, 6), (21, 7)]
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_listing_watch_over_replaced_tables(spark, scratch_dir, as_folder):
+    def put(day):
+        page = pages(spark, [(1, dt.datetime(2022, 3, 1), f'<a href="data_{day}-01-00.ndjson.xz">made up</a>')])
+        land(page, scratch_dir, "listing_pages.parquet/a" if as_folder else "listing_pages")
+
+    if as_folder:
+        os.makedirs(f"{scratch_dir}/listing_pages.parquet")
+    for day in ("2022-03-01", "2022-03-02"):
+        put(day)
+        assert [r.link_date.isoformat() for r in listing_watch_stream(spark, scratch_dir).collect()] == [day]
+
+
 def test_daily_refresh_stream_publishes_both_facts(spark, scratch_dir):
     from regiostat.plans.quality import Thresholds
     from regiostat.streaming.snapshot_stream import start_daily_refresh_stream
