@@ -87,16 +87,19 @@ def calendar_window_totals(
     Each row contributes its value (NULL as 0) to the ``days`` dates it
     covers; the contributions are summed per target date. This spreads the
     work over the cluster even when ``keys`` is empty (a nationwide total),
-    where a window would pull every row into one task.
+    where a window would pull every row into one task. A row's contribution to
+    its own date tells which dates are present, so ``df`` is read once.
     """
-    contributions = df.select(
+    contributions = df.where(F.col(date_col).isNotNull()).select(
         *keys,
-        F.explode(F.sequence(F.col(date_col), F.date_add(F.col(date_col), days - 1))).alias(date_col),
+        date_col,
         F.coalesce(F.col(value).cast("long"), F.lit(0)).alias("_v"),
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_later"),
     )
-    totals = contributions.groupBy(*keys, date_col).agg(F.sum("_v").alias(out))
-    present = df.select(*keys, date_col).distinct()
-    return present.join(totals, [*keys, date_col], "inner")
+    totals = contributions.groupBy(*keys, F.date_add(date_col, F.col("_later")).alias(date_col)).agg(
+        F.sum("_v").alias(out), F.min("_later").alias("_nearest")
+    )
+    return totals.where("_nearest = 0").drop("_nearest")
 
 
 def week_start(date_col: str | Column) -> Column:

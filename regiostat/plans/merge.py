@@ -1,98 +1,97 @@
 """Incremental updates of stored facts from a newer snapshot.
 
-A fact is stored partitioned by district group (``district_id`` modulo a fixed
-number of groups, so the file count stays bounded). A merge compares the
-stored daily values with those of the newer snapshot, finds the groups holding
-a changed district, recomputes only those groups and rewrites only their
-partitions (dynamic partition overwrite). Each rewritten group also gets a
-tombstone row (NULL date), which readers skip, so a group left without rows
-is still replaced. The merged
-table equals a full rebuild from the newer snapshot, row for row.
+A stored fact consists of published parts. The first holds the whole fact; each
+merge adds a part with all rows of the districts that changed, and no others.
+Readers take every district from the newest part that names it. A part is
+written to a new folder and counts once its marker is published, so a failed
+merge changes nothing. Merges of one fact have to follow each other.
+
+The merged table equals a full rebuild from the newer snapshot, row for row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiostat.operators.rolling import rolling_row_sum
-from regiostat.plans.cases import CASES_TABLE_BUILD_SQL, SNAPSHOT, build_cases, case_reports, daily_totals, snapshot_rows
+from regiostat.plans.cases import CASES_TABLE_BUILD_SQL, SNAPSHOT, build_cases, case_reports, snapshot_rows
 from regiostat.plans.vaccinations import VACCINATIONS_TABLE_BUILD_SQL, build_vaccinations, file_rows, vaccination_reports
+from regiostat.plans.warehouse import Warehouse
 from regiostat.schemas import CASES, VACCINATIONS
 from regiostat.session import run_dir
 from regiostat.sources.tables import two_latest_values
 
-
-GROUP = "district_group"
-DEFAULT_GROUPS = 16
-
-
-def district_group(groups: int) -> F.Column:
-    """Storage partition of a district; NULL districts share group -1."""
-    return F.coalesce(F.pmod(F.col("district_id"), F.lit(groups)), F.lit(-1)).alias(GROUP)
-
-
-def _store_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(GROUP, T.IntegerType())])
-
-
-def write_groups(df: DataFrame, store_dir: str, schema: T.StructType, groups: int, full: bool = False) -> None:
-    """Replace the district groups present in ``df`` (all of the table when ``full``)."""
-    ordered = df.select(*schema.fieldNames(), district_group(groups))
-    writer = ordered.repartition(GROUP).write.mode("overwrite").partitionBy(GROUP)
-    if not full:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(store_dir)
-
-
-def read_store(spark: SparkSession, store_dir: str, schema: T.StructType, date_col: str) -> DataFrame:
-    """The rows of a stored fact, skipping tombstones."""
-    stored = spark.read.schema(_store_schema(schema)).parquet(store_dir)
-    return stored.where(F.col(date_col).isNotNull()).select(*schema.fieldNames())
-
-
-def _changed_groups(old: DataFrame, new: DataFrame, keys: list[str], values: list[str], groups: int) -> list[int]:
-    """Groups with a key present on one side only or a value that differs (NULL
-    equal to NULL). Resolved before writing (at most ``groups`` numbers), so
-    the job that rewrites the groups never reads the partitions it replaces."""
-    o = old.select(*keys, *[F.col(v).alias(f"_old_{v}") for v in values], F.lit(True).alias("_in_old"))
-    n = new.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_in_new"))
-    same = F.col("_in_old").isNotNull() & F.col("_in_new").isNotNull()
-    for v in values:
-        same = same & F.col(f"_old_{v}").eqNullSafe(F.col(f"_new_{v}"))
-    changed = o.join(n, keys, "full_outer").where(~same)
-    return sorted(r[0] for r in changed.select(district_group(groups)).distinct().collect())
-
-
-def _replace_groups(new: DataFrame, affected: list[int], schema: T.StructType, groups: int) -> DataFrame:
-    """Rows of ``new`` in the affected groups, plus a tombstone (NULL date) for
-    every affected group; readers skip tombstones, and a group left without
-    rows keeps only its tombstone."""
-    keep = new.withColumn(GROUP, district_group(groups)).where(F.col(GROUP).isin(affected))
-    spark = new.sparkSession
-    tombstones = spark.createDataFrame([(g,) for g in affected], f"{GROUP} int").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-        F.col(GROUP),
-    )
-    return keep.select(*schema.fieldNames(), GROUP).unionByName(tombstones)
-
-
-def _write_replacement(df: DataFrame, store_dir: str, schema: T.StructType) -> None:
-    df.repartition(GROUP).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(GROUP).parquet(store_dir)
-
-
-def merge_cases(spark: SparkSession, store_dir: str, newer_rows: DataFrame, groups: int = DEFAULT_GROUPS) -> None:
-    """Bring a stored cases table up to the snapshot of ``newer_rows``; only the
-    groups of districts with a changed day are recomputed and rewritten."""
-    stored = read_store(spark, store_dir, CASES, "date")
-    daily = daily_totals(newer_rows, "anzahlfall", "num_cases")
-    affected = _changed_groups(stored, daily, ["date", "district_id"], ["num_cases"], groups)
-    if not affected:
-        return
-    in_affected = daily.withColumn(GROUP, district_group(groups)).where(F.col(GROUP).isin(affected)).drop(GROUP)
-    recomputed = rolling_row_sum(in_affected, "num_cases", ["district_id"], "date", 7, "new_cases_last_7_days")
-    _write_replacement(_replace_groups(recomputed.select(*CASES.fieldNames()), affected, CASES, groups), store_dir, CASES)
+PART = "part"
+
+
+def _of_district(value: Column) -> Column:
+    """An aggregate over all rows of a district: at most one per part and calendar day."""
+    return value.over(Window.partitionBy("district_id"))
+
+
+@dataclass(frozen=True)
+class StoredFact:
+    """A fact with one row per district and day, stored in parts; its first column is the day."""
+
+    warehouse: Warehouse
+    name: str
+    schema: T.StructType
+
+    @property
+    def day(self) -> str:
+        return self.schema.fieldNames()[0]
+
+    def parts(self) -> list[str]:
+        """The folders of all parts: one for the whole fact and one for each merge."""
+        markers = self.warehouse.markers()
+        return [r.location for r in markers.where(F.col("table_name") == self.name).collect()] if markers else []
+
+    def add_part(self, rows: DataFrame) -> str:
+        """Publish ``rows`` as the newest part and return its folder."""
+        numbered = rows.select(*self.schema.fieldNames(), F.lit(len(self.parts())).alias(PART))
+        run_id = self.warehouse.new_run_id(self.name)
+        location = self.warehouse.stage(run_id, self.name, numbered, ["district_id", self.day])
+        self.warehouse.publish(run_id, {self.name: location})
+        return location
+
+    def read(self) -> DataFrame:
+        """The fact as the newest parts have it; rows without a day only mark what was removed."""
+        stored = T.StructType([*self.schema.fields, T.StructField(PART, T.IntegerType())])
+        rows = self.warehouse.spark.read.schema(stored).parquet(*self.parts())
+        newest = rows.withColumn("_newest", _of_district(F.max(PART))).where(F.col(PART) == F.col("_newest"))
+        return newest.where(F.col(self.day).isNotNull()).select(*self.schema.fieldNames())
+
+    def merge(self, newer: DataFrame) -> str:
+        """Correct the stored fact from ``newer``, the same fact of a later snapshot.
+
+        For each district and day the first rule that fits applies:
+
+        1. The newer fact lacks the day: its row is removed.
+        2. The stored fact lacks the day: the newer row is added.
+        3. Any value differs (NULL equals NULL): the newer row replaces the stored one.
+
+        Districts to which no rule applies aren't written. Returns the new part's folder.
+        """
+        keys = ["district_id", self.day]
+        values = [c for c in self.schema.fieldNames() if c not in keys]
+        sides = [
+            rows.select(*keys, F.lit(newer_side).alias("_newer"), F.struct(*values).alias("_row"))
+            for rows, newer_side in ((self.read(), False), (newer, True))
+        ]
+        days = sides[0].union(sides[1]).groupBy(*keys).agg(
+            F.max(F.when(~F.col("_newer"), F.col("_row"))).alias("_before"), F.max(F.when(F.col("_newer"), F.col("_row"))).alias("_after")
+        )
+        rule = (
+            F.when(F.col("_after").isNull(), "removed")
+            .when(F.col("_before").isNull(), "added")
+            .when(~F.col("_before").eqNullSafe(F.col("_after")), "replaced")
+        )
+        changed = days.withColumn("_rules", _of_district(F.count(rule))).where("_rules > 0")
+        kept_day = F.when(F.col("_after").isNotNull(), F.col(self.day)).alias(self.day)
+        return self.add_part(changed.select("district_id", kept_day, *[F.col("_after")[v].alias(v) for v in values]))
 
 
 def cases_incremental_merge(
@@ -106,40 +105,24 @@ def cases_incremental_merge(
     reports = case_reports(spark, source_dir)
     if older is None or newer is None:
         older, newer = two_latest_values(reports, SNAPSHOT)
-    store_dir = run_dir(spark, "cases_incremental_merge", source_dir, older, newer) + "/cases"
-    write_groups(build_cases(snapshot_rows(reports, older)), store_dir, CASES, DEFAULT_GROUPS, full=True)
-    merge_cases(spark, store_dir, snapshot_rows(reports, newer))
-    return read_store(spark, store_dir, CASES, "date")
-
-
-def merge_vaccinations(
-    spark: SparkSession,
-    store_dir: str,
-    newer_rows: DataFrame,
-    groups: int = DEFAULT_GROUPS,
-) -> None:
-    """Correct a stored vaccinations table in place from a newer file: changed
-    rows are replaced, vanished rows removed, new rows added; only the groups of
-    districts with a change are rewritten."""
-    stored = read_store(spark, store_dir, VACCINATIONS, "vaccination_date")
-    new = build_vaccinations(newer_rows)
-    counts = [c for c in VACCINATIONS.fieldNames() if c.endswith("_count")]
-    affected = _changed_groups(stored, new, ["vaccination_date", "district_id"], counts, groups)
-    if not affected:
-        return
-    _write_replacement(_replace_groups(new, affected, VACCINATIONS, groups), store_dir, VACCINATIONS)
+    root = run_dir(spark, "cases_incremental_merge", source_dir, older, newer)
+    fact = StoredFact(Warehouse(spark, root), "cases", CASES)
+    fact.add_part(build_cases(snapshot_rows(reports, older)))
+    fact.merge(build_cases(snapshot_rows(reports, newer)))
+    return fact.read()
 
 
 def vaccination_correction_rules(spark: SparkSession, source_dir: str, older=None, newer=None) -> DataFrame:
-    """Correct the vaccinations table built from the older file in place with the
-    newer file's restated counts; returns the corrected table."""
+    """Correct the vaccinations table of the older file by the rules of
+    :meth:`StoredFact.merge` from the newer file's restated counts, and return it."""
     reports = vaccination_reports(spark, source_dir)
     if older is None or newer is None:
         older, newer = two_latest_values(reports, "file_date")
-    store_dir = run_dir(spark, "vaccination_correction_rules", source_dir, older, newer) + "/vaccinations"
-    write_groups(build_vaccinations(file_rows(reports, older)), store_dir, VACCINATIONS, DEFAULT_GROUPS, full=True)
-    merge_vaccinations(spark, store_dir, file_rows(reports, newer))
-    return read_store(spark, store_dir, VACCINATIONS, "vaccination_date")
+    root = run_dir(spark, "vaccination_correction_rules", source_dir, older, newer)
+    fact = StoredFact(Warehouse(spark, root), "vaccinations", VACCINATIONS)
+    fact.add_part(build_vaccinations(file_rows(reports, older)))
+    fact.merge(build_vaccinations(file_rows(reports, newer)))
+    return fact.read()
 
 
 # ---------------------------------------------------------------- expected results in SQL (DuckDB), used by the tests

@@ -13,16 +13,19 @@ from pyspark.sql import types as T
 
 from regiostat.operators.checks import ChecksFailed, raise_if_failed
 from regiostat.plans.cases import SNAPSHOT, build_cases, case_reports, snapshot_rows
-from regiostat.plans.districts import districts_from_source
+from regiostat.plans.districts import build_districts, districts_from_source
+from regiostat.plans.feeds import scan_case_file
 from regiostat.plans.cases import CASES_CTE
 from regiostat.plans.districts import DISTRICTS_CTE
 from regiostat.plans.quality import CHECK_ROWS_TAIL, Thresholds, district_checks, fact_checks
 from regiostat.plans.vaccinations import VACCINATIONS_CTE
-from regiostat.plans.vaccinations import build_vaccinations, file_rows, vaccination_reports
-from regiostat.plans.warehouse import Warehouse, warehouse_for
+from regiostat.plans.vaccinations import build_vaccinations, file_rows, read_vaccination_file, vaccination_reports
+from regiostat.plans.warehouse import Warehouse, replace_table, warehouse_for
 from regiostat.schemas import CASES, CHECK_REPORT, DECLARED_TABLES, VACCINATIONS
 from regiostat.session import require_ansi
+from regiostat.sources.archives import archives_as_feed, read_xz_archives
 from regiostat.sources.tables import REFRESH_RUNS, latest_value, read_table
+from regiostat.sources.workbooks import read_workbooks
 
 COLUMN_LISTING = T.StructType(
     [
@@ -68,10 +71,17 @@ def run_daily_refresh(
     vaccination_rows = file_rows(vaccination_reports(spark, source_dir), file_date)
     if not _has_rows(case_rows) or not _has_rows(vaccination_rows):
         raise MissingSnapshot(f"no case snapshot or vaccination file for {day}")
+    return publish_checked(wh, day, districts_from_source(spark, source_dir), case_rows, vaccination_rows, thresholds)
 
+
+def publish_checked(
+    wh: Warehouse, day: str, districts: DataFrame, case_rows: DataFrame, vaccination_rows: DataFrame, thresholds: Thresholds
+) -> tuple[DataFrame, bool]:
+    """Build both facts from staging rows, check all three tables and publish them if every check passes."""
+    spark = wh.spark
     run_id = wh.new_run_id(day)
     builds = {
-        "districts": (districts_from_source(spark, source_dir), ["district_id"]),
+        "districts": (districts, ["district_id"]),
         "cases": (build_cases(case_rows).to(CASES), ["district_id", "date"]),
         "vaccinations": (build_vaccinations(vaccination_rows).to(VACCINATIONS), ["district_id", "vaccination_date"]),
     }
@@ -92,6 +102,33 @@ def run_daily_refresh(
     return report, published
 
 
+def refresh_from_files(
+    warehouse: Warehouse,
+    run_date: str,
+    case_archive: str,
+    vaccination_file: str,
+    register_workbook: str,
+    thresholds: Thresholds = Thresholds(),
+) -> tuple[DataFrame, bool]:
+    """The daily refresh straight from landed files: an xz archive of case
+    lines, a comma-separated vaccination file and the register's workbook.
+
+    Both files are first loaded into the staging tables, so each is parsed
+    as few times as its checks need; the facts are built from these.
+    """
+    spark = warehouse.spark
+    require_ansi(spark)
+    lines = archives_as_feed(read_xz_archives(spark, case_archive))
+    case_rows = replace_table(warehouse, "staging_cases", scan_case_file(lines, run_date), label=run_date)
+    vaccination_rows = replace_table(
+        warehouse, "staging_vaccinations", read_vaccination_file(spark, vaccination_file), label=run_date
+    )
+    if not _has_rows(case_rows) or not _has_rows(vaccination_rows):
+        raise MissingSnapshot(f"the landed files hold no cases or no vaccinations for {run_date}")
+    districts = build_districts(read_workbooks(spark, register_workbook))
+    return publish_checked(warehouse, run_date, districts, case_rows, vaccination_rows, thresholds)
+
+
 def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
     """Refresh for one run date (default: the latest case snapshot); returns the check report."""
     report, _ = run_daily_refresh(spark, source_dir, run_date)

@@ -1,10 +1,9 @@
 """Compressed daily case archives (``.xz``) as text lines.
 
-Spark has no xz codec, so each archive is decompressed by a Python task:
-the folder listing is a DataFrame of paths, spread so that every archive is
-its own unit of work, and each task streams its archive through ``lzma`` and
-yields Arrow batches of bounded size. Memory per task does not depend on the
-archive size, and a corrupt archive fails its task and so the job.
+Spark has no xz codec, so each archive is decompressed by a Python task: Spark
+reads the compressed files as binary rows, and each task streams them through
+``lzma`` and yields Arrow batches of bounded size. A task holds the compressed
+archive, never its whole text. A corrupt archive fails its task and so the job.
 """
 
 from __future__ import annotations
@@ -24,22 +23,14 @@ def _decompress_lines(batch_lines: int):
         import io
         import lzma
         import posixpath
-        from urllib.parse import unquote, urlparse
 
         import pyarrow as pa
-        import pyarrow.fs as pafs
-
-        def open_path(path: str):
-            if path.startswith("file:"):
-                return pafs.LocalFileSystem(), unquote(urlparse(path).path)
-            return pafs.FileSystem.from_uri(path)
 
         for batch in batches:
-            for path in batch.column("path").to_pylist():
-                fs, local = open_path(path)
-                name = posixpath.basename(local)
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                name = posixpath.basename(path.as_py())
                 lines = []
-                with fs.open_input_stream(local) as raw, lzma.open(raw) as xz:
+                with lzma.open(pa.BufferReader(content.as_buffer())) as xz:
                     text = io.TextIOWrapper(xz, encoding="utf-8", newline="\n")
                     for line in text:
                         lines.append(line[:-1] if line.endswith("\n") else line)
@@ -56,13 +47,11 @@ def read_xz_archives(spark: SparkSession, folder: str, file_glob: str = "*.xz",
     """One row per line of every archive in ``folder``: ``(archive, line)``.
 
     Lines are split on '\\n' only and kept byte for byte otherwise; blank lines
-    are rows too. Only the file paths are read by Spark (the binary content
-    column is pruned); the tasks read the archives themselves.
+    are rows too. Spark reads the compressed bytes, so every file system that it
+    knows will do; an archive of more than 2 GB fails the job.
     """
-    paths = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder).select("path")
-    archives = paths.count()
-    spread = paths.repartition(max(1, archives)) if archives else paths
-    return spread.mapInArrow(_decompress_lines(batch_lines), ARCHIVE_LINES)
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(folder)
+    return archives.select("path", "content").mapInArrow(_decompress_lines(batch_lines), ARCHIVE_LINES)
 
 
 def archives_as_feed(lines: DataFrame) -> DataFrame:
