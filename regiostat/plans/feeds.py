@@ -3,21 +3,33 @@ quarantine, and a landing table partitioned by snapshot date."""
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from regiostat.plans.warehouse import replace_table, warehouse_for
+from regiostat.plans.warehouse import Warehouse, warehouse_for
 from regiostat.schemas import STAGING_CASES
 from regiostat.session import run_dir, work_dir
 from regiostat.sources.ndjson import OK, daily_file_date, is_blank, parse_json_lines, with_line_status
 from regiostat.sources.tables import CASE_FEED_LINES, read_table
 
 LANDED_CASES = T.StructType([T.StructField("snapshot_date", T.DateType()), *STAGING_CASES.fields])
+CLASSIFIED_LINES = (
+    T.StructType().add("file_name", "string").add("line_no", "long").add("line", "string").add("row", STAGING_CASES).add("status", "string")
+)
+# One entry for each date of a load: where its rows are, and what its lines were.
+LOADS = (
+    T.StructType()
+    .add("snapshot_date", "date")
+    .add("seq", "long")
+    .add("load", "string")
+    .add("lines", "long")
+    .add("digest", "decimal(30,0)")
+)
 
 
 def feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,20 +61,45 @@ def scan_case_file(lines: DataFrame, run_date: str) -> DataFrame:
     into rows. Filtering on the parse result instead would let the optimizer
     copy the whole parse into the pushed-down filter.
     """
-    day = lines.where(F.col("file_name") == F.lit(f"{run_date}.ndjson")).where(~is_blank("line"))
-    parsed = parse_json_lines(day.select("line_no", "line"))
-    bad = parsed.agg(F.count_if("_malformed").alias("n"), F.min(F.when(F.col("_malformed"), F.col("line_no"))).alias("first")).first()
-    if bad.n:
-        raise MalformedLine(f"{bad.n} malformed line(s) in {run_date}.ndjson, first at line {bad.first}")
+    parsed = _parsed_file(lines, run_date)
+    _require_loadable(parsed.agg(*_malformed_lines()).first().asDict(), run_date)
     return parsed.select("_row.*").to(STAGING_CASES)
 
 
+def _parsed_file(lines: DataFrame, run_date: str) -> DataFrame:
+    day = lines.where(F.col("file_name") == F.lit(f"{run_date}.ndjson")).where(~is_blank("line"))
+    return parse_json_lines(day.select("line_no", "line"))
+
+
+def _malformed_lines() -> list[Column]:
+    return [F.count_if("_malformed").alias("n"), F.min(F.when(F.col("_malformed"), F.col("line_no"))).alias("first")]
+
+
+def _require_loadable(malformed: dict, run_date: str) -> None:
+    if malformed["n"]:
+        raise MalformedLine(f"{malformed['n']} malformed line(s) in {run_date}.ndjson, first at line {malformed['first']}")
+
+
+def load_case_file(warehouse: Warehouse, lines: DataFrame, run_date: str) -> DataFrame:
+    """Replace the staging table with the rows of the file ``<run_date>.ndjson``.
+
+    The lines are parsed once: malformed ones are counted while the rows are
+    written, and the written rows are published only if there are none.
+    """
+    malformed = Observation()
+    rows = _parsed_file(lines, run_date).observe(malformed, *_malformed_lines()).select("_row.*").to(STAGING_CASES)
+    run_id = warehouse.new_run_id("staging_cases")
+    location = warehouse.stage(run_id, "staging_cases", rows)
+    _require_loadable(malformed.get, run_date)
+    warehouse.publish(run_id, {"staging_cases": location}, label=run_date)
+    return warehouse.spark.read.parquet(location)
+
+
 def case_snapshot_scan(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
     """Replace the staging table with the rows of one day's NDJSON case file
     (default: the latest landed day) and return it."""
     lines = feed_lines(spark, source_dir)
-    day = run_date or latest_run_date(lines)
-    return replace_table(warehouse_for(spark, source_dir), "staging_cases", scan_case_file(lines, day), label=day)
+    return load_case_file(warehouse_for(spark, source_dir), lines, run_date or latest_run_date(lines))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -72,29 +109,41 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_feed(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Classify every line once, writing the rejected lines to a quarantine
-    table and the loadable ones, typed, to a staging table, all below the new
-    folder ``out_dir``; returns the line counts per file and status, read from
-    the written classification."""
+    """Classify every line and write it once, below the new folder ``out_dir``.
+
+    The folder is partitioned by status, so the rejected lines
+    (``quarantined_lines``) and the typed rows of the loadable ones
+    (``loadable_rows``) are tables of their own. Returns the line counts per
+    file and status, read from there.
+    """
     classified = classify_lines(lines)
+    rejected_line = F.when(F.col("status") != OK, F.col("line")).alias("line")
     (
-        classified.select("file_name", "line_no", "line", "status", "row")
+        classified.select("file_name", "line_no", rejected_line, "row", "status")
         .write.mode("errorifexists")
         .partitionBy("status")
         .parquet(f"{out_dir}/classified")
     )
-    stored = lines.sparkSession.read.parquet(f"{out_dir}/classified")
-    stored.where(F.col("status") != OK).select("file_name", "line_no", "line", "status").write.mode(
-        "errorifexists"
-    ).parquet(f"{out_dir}/quarantine")
-    stored.where(F.col("status") == OK).select(
-        daily_file_date("file_name").alias("snapshot_date"), "row.*"
-    ).write.mode("errorifexists").parquet(f"{out_dir}/staging")
-    return stored.groupBy("file_name", "status").agg(
+    return _classified(lines.sparkSession, out_dir).groupBy("file_name", "status").agg(
         F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")
     )
 
 
+def _classified(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(CLASSIFIED_LINES).parquet(f"{out_dir}/classified")
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that ``validate_feed`` rejected, with the reason as their status."""
+    return _classified(spark, out_dir).where(F.col("status") != OK).select("file_name", "line_no", "line", "status")
+
+
+def loadable_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed rows of the lines that ``validate_feed`` found loadable."""
+    rows = _classified(spark, out_dir).where(F.col("status") == OK)
+    return rows.select(daily_file_date("file_name").alias("snapshot_date"), "row.*")
+
+
 def case_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line counts per landed file and status (ok, blank, malformed, foreign_file)."""
     out_dir = run_dir(spark, "case_feed_validation", source_dir)
@@ -104,41 +153,57 @@ def case_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_case_feed(lines: DataFrame, table_dir: str) -> dict[str, list]:
     """Parse every daily case file into ``table_dir``, partitioned by snapshot date.
 
-    Lines are parsed once, into a staging folder of this run (below
-    ``table_dir/_staging``, which readers of the table ignore), together with
-    their malformed flag. Dates without a malformed line are then copied into
-    the table with dynamic partition overwrite: only the dates present are
-    replaced, so a rerun changes nothing and other dates stay untouched, and a
-    date with a malformed line keeps its earlier rows. Returns the loaded and
-    the rejected dates.
+    A date whose lines are those of its current rows (same number, same sum of
+    hashes) isn't parsed again. The others are parsed and written once, into a
+    partition of this load; then a small log entry makes the dates without a
+    malformed line current. A rejected date keeps its earlier rows, a file that
+    became blank empties its date, and dates that didn't land stay untouched.
+    Returns the dates loaded, rejected and unchanged.
     """
     spark = lines.sparkSession
-    staging = f"{table_dir}/_staging/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    # Cheap predicates on the raw columns first, so the parse runs once per kept line.
-    candidates = lines.select(daily_file_date("file_name").alias("snapshot_date"), "line").where(
-        F.col("snapshot_date").isNotNull() & ~is_blank("line")
-    )
+    loads = _current_loads(spark, table_dir)
+    text = F.when(~is_blank("line"), F.col("line")).alias("line")
+    dated = lines.select(daily_file_date("file_name").alias("snapshot_date"), text).where("snapshot_date is not null")
+    line_hash = F.when(F.col("line").isNotNull(), F.xxhash64("line")).cast("decimal(20,0)")
+    contents = dated.groupBy("snapshot_date").agg(F.count("line").alias("lines"), F.sum(line_hash).alias("digest")).collect()
+    known = {day: (x.lines, x.digest) for day, x in loads.items()}
+    changed = {r.snapshot_date: r for r in contents if known.get(r.snapshot_date) != (r.lines, r.digest)}
+    unchanged = sorted(r.snapshot_date for r in contents if r.snapshot_date not in changed)
+    if not changed:
+        return {"loaded": [], "rejected": [], "unchanged": unchanged}
+
+    load = f"run-{uuid.uuid4().hex}"
+    candidates = dated.where(F.col("line").isNotNull() & F.col("snapshot_date").isin(list(changed)))
     parsed = parse_json_lines(candidates).select("snapshot_date", "_malformed", "_row.*")
-    parsed.write.mode("errorifexists").partitionBy("snapshot_date").parquet(staging)
-    staged = spark.read.schema(StructType([*LANDED_CASES.fields, StructField("_malformed", BooleanType())])).parquet(staging)
-    per_date = staged.groupBy("snapshot_date").agg(F.count_if("_malformed").alias("bad")).collect()
-    rejected = sorted(r.snapshot_date for r in per_date if r.bad > 0)
-    loaded = sorted(r.snapshot_date for r in per_date if r.bad == 0)
+    # Few files per date; a date larger than the others is split.
+    parsed.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(f"{table_dir}/load={load}")
+    flags = spark.read.schema("_malformed boolean, snapshot_date date").parquet(f"{table_dir}/load={load}")
+    rejected = sorted(r.snapshot_date for r in flags.where("_malformed").select("snapshot_date").distinct().collect())
+    loaded = sorted(set(changed) - set(rejected))
     if loaded:
-        (
-            staged.where(F.col("snapshot_date").isin(loaded))
-            .select(*LANDED_CASES.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(table_dir)
-        )
-    return {"loaded": loaded, "rejected": rejected}
+        seq = 1 + max((x.seq for x in loads.values()), default=0)
+        entries = [(day, seq, load, changed[day].lines, changed[day].digest) for day in loaded]
+        spark.createDataFrame(entries, LOADS).coalesce(1).write.mode("append").parquet(f"{table_dir}/_loads")
+    return {"loaded": loaded, "rejected": rejected, "unchanged": unchanged}
+
+
+def _current_loads(spark: SparkSession, table_dir: str) -> dict[dt.date, Row]:
+    """For each landed date the log entry of the load that holds its rows."""
+    try:
+        log = spark.read.schema(LOADS).parquet(f"{table_dir}/_loads")
+    except AnalysisException:  # nothing has been loaded yet
+        return {}
+    newest = log.groupBy("snapshot_date").agg(F.max(F.struct("seq", "load", "lines", "digest")).alias("entry"))
+    return {r.snapshot_date: r.entry for r in newest.collect()}
 
 
 def read_landed_cases(spark: SparkSession, table_dir: str) -> DataFrame:
     """The landing table, with ``snapshot_date`` taken from its partition folders."""
-    return spark.read.schema(LANDED_CASES).parquet(table_dir).select(*LANDED_CASES.fieldNames())
+    loads = sorted(_current_loads(spark, table_dir).items())
+    folders = [f"{table_dir}/load={x.load}/snapshot_date={day}" for day, x in loads if x.lines]
+    if not folders:
+        return spark.createDataFrame([], LANDED_CASES)
+    return spark.read.schema(LANDED_CASES).option("basePath", table_dir).parquet(*folders).select(*LANDED_CASES.fieldNames())
 
 
 def read_landed_snapshot(spark: SparkSession, table_dir: str, snapshot_date) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from regiostat.operators.checks import ChecksFailed, raise_if_failed
 from regiostat.plans.cases import SNAPSHOT, build_cases, case_reports, snapshot_rows
 from regiostat.plans.districts import build_districts, districts_from_source
-from regiostat.plans.feeds import scan_case_file
+from regiostat.plans.feeds import load_case_file
 from regiostat.plans.cases import CASES_CTE
 from regiostat.plans.districts import DISTRICTS_CTE
 from regiostat.plans.quality import CHECK_ROWS_TAIL, Thresholds, district_checks, fact_checks
@@ -119,7 +119,7 @@ def refresh_from_files(
     spark = warehouse.spark
     require_ansi(spark)
     lines = archives_as_feed(read_xz_archives(spark, case_archive))
-    case_rows = replace_table(warehouse, "staging_cases", scan_case_file(lines, run_date), label=run_date)
+    case_rows = load_case_file(warehouse, lines, run_date)
     vaccination_rows = replace_table(
         warehouse, "staging_vaccinations", read_vaccination_file(spark, vaccination_file), label=run_date
     )

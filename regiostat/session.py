@@ -27,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of stored job state changes, so a newer version
 # never resumes from state an older one wrote.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def work_dir(spark: SparkSession, job: str, *keys: object) -> str:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiostat.plans import feeds
+from regiostat.plans.warehouse import Warehouse
 from regiostat.schemas import RAW_REGISTER, STAGING_VACCINATIONS
 from regiostat.sources import links
 from regiostat.sources.archives import read_xz_archives
@@ -72,9 +73,14 @@ def test_feed_validation_statuses(spark, scratch_dir):
         ("2022-02-30.ndjson", "foreign_file"): (1, 1),
         ("2022-03-01.ndjson.tmp", "foreign_file"): (1, 7),
     }
-    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
-    assert quarantined.count() == 4
-    assert spark.read.parquet(f"{scratch_dir}/staging").count() == 1
+    quarantined = feeds.quarantined_lines(spark, scratch_dir).collect()
+    assert sorted((r.line_no, r.line, r.status) for r in quarantined) == [
+        (1, '{"AnzahlFall": 1}', "foreign_file"),
+        (2, "", "blank"),
+        (3, '{"AnzahlFall": 1, "ANZAHLFALL": 1}', "malformed"),
+        (7, '{"AnzahlFall": 1}', "foreign_file"),
+    ]
+    assert [(r.snapshot_date, r.anzahlfall) for r in feeds.loadable_rows(spark, scratch_dir).collect()] == [(dt.date(2022, 3, 1), 1)]
 
 
 def test_landing_replaces_only_reloaded_dates(spark, scratch_dir):
@@ -87,8 +93,23 @@ def test_landing_replaces_only_reloaded_dates(spark, scratch_dir):
     assert feeds.land_case_feed(broken, table)["rejected"] == [dt.date(2022, 3, 1)]
     rows = sorted((r.snapshot_date.day, r.anzahlfall) for r in feeds.read_landed_cases(spark, table).collect())
     assert rows == [(1, 1), (2, 5), (2, 6)]
-    feeds.land_case_feed(again, table)
+    assert feeds.land_case_feed(again, table) == {"loaded": [], "rejected": [], "unchanged": [dt.date(2022, 3, 2)]}
     assert feeds.read_landed_cases(spark, table).count() == 3
+    blank = feed(spark, [("2022-03-02.ndjson", 1, " "), ("2022-03-02.ndjson", 2, None)])
+    assert feeds.land_case_feed(blank, table)["loaded"] == [dt.date(2022, 3, 2)]
+    assert [r.anzahlfall for r in feeds.read_landed_cases(spark, table).collect()] == [1]
+
+
+def test_staging_load_publishes_whole_files_only(spark, scratch_dir):
+    warehouse = Warehouse(spark, scratch_dir)
+    good = feed(spark, [("2022-03-01.ndjson", 1, '{"AnzahlFall": 1}'), ("2022-03-01.ndjson", 2, "")])
+    assert [r.anzahlfall for r in feeds.load_case_file(warehouse, good, "2022-03-01").collect()] == [1]
+    damaged = feed(spark, [("2022-03-02.ndjson", 1, '{"AnzahlFall": 1}'), ("2022-03-02.ndjson", 2, "{} {}")])  # made up
+    with pytest.raises(feeds.MalformedLine, match="first at line 2"):
+        feeds.load_case_file(warehouse, damaged, "2022-03-02")
+    assert warehouse.label("staging_cases") == "2022-03-01"
+    blank = feed(spark, [("2022-03-03.ndjson", 1, " ")])
+    assert feeds.load_case_file(warehouse, blank, "2022-03-03").count() == 0
 
 
 def test_source_csv_keeps_spaces_and_empty_text(spark, scratch_dir):
