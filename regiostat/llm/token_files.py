@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,8 +32,8 @@ from regiostat.sources.tables import read_table
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 COLUMNS = "shard int, row long, doc_id long, n_tokens long, ids array<int>"
-# Words that a worker remembers the ids of.
-REMEMBERED_WORDS = 300_000
+# Words that a Python worker remembers the ids of, some 300 MB.
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -71,11 +72,17 @@ class WordEncoder:
         return np.insert(tokens, text_ends[1:], end_id), text_ends + np.arange(len(text_ends))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker: it and its words last from task to task."""
+    return WordEncoder(path)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
     """Encode ``text`` of all documents and write the files to the new folder ``path``."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, row = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, row = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
