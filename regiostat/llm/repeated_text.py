@@ -10,7 +10,9 @@ document with a smaller id. The corpus is parsed without comparing all of it:
 2. Those phrases form a dictionary in which each copy of a phrase counts once for
    each chunk of documents. The strings that start in its phrases are brought in
    order, so that equal ones are neighbours. Hashes stand in for the alphabet,
-   because only equality matters.
+   because only equality matters. A common line has one trigger in all its
+   documents but other text around it, so its phrases differ. The strings of such
+   a trigger are spread by their own hashes instead, each once for each chunk.
 3. Each string's smallest document goes back along the parse to where its phrase
    stands, and the bytes are removed.
 
@@ -38,6 +40,8 @@ CHUNK_BYTES = 8_000_000
 PIECE_BYTES = 500_000
 # Bytes of text for each bucket of triggers; about one trigger in 16 bytes.
 BUCKET_BYTES = 8_000_000
+# A trigger with more strings than this would fill a bucket by itself.
+COMMON = 1 << 18
 NO_ID = np.iinfo(np.int64).max
 
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -121,19 +125,26 @@ class Chunk:
         self.key = self.bucket << np.uint64(32) | trigger & np.uint64(0xFFFFFFFF)
         self.keys, self.key_of = np.unique(self.key, return_inverse=True)
 
+    def string_counts(self) -> np.ndarray:
+        """For each trigger how many strings its different phrases have, as a power of two not below."""
+        _, first = np.unique(self.identity, return_index=True)
+        return np.ceil(np.log2(np.maximum(1, np.bincount(self.key_of[first], self.count[first], len(self.keys))))).astype("u1")
+
     def by_bucket(self, buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Runs of equal values in a sorted array of buckets."""
         names, first = np.unique(buckets, return_index=True)
-        for name, a, b in zip(names.tolist(), first, np.append(first[1:], len(buckets)), strict=True):
+        for name, a, b in zip(names.tolist(), first, np.append(first, len(buckets))[1:], strict=True):
             yield name, slice(a, b)
 
     def repeated(self, answers: dict[int, np.ndarray]) -> None:
         """Keep the dictionary: phrases whose trigger occurs in another document, each once."""
-        elsewhere = joined_bits(answers)
+        flags = joined_bits(answers)[: len(self.keys)]
         low, high = np.full(len(self.keys), NO_ID), np.full(len(self.keys), -NO_ID)
         np.minimum.at(low, self.key_of, self.rank[self.owner])
         np.maximum.at(high, self.key_of, self.rank[self.owner])
-        self.chosen = np.flatnonzero((elsewhere[: len(self.keys)] | (low < high))[self.key_of])
+        repeated, common = (flags & 1 > 0) | (low < high), flags & 2 > 0
+        self.chosen = np.flatnonzero((repeated & ~common)[self.key_of])
+        self.list_strings(np.flatnonzero((repeated & common)[self.key_of]))
         entry = np.stack([self.bucket[self.chosen], self.identity[self.chosen]], axis=1)
         order = np.lexsort((self.rank[self.owner[self.chosen]], entry[:, 1], entry[:, 0]))
         ordered = entry[order]
@@ -143,13 +154,38 @@ class Chunk:
         self.entry_of[order] = np.cumsum(new) - 1
         self.entries = self.chosen[order[new]]  # the copy in the smallest document comes first
 
+    def list_strings(self, chosen: np.ndarray) -> None:
+        """Keep the different strings of some phrases, each with its smallest document."""
+        count = self.count[chosen]
+        self.at = np.repeat(self.start[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        hashes = np.empty(len(self.at), np.uint64)
+        for a, b in pieces(self.sizes):
+            low, high = self.begin[a], self.begin[b]
+            run = slice(*np.searchsorted(self.at, [low, high]))
+            if run.start < run.stop:
+                hashes[run] = range_hashes(self.data[low:high], self.at[run] - low, self.at[run] - low + LENGTH)
+        self.strings, self.string_of = np.unique(hashes, return_inverse=True)
+        rank = np.repeat(self.rank[self.owner[chosen]], count)
+        self.least = np.full(len(self.strings), NO_ID)
+        np.minimum.at(self.least, self.string_of, rank)
+        self.later = rank > self.least[self.string_of]
+
+
+def least_ranks(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each hash the smallest rank that an equal one has."""
+    order = np.argsort(hashes)
+    first = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
+    least = np.empty(len(order), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(ranks[order], first), np.diff(np.append(first, len(order))))
+    return least
+
 
 def joined_bits(answers: dict[int, np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, bool), *(answers[b] for b in sorted(answers))])
 
 
-def answers_of(table: pa.Table, step: int, kind: type) -> dict[int, np.ndarray]:
-    """What the buckets answered a chunk in one of the two steps."""
+def answers_of(table: pa.Table, step: int, kind: type | str) -> dict[int, np.ndarray]:
+    """What the buckets answered a chunk: 1 on triggers, 2 on phrases, 3 on single strings."""
     rows = (r for r in table.to_pylist() if r["step"] == step)
     return {r["bucket"]: np.frombuffer(r["answer"], kind) for r in rows}
 
@@ -162,33 +198,35 @@ def _table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))]))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Every document without the passages that documents with smaller ids have.
+def listed_phrases(texts: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """What is known of the triggers of each chunk, and the dictionary.
 
-    Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, ``kept`` being the
-    remaining bytes. They may end within a character where a passage does.
+    The dictionary has a row for each chunk and bucket. Buckets from ``buckets``
+    on hold single strings, with hashes in place of ``texts`` and no ``sizes``.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, buckets = 1 + total // CHUNK_BYTES, 1 + total // BUCKET_BYTES
-    asked, entries = "chunk long, bucket long, keys binary", "chunk long, bucket long, sizes binary, ranks binary, texts binary"
-    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    asked = "chunk long, bucket long, keys binary, strings binary"
+    entries = "chunk long, bucket long, sizes binary, ranks binary, texts binary"
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         chunk = Chunk(table, buckets)
+        keys, strings = chunk.keys.astype("<u4"), chunk.string_counts()
         runs = chunk.by_bucket(chunk.keys >> np.uint64(32))
-        return _table([{"chunk": key[0].as_py(), "bucket": b, "keys": chunk.keys[s].astype("<u4").tobytes()} for b, s in runs], asked)
+        rows = [{"chunk": key[0].as_py(), "bucket": b, "keys": keys[s].tobytes(), "strings": strings[s].tobytes()} for b, s in runs]
+        return _table(rows, asked)
 
     def answer_triggers(key: tuple, table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, "<u4") for k in table["keys"].to_pylist()]
         _, code, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        answers = np.split((count > 1)[code], np.cumsum([len(k) for k in keys])[:-1])
+        strings = np.bincount(code, np.exp2(np.frombuffer(b"".join(table["strings"].to_pylist()), "u1").astype(float)))
+        flags = (count > 1) + 2 * (strings > COMMON)
+        answers = np.split(flags.astype("u1")[code], np.cumsum([len(k) for k in keys])[:-1])
         names = table["chunk"].to_pylist()
         rows = zip(names, answers, strict=True)
         return _table([{"chunk": c, "bucket": key[0].as_py(), "step": 1, "answer": a.tobytes()} for c, a in rows], ANSWER)
 
     def list_phrases(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(table, buckets)
-        chunk.repeated(answers_of(answers, 1, bool))
+        chunk.repeated(answers_of(answers, 1, "u1"))
         rows = []
         for bucket, run in chunk.by_bucket(chunk.bucket[chunk.entries]):
             own = chunk.entries[run]
@@ -196,9 +234,41 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             text = b"".join(chunk.data[a : a + n].tobytes() for a, n in zip(chunk.start[own].tolist(), size.tolist(), strict=True))
             ranks = chunk.rank[chunk.owner[own]].tobytes()
             rows.append({"chunk": key[0].as_py(), "bucket": bucket, "sizes": size.astype("u1").tobytes(), "ranks": ranks, "texts": text})
+        spread = (chunk.strings >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)  # in the order of the hashes
+        for bucket, run in chunk.by_bucket(spread):
+            ranks, hashes = chunk.least[run].tobytes(), chunk.strings[run].tobytes()
+            rows.append({"chunk": key[0].as_py(), "bucket": buckets + bucket, "sizes": None, "ranks": ranks, "texts": hashes})
         return _table(rows, entries)
 
+    by_chunk = texts.groupBy("chunk")
+    repeated = by_chunk.applyInArrow(ask, asked).groupBy("bucket").applyInArrow(answer_triggers, ANSWER)
+    return repeated, by_chunk.cogroup(repeated.groupBy("chunk")).applyInArrow(list_phrases, entries)
+
+
+def in_chunks(docs: DataFrame, chunks: int) -> DataFrame:
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), chunk)
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Every document without the passages that documents with smaller ids have.
+
+    Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, ``kept`` being the
+    remaining bytes. They may end within a character where a passage does.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, buckets = 1 + total // CHUNK_BYTES, 1 + total // BUCKET_BYTES
+    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+
+    def answer_strings(key: tuple, table: pa.Table) -> pa.Table:
+        hashes, ranks = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("texts", "u8"), ("ranks", "i8")))
+        ends = np.cumsum([len(r) // 8 for r in table["ranks"].to_pylist()])
+        answers = zip(table["chunk"].to_pylist(), np.split(least_ranks(hashes, ranks) < ranks, ends[:-1]), strict=True)
+        return _table([{"chunk": c, "bucket": key[0].as_py(), "step": 3, "answer": a.tobytes()} for c, a in answers], ANSWER)
+
     def answer_phrases(key: tuple, table: pa.Table) -> pa.Table:
+        if key[0].as_py() >= buckets:
+            return answer_strings(key, table)
         parts = [[np.frombuffer(x, t) for x in table[c].to_pylist()] for c, t in (("sizes", "u1"), ("ranks", "i8"), ("texts", "u1"))]
         sizes, ranks, data = (np.concatenate(p) for p in parts)
         sizes = sizes.astype(np.int64)
@@ -212,19 +282,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             start = np.repeat(begin[a:b] - begin[a], count[a:b]) + place[done : done + n]
             hashes[done : done + n] = range_hashes(data[begin[a] : begin[b]], start, start + LENGTH)
             done += n
-        order = np.argsort(hashes)
-        first = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
         rank = np.repeat(ranks, count)
-        least = np.empty(len(order), np.int64)
-        least[order] = np.repeat(np.minimum.reduceat(rank[order], first), np.diff(np.append(first, len(order))))
-        bits = np.where(least < rank, np.left_shift(1, place), 0)
+        bits = np.where(least_ranks(hashes, rank) < rank, np.left_shift(1, place), 0)
         bits = np.add.reduceat(bits, np.cumsum(count) - count).astype("<u4")
         answers = zip(table["chunk"].to_pylist(), np.split(bits, np.cumsum([len(p) for p in parts[0]])[:-1]), strict=True)
         return _table([{"chunk": c, "bucket": key[0].as_py(), "step": 2, "answer": a.tobytes()} for c, a in answers], ANSWER)
 
     def remove(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(table, buckets)
-        chunk.repeated(answers_of(answers, 1, bool))
+        chunk.repeated(answers_of(answers, 1, "u1"))
         bits = joined_bits(answers_of(answers, 2, "<u4")).astype(np.int64)
         rank = chunk.rank[chunk.owner]
         # The copy in the chunk's smallest document asked; later copies repeat that one.
@@ -235,6 +301,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             at = chunk.start[chunk.chosen[(found >> i & 1 == 1) & (i < chunk.count[chunk.chosen])]] + i
             cover[at] += 1  # each place occurs once at most
             np.subtract.at(cover, at + LENGTH, 1)
+        at = chunk.at[chunk.later | joined_bits(answers_of(answers, 3, bool))[chunk.string_of]]
+        cover[at] += 1
+        cover[at + LENGTH] -= 1
         gone = np.cumsum(cover[:-1]) > 0
         rows = []
         for i, (a, b) in enumerate(zip(chunk.begin.tolist(), chunk.begin[1:].tolist(), strict=False)):
@@ -244,13 +313,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows.append({"doc_id": chunk.ids[i], "n_bytes": b - a, "n_removed": b - a - len(kept), "n_spans": spans, "kept": kept})
         return _table(rows, result)
 
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), chunk)
-    by_chunk = texts.groupBy("chunk")
-    repeated = by_chunk.applyInArrow(ask, asked).groupBy("bucket").applyInArrow(answer_triggers, ANSWER)
-    dictionary = by_chunk.cogroup(repeated.groupBy("chunk")).applyInArrow(list_phrases, entries)
+    texts = in_chunks(docs, chunks)
+    repeated, dictionary = listed_phrases(texts, buckets)
     earlier = dictionary.groupBy("bucket").applyInArrow(answer_phrases, ANSWER)
-    return by_chunk.cogroup(repeated.union(earlier).groupBy("chunk")).applyInArrow(remove, result)
+    return texts.groupBy("chunk").cogroup(repeated.union(earlier).groupBy("chunk")).applyInArrow(remove, result)
 
 
 def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -129,7 +129,11 @@ def test_groups_of_near_copies(docs, rows, empty, entries, monkeypatch):
     assert ngram_join.near_copies(empty).count() == 0
 
 
-def test_passages_of_earlier_documents_go(docs, rows, empty):
+@pytest.mark.parametrize("common", [1 << 18, 100, 0])
+def test_passages_of_earlier_documents_go(docs, rows, empty, common, monkeypatch):
+    monkeypatch.setattr(repeated_text, "COMMON", common)
+    monkeypatch.setattr(repeated_text, "CHUNK_BYTES", 8_000)
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 8_000)
     found = {r.doc_id: r for r in repeated_text.without_repeats(docs).collect() if r.doc_id is not None}
     seen: dict[bytes, int] = {}
     texts = {i: (t or "").encode() for i, t, _ in rows if i is not None}
@@ -145,6 +149,16 @@ def test_passages_of_earlier_documents_go(docs, rows, empty):
     assert repeated_text.without_repeats(empty).count() == 0
 
 
+def test_a_common_line_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "COMMON", 500)
+    line = "This made-up line stands in every document, each time in other text."
+    texts = [f"{hashlib.sha256(b'%d' % i).hexdigest()} {line} {hashlib.sha256(b'-%d' % i).hexdigest()}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, dictionary = repeated_text.listed_phrases(repeated_text.in_chunks(docs, 5), 20)
+    entries = dictionary.groupBy("bucket").agg(F.sum(F.octet_length("ranks") / 8).alias("n")).agg(F.sum("n"), F.max("n")).first()
+    assert entries[0] > 400 and entries[1] < entries[0] / 8
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, empty, scratch_dir):
     from tokenizers import Tokenizer
 
