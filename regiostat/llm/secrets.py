@@ -5,8 +5,9 @@ wherever they stand. Weaker candidates are common in harmless text: login names,
 40-character keys and endpoints. They are reported only with the parts that
 complete them in the same *scope*, a stretch of text around the candidate: a
 login next to a secret, a key next to an access identifier, an endpoint next to
-both. Parts meet in an interval join on their positions, run
-as range windows, so no pairs are produced however many parts a text has.
+both. The scope is the gap between two parts, however long they are. Windows
+carry the greatest end before a part and the next start after it, so no pairs are
+produced however many parts a text has.
 
 NULL texts count as empty and have no spans. Repeated rows are scanned as often
 as they occur. Positions count code points; ends are exclusive.
@@ -77,10 +78,13 @@ def credential_spans(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFra
     )
     valid = placed.where("valid or kind is null or size is null").withColumn("valid", F.coalesce("valid", F.lit(False)))
 
-    nearby = Window.partitionBy("row").orderBy("start").rangeBetween(-scope_chars, scope_chars)
+    # Two running windows: one that looked ahead would read the rest of the text for every part.
+    before, after = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, 0) for o in (F.asc("start"), F.desc("start")))
 
     def near(*kinds: str) -> Column:
-        return F.max(F.col("valid") & F.col("kind").isin([KINDS.index(k) for k in kinds])).over(nearby)
+        wanted = F.col("valid") & F.col("kind").isin([KINDS.index(k) for k in kinds])
+        last_end, next_start = F.max(F.when(wanted, F.col("end"))).over(before), F.min(F.when(wanted, F.col("start"))).over(after)
+        return (F.col("start") - last_end <= scope_chars) | (next_start - F.col("end") <= scope_chars)
 
     kind = F.col("kind")
     linked = valid.withColumns({"_access": near("access"), "_secret": near("assign", "hex")})

@@ -186,6 +186,17 @@ def test_weak_parts_need_their_complement(spark):
     assert (found[1], found[2], found[3], found[4], found[5]) == ([], [("access", 0, 20)], [], [], [])
 
 
+def test_scope_is_the_gap_between_parts(spark):
+    # All credentials are made up.
+    secret, short, login = "token=" + "aB3." * 200, "token=abcdef1", "user=" + "joe." * 100
+    texts = [f"{secret}\nuser=joe", f"{secret} {short}{' ' * 300}user=joe", f"{short}{' ' * 301}user=joe", f"{login} {short}"]
+    texts += [f"{login}{' ' * 301}{short}", f"AKIA{'X' * 400} {secret} https://a.b"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [secrets.KINDS[s.kind] for s in r.found] for r in secrets.credential_spans(rows).collect()}
+    assert (found[0], found[1], found[2]) == (["assign", "login"], ["assign", "assign", "login"], ["assign"])
+    assert (found[3], found[4], found[5]) == (["login", "assign"], ["assign"], ["access", "assign"])
+
+
 def test_quality_of_held_out_documents(spark, sf_small):
     docs, labels = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "labels"))
     scores = quality.quality_scores(spark, sf_small).where("held_out").join(labels, "doc_id").where("quality is not null")
