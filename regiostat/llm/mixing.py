@@ -66,7 +66,7 @@ def capped_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
     cap = max_repeats * F.col("source_size")
     everything = Window.partitionBy(F.lit(0))
     fuller = everything.orderBy("_fill", "source_key").rowsBetween(Window.unboundedPreceding, -1)
-    left = F.sum("source_size").over(everything) - F.coalesce(F.sum(cap).over(fuller), F.lit(0))
+    left = F.sum("source_size").over(everything) - F.coalesce(F.sum(F.when(F.col("weight") > 0, cap)).over(fuller), F.lit(0))
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(fuller), F.lit(0))
     levels = sources.withColumn("_fill", F.try_divide(cap, F.col("weight"))).withColumn("_level", F.try_divide(left, open_weight))
     level = F.min(F.when(F.col("_fill") >= F.col("_level"), F.struct("_fill", "source_key", "_level"))).over(everything)["_level"]

@@ -75,6 +75,11 @@ def test_mix_comes_near_its_targets(docs, rows, empty):
     assert mixing.mixed(empty, weights).count() == 0
 
 
+def test_sources_without_weight_take_nothing_from_others(spark):
+    sources = spark.createDataFrame([("a", 50, 1.0), ("b", 100, 0.0), ("c", 50, 1.0)], "source_key string, source_size long, weight double")
+    assert {r.source_key: r.target for r in mixing.capped_targets(sources, 3).collect()} == {"a": 100, "b": 0, "c": 100}
+
+
 def test_apportionment_gives_the_highest_quotients(spark):
     weights = [53.0, 24.0, 23.0, 0.0, 1.5, 1.5]
     parties = spark.createDataFrame([(0, i, w, 37) for i, w in enumerate(weights)], "g int, k int, w double, n long")
