@@ -31,8 +31,8 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a mix of the sources takes, as often as it takes them."""
-    return mixing.take_mix(docs, mixing.cycled_weights(docs))
+    """The documents that a mix of the sources takes, whole and as often as it takes them."""
+    return mixing.take_mix(docs, mixing.cycled_weights(docs), whole_texts=True)
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -154,12 +154,17 @@ def mixed(
     )
 
 
-def take_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def take_mix(docs: DataFrame, weights: DataFrame, *, whole_texts: bool = False, **options) -> DataFrame:
     """The mix itself: a row for each time that a document is taken, in the columns of ``docs``.
 
     A document that is cut at the edge of the chosen blocks keeps only the words taken.
+    With ``whole_texts`` the edge moves to the nearest end of the document instead.
     """
-    rows = mixed(docs, weights, **options).withColumn("_part", F.explode("takes"))
+    rows = mixed(docs, weights, **options)
+    if whole_texts:
+        nearest = F.filter("takes", lambda p: (2 * p["start"] <= F.col("size")) & (2 * p["end"] >= F.col("size")))
+        return rows.select("row", F.explode(nearest)).select("row.*").select(*docs.columns)
+    rows = rows.withColumn("_part", F.explode("takes"))
     start, end = F.col("_part.start"), F.col("_part.end")
     text = F.when(end - start == F.col("size"), F.col("row.text")).otherwise(word_slice(text_or_empty(F.col("row.text")), start, end))
     out = rows.select("row", text.alias("_taken")).select("row.*", "_taken").withColumn("text", F.col("_taken"))

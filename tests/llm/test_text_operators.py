@@ -75,6 +75,16 @@ def test_mix_comes_near_its_targets(docs, rows, empty):
     assert mixing.mixed(empty, weights).count() == 0
 
 
+def test_mix_of_whole_texts(spark):
+    texts = [" ".join(f"d{i}w{j}" for j in range(5 + i % 7)) for i in range(200)]
+    docs = spark.createDataFrame([(i, t, f"s{i % 2}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    options = {"block_words": 8, "docs_per_shard": 25}
+    mix = mixing.take_mix(docs, mixing.cycled_weights(docs), whole_texts=True, **options).collect()
+    assert all(r.text == texts[r.doc_id] for r in mix)
+    taken = mixing.mixed(docs, mixing.cycled_weights(docs), **options).agg(F.sum("taken")).first()[0]
+    assert abs(sum(len(r.text.split()) for r in mix) - taken) <= 8 * 11  # eight shards, two edges each, half a text at most
+
+
 def test_sources_without_weight_take_nothing_from_others(spark):
     sources = spark.createDataFrame([("a", 50, 1.0), ("b", 100, 0.0), ("c", 50, 1.0)], "source_key string, source_size long, weight double")
     assert {r.source_key: r.target for r in mixing.capped_targets(sources, 3).collect()} == {"a": 100, "b": 0, "c": 100}
