@@ -217,7 +217,12 @@ def _links(texts: DataFrame, rows: DataFrame, groups: DataFrame, width: int, per
     parts = F.ceil(F.col("entries") / BLOCK_ENTRIES).alias("parts")
     plan = stored(grouped.join(weights.select("component", parts), "component"), "blocks")
     ids = plan.select(F.col("doc_id").cast("string")).distinct()
-    placed = texts.join(ids.hint("merge"), "doc_id", "left_semi").mapInPandas(incidence, "node long, grams binary").join(plan, "node")
+    matrix = "node long, grams binary"
+    placed = texts.join(ids.hint("merge"), "doc_id", "left_semi").mapInPandas(incidence, matrix).join(plan, "node")
+    without_id = plan.where("doc_id is null")
+    if not without_id.isEmpty():  # no join by id finds their texts
+        unnamed = texts.where("doc_id is null").mapInPandas(incidence, matrix).dropDuplicates(["node"])
+        placed = placed.union(unnamed.join(without_id, "node"))
 
     # Small groups share blocks, which can't link them wrongly; a large group has blocks of its own.
     small = F.pmod(F.xxhash64("component"), F.lit(shared_blocks))

@@ -144,6 +144,12 @@ def test_groups_of_near_copies(docs, rows, empty, entries, monkeypatch):
     assert ngram_join.near_copies(empty).count() == 0
 
 
+def test_a_text_without_id_connects_others(spark):
+    texts = [" ".join(f"w{j}" for j in range(i, i + 100)) for i in (0, 6, 12)]
+    docs = spark.createDataFrame(list(zip([1, None, 2], texts, strict=True)), "doc_id long, text string")
+    assert [r.component_id for r in ngram_join.near_copies(docs, 1, 80).collect()] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("common", [1 << 18, 100, 0])
 def test_passages_of_earlier_documents_go(docs, rows, empty, common, monkeypatch):
     monkeypatch.setattr(repeated_text, "COMMON", common)
