@@ -2,7 +2,8 @@
 
 The lengths of all documents form a histogram. Dynamic programming over it
 chooses the bucket boundaries with the least padding that any choice of as many
-boundaries has. Inside a bucket every document is padded to the bucket's length
+boundaries has. Only lengths above ``EXACT`` that differ by less than 1 percent may
+share a bin, which no boundary divides. Inside a bucket every document is padded to the bucket's length
 and batches are filled up to a budget of padded tokens.
 
 NULL and empty texts have length 0 and go to the shortest bucket. A document
@@ -24,7 +25,7 @@ from regiostat.sources.tables import read_table
 BUCKETS = 12
 BATCH_TOKENS = 65_536
 DOCS_PER_SHARD = 20_000
-# Lengths up to this are counted exactly, longer ones rounded up by less than 1 in EXACT / 2.
+# Lengths up to this have bins of their own, longer ones share bins narrower than 1 in EXACT / 2.
 EXACT = 256
 
 
@@ -68,7 +69,8 @@ def packed(docs: DataFrame, length: Column, buckets: int = BUCKETS, batch_tokens
     place inside it. Shards spread a bucket that holds much of the corpus.
     """
     measured = docs.select("doc_id", length.alias("n_tokens"), F.struct("*").alias("row"))
-    histogram = measured.groupBy(rounded_length(F.col("n_tokens")).alias("length")).count().collect()
+    bins = measured.groupBy(rounded_length(F.col("n_tokens")))
+    histogram = bins.agg(F.max("n_tokens").alias("length"), F.count(F.lit(1)).alias("count")).collect()
     total = sum(r["count"] for r in histogram)
     bounds = best_boundaries([r["length"] for r in histogram], [r["count"] for r in histogram], buckets) or [0]
     bucket = F.coalesce(*[F.when(F.col("n_tokens") <= b, F.lit(b).cast("long")) for b in bounds])

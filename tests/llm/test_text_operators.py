@@ -123,6 +123,11 @@ def test_batches_keep_to_the_budget(docs, rows, empty):
     assert packing.packed(empty, word_count(F.col("text"))).count() == 0
 
 
+def test_buckets_are_as_long_as_their_longest_text(docs):
+    packed = packing.packed(docs, word_count(F.col("text")), buckets=3).groupBy("bucket_length").agg(F.max("n_tokens").alias("longest"))
+    assert all(r.bucket_length == r.longest for r in packed.collect())
+
+
 def shingles(text, width):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
