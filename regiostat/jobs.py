@@ -7,20 +7,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.plans import (
+    age_bands,
     cases,
+    comparisons,
     districts,
     exports,
     feeds,
     forecast,
+    history,
     listing,
     merge,
+    nowcast,
     quality,
+    record_changes,
     refresh,
     reports,
     snapshots,
     vaccinations,
 )
-from regiostat.streaming import listing_stream, snapshot_stream
+from regiostat.streaming import listing_stream, silence_stream, snapshot_stream, weekly_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -96,4 +101,16 @@ JOBS: dict[str, Job] = {
     "vaccination_dose_mix_daily": snapshots.vaccination_dose_mix_daily,
     "vaccinations_by_age_group": snapshots.vaccinations_by_age_group,
     "vaccination_file_corrections": snapshots.vaccination_file_corrections,
+    # History, nowcasts, comparisons and streams
+    "fact_history": history.fact_history,
+    "facts_by_age_band": age_bands.facts_by_age_band,
+    "onset_nowcast": nowcast.onset_nowcast,
+    "reproduction_number": nowcast.reproduction_number,
+    "incidence_with_coverage": comparisons.incidence_with_coverage,
+    "outbreak_overlaps": comparisons.outbreak_overlaps,
+    "coverage_by_residence": comparisons.coverage_by_residence,
+    "snapshot_record_changes": record_changes.snapshot_record_changes,
+    "distinct_records_by_snapshot_range": record_changes.distinct_records_by_snapshot_range,
+    "weekly_cases_stream": weekly_stream.weekly_cases_stream,
+    "silent_district_alarms": silence_stream.silent_district_alarms,
 }

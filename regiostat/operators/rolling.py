@@ -26,9 +26,9 @@ def rolling_row_sum(
 
     Rows, not days: a missing date does not shorten the frame. Frames at the
     start are shorter and still give a value; NULLs are ignored and an
-    all-NULL frame gives NULL.
+    all-NULL frame gives NULL. A row without a date comes last.
     """
-    w = Window.partitionBy(*_cols(partition_by)).orderBy(F.col(order_by)).rowsBetween(-(rows - 1), 0)
+    w = Window.partitionBy(*_cols(partition_by)).orderBy(F.asc_nulls_last(order_by)).rowsBetween(-(rows - 1), 0)
     return df.withColumn(out, F.sum(value).over(w))
 
 

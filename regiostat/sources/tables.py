@@ -15,6 +15,7 @@ VACCINATION_REPORTS = "vaccination_reports"
 DISTRICT_REGISTER = "district_register"
 LISTING_PAGES = "listing_pages"
 REFRESH_RUNS = "refresh_runs"
+VACCINATION_RESIDENCES = "vaccination_residences"
 
 
 def table_path(source_dir: str, name: str) -> str:

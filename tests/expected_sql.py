@@ -16,6 +16,7 @@ TABLES = [
     "district_register",
     "listing_pages",
     "refresh_runs",
+    "vaccination_residences",
     "pages",
 ]
 
