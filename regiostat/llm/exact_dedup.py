@@ -67,11 +67,13 @@ def equal_texts(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFram
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns as they were."""
-    kept = equal_texts(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    rows = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("digest"), F.struct("*").alias("row"))
-    found = rows.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_sha")), "left_semi")
+    # Ids as text and a flag for NULL let one shuffle serve both the join and the removal of repeated rows.
+    key = [F.col("doc_id").isNull().alias("none"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")]
+    kept = equal_texts(docs).where("kept").select(*key, F.col("text_sha256").alias("digest"))
+    rows = docs.select(*key, F.sha2(normalised(F.col("text")), 256).alias("digest"), F.struct("*").alias("row"))
+    found = rows.join(kept.hint("merge"), ["none", "id", "digest"], "left_semi")
     # Rows repeated with one id and text are equal to the join; one of them stays.
-    return found.dropDuplicates(["doc_id", "digest"]).select("row.*")
+    return found.dropDuplicates(["none", "id", "digest"]).select("row.*")
 
 
 def deduplicated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ carry the greatest end before a part and the next start after it, so no pairs ar
 produced however many parts a text has.
 
 NULL texts count as empty and have no spans. Repeated rows are scanned as often
-as they occur. Positions count code points; ends are exclusive.
+as they occur, and an empty table gives an empty result. Positions count code
+points; ends are exclusive.
 """
 
 from __future__ import annotations
@@ -107,6 +108,10 @@ def scanned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
     found = credential_spans(read_table(spark, source_dir, "documents"))
-    counts = [F.size(F.filter("found", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{rule[0]}") for i, rule in enumerate(BASE)]
+
+    def count_of(kind: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count_of(i).alias(f"n_{kind}") for i, (kind, *_) in enumerate(BASE)]
     base = F.filter("found", lambda s: s["kind"] < len(BASE))
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

@@ -16,8 +16,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +30,17 @@ from regiostat.sources.tables import read_table
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 COLUMNS = "shard int, row long, doc_id long, n_tokens long, ids array<int>"
-# Words that a Python worker remembers the ids of, some 300 MB.
-REMEMBERED_WORDS = 1_000_000
+# What a task may spend on remembering the ids of words it has met.
+REMEMBERED_BYTES = 64_000_000
+WORDS_AT_ONCE = 500
 
 
 class WordEncoder:
     """Encodes texts word by word, each different word once.
 
     Only for tokenizers whose tokens never cross white space and don't depend on it.
+    New words are encoded many at once with one of the tokenizer's special tokens
+    between them. Where words hold that token themselves, they are encoded alone.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,13 +48,34 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-
-    def _ids(self, words: list[str]) -> list[list[int]]:
+        self.mark, token = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.between = f" {token.content} "
+        self.known: dict[str, bytes] = {}
+        self.used = 0
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        found = []
+        for group, encoded in zip(
+            groups, self.tokenizer.encode_batch_fast([self.between.join([*g, ""]) for g in groups], add_special_tokens=False), strict=True
+        ):
+            ids = np.array(encoded.ids, np.int32)
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(group):
+                raw, cuts = ids.tobytes(), (4 * ends).tolist()
+                found += [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], cuts, strict=False)]
+            else:
+                alone = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+                found += [np.array(e.ids, np.int32).tobytes() for e in alone]
+        return found
+
+    def _ids(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, words
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
+        if self.used > REMEMBERED_BYTES:
+            self.known, self.used, new = {}, 0, words
+        ids = self._encode_words(new)
+        self.known.update(zip(new, ids, strict=True))
+        self.used += sum(map(len, new)) + sum(map(len, ids)) + 200 * len(new)  # a word's share of the objects around it
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +84,8 @@ class WordEncoder:
         first = split.offsets.to_numpy()
         words = split.values.dictionary_encode()
         ids = self._ids(words.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, size.sum())
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         place, word = np.cumsum(size) - size, words.indices.to_numpy()
         lengths = size[word]
         ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -72,17 +94,11 @@ class WordEncoder:
         return np.insert(tokens, text_ends[1:], end_id), text_ends + np.arange(len(text_ends))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python worker: it and its words last from task to task."""
-    return WordEncoder(path)
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
     """Encode ``text`` of all documents and write the files to the new folder ``path``."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, row = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, row = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)

@@ -198,6 +198,11 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, empty, scr
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (i, start, len(ids), zlib.crc32(ids))
         start += len(ids)
+    # Words that hold the token put between words are encoded alone.
+    special = ["a<|startoftext|>b", "x", "<|startoftext|>"]
+    assert [np.frombuffer(b, np.int32).tolist() for b in token_files.WordEncoder(path)._encode_words(special)] == [
+        tokenizer.encode(w, add_special_tokens=False).ids for w in special
+    ]
     token_files.write_token_files(empty, path, f"{scratch_dir}/none")
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
@@ -223,6 +228,32 @@ def test_scope_is_the_gap_between_parts(spark):
     assert (found[3], found[4], found[5]) == (["login", "assign"], ["assign"], ["access", "assign"])
 
 
+def plain_spans(text: str) -> list[tuple[int, str, int]]:
+    """Assigned secrets, access ids and hexadecimal strings of one text as ``(start, kind, end)``, with Python's own patterns."""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
+
+
+def test_scanned_documents_equal_plain_patterns(spark, docs, scratch_dir):
+    # All credentials are made up, also those put together at random.
+    rng, parts = np.random.default_rng(2), ["token", "=", ": ", "'", "abcdef12" * 3, "AKIA", "X7" * 9, " ", "é", "😀", "\n", "Api_Key", "secret", "zz.9-"]
+    texts = ["".join(rng.choice(parts, size=n % 40)) for n in range(600)] + [None, "é" * 9000 + "token=abcdef1 " * 900]
+    made = spark.createDataFrame([*enumerate(texts), (3, texts[3]), (None, texts[3])], "doc_id long, text string")
+    made.withColumn("found", F.lit("extra")).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = secrets.scanned_documents(spark, scratch_dir).collect()
+    assert len(found) == len(texts) + 2
+    for r in found:
+        spans = plain_spans(texts[3 if r.doc_id is None else r.doc_id] or "")
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(k == i for _, k, _ in spans) for i in range(3))
+        joined = ",".join(f"{secrets.KINDS[k]}:{a}:{b}" for a, k, b in spans)
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+    assert sum(r.n_assign for r in found) > 900
+    docs.where("false").write.parquet(f"{scratch_dir}/none/documents.parquet")
+    assert secrets.scanned_documents(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_quality_of_held_out_documents(spark, sf_small):
     docs, labels = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "labels"))
     scores = quality.quality_scores(spark, sf_small).where("held_out").join(labels, "doc_id").where("quality is not null")
