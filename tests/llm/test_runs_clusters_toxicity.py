@@ -31,7 +31,7 @@ def texts():
     """Random words from vocabularies of several sizes, with planted repetitions."""
     rng = np.random.default_rng(4)
     made = [None, "", " \n ", "one", "a " * 23, "a " * 24, "a b c d e f g h " * 3, "é ö " * 30 + "x", "\ty z\r" * 9000]
-    for i in range(250):
+    for i in range(400):
         words = rng.integers(0, [1, 2, 3, 60][i % 4], int(rng.choice([20, 30, 90, 400]))).tolist()
         for _ in range(i % 3):
             start, period = int(rng.integers(len(words) - 5)), int(rng.integers(1, len(words) // 3))
