@@ -27,6 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiostat.llm.words import text_ranges
+
 LEAST_WORDS = 24
 LEAST_PERIODS = 3
 SMALLEST_BLOCK = 8
@@ -39,12 +41,14 @@ RADIX = 32
 # Words of a block that are transformed; longer blocks are found by their beginning.
 LONGEST_PATTERN = 2**16
 VALUES_AT_ONCE = 2**20
-WORDS_AT_ONCE = 2**20
 
 
 def remainder(x: np.ndarray) -> np.ndarray:
     """``x`` modulo the prime for whole numbers below 2**51; multiples may give the prime itself."""
-    return x - PRIME * np.floor(x * (1 / PRIME))
+    whole = x * (1 / PRIME)
+    np.floor(whole, out=whole)
+    whole *= PRIME
+    return np.subtract(x, whole, out=whole)
 
 
 class Transform:
@@ -123,10 +127,12 @@ def extended(words: np.ndarray, at: np.ndarray, distance: np.ndarray, size: int,
     at, distance = at[order], distance[order]
     known = list(runs.items())
     while len(at):
+        done = 0
         if known:
             (start, end), period = known.pop()
             whole = period
         else:
+            done = 1  # also where the words differ after all
             i, period = int(at[0]), int(distance[0])
             start = i - equal_words(words, i - 1, i - 1 + period, -1, -1)
             end = i + period + equal_words(words, i, i + period, len(words), 1)
@@ -138,6 +144,7 @@ def extended(words: np.ndarray, at: np.ndarray, distance: np.ndarray, size: int,
         inside = (at >= start) & (at + distance + size <= end)
         same = distance % whole == 0 if whole else distance == period
         keep = ~(inside & same)
+        keep[:done] = False
         at, distance = at[keep], distance[keep]
 
 
@@ -195,12 +202,8 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convolver = Convolver()
         for batch in batches:
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(ends // (4 * WORDS_AT_ONCE))) + 1
-            for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            for a, b in text_ranges(batch["text"]):
                 part = batch.slice(a, b - a)
-                if not part.num_rows:
-                    continue
                 plain = pc.ascii_trim_whitespace(pc.fill_null(part["text"], ""))
                 split = pc.ascii_split_whitespace(plain)
                 offsets, coded = split.offsets.to_numpy(), split.values.dictionary_encode()

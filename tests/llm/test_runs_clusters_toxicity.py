@@ -69,6 +69,14 @@ def test_long_blocks_are_found_by_their_beginning(monkeypatch):
     assert periodic_runs.find_runs(words, np.array([0, len(words)]), periodic_runs.Convolver())[0] == plain_runs(words.tolist())
 
 
+def test_words_that_only_seem_to_repeat():
+    """The squared differences of these two blocks add up to the prime, so the convolution gives 0 for them."""
+    differences = [2709, 36, 7, 2, 1, 1, 1, 0]
+    assert sum(d * d for d in differences) == periodic_runs.PRIME
+    words = np.array([*range(10, 18), *(i + d for i, d in enumerate(differences, 10)), *range(90, 120)])
+    assert periodic_runs.find_runs(words, np.array([0, len(words)]), periodic_runs.Convolver()) == [{}]
+
+
 def test_the_tree_finds_the_nearest_point():
     rng = np.random.default_rng(7)
     for k, spread in ((1, 5), (8, 2), (200, 3), (200, 1000)):
