@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiostat.llm.words import text_ranges
 from regiostat.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 20_000
@@ -92,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     sample = known.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(max_rows)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(a, b - a) for whole in batches for a, b in text_ranges(whole["text"])):
             found, number = features(batch["text"])
             pairs = np.unique(number * FEATURES + found)
             ends = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * FEATURES)
@@ -126,11 +127,13 @@ def scored(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> Data
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weight_of = np.zeros(FEATURES)
         weight_of[kept] = weights
-        for texts in batches:
-            found, number = features(pa.array(texts, pa.string()))
-            weighted = weight_of[found] != 0
-            pairs = np.unique(number[weighted] * FEATURES + found[weighted])
-            total = constant + np.bincount(pairs // FEATURES, weight_of[pairs % FEATURES], len(texts))
+        for batch in batches:
+            texts, total = pa.array(batch, pa.string()), np.full(len(batch), constant)
+            for a, b in text_ranges(texts):
+                found, number = features(texts.slice(a, b - a))
+                weighted = weight_of[found] != 0
+                pairs = np.unique(number[weighted] * FEATURES + found[weighted])
+                total[a:b] += np.bincount(pairs // FEATURES, weight_of[pairs % FEATURES], b - a)
             yield pd.Series(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
     return docs.withColumn("score", score(docs["text"]))
