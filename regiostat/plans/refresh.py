@@ -4,13 +4,16 @@ resumable backfill over scheduled run dates."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiostat.functions import first_valid_date
 from regiostat.operators.checks import ChecksFailed, raise_if_failed
 from regiostat.plans.cases import SNAPSHOT, build_cases, case_reports, snapshot_rows
 from regiostat.plans.districts import build_districts, districts_from_source
@@ -21,7 +24,7 @@ from regiostat.plans.quality import CHECK_ROWS_TAIL, Thresholds, district_checks
 from regiostat.plans.vaccinations import VACCINATIONS_CTE
 from regiostat.plans.vaccinations import build_vaccinations, file_rows, read_vaccination_file, vaccination_reports
 from regiostat.plans.warehouse import Warehouse, replace_table, warehouse_for
-from regiostat.schemas import CASES, CHECK_REPORT, DECLARED_TABLES, VACCINATIONS
+from regiostat.schemas import CASES, CHECK_REPORT, DECLARED_TABLES, DISTRICTS, VACCINATIONS
 from regiostat.session import require_ansi
 from regiostat.sources.archives import archives_as_feed, read_xz_archives
 from regiostat.sources.tables import REFRESH_RUNS, latest_value, read_table
@@ -78,6 +81,13 @@ def publish_checked(
     wh: Warehouse, day: str, districts: DataFrame, case_rows: DataFrame, vaccination_rows: DataFrame, thresholds: Thresholds
 ) -> tuple[DataFrame, bool]:
     """Build both facts from staging rows, check all three tables and publish them if every check passes."""
+    return stage_checked(wh, day, districts, case_rows, vaccination_rows, thresholds)[1:]
+
+
+def stage_checked(
+    wh: Warehouse, day: str, districts: DataFrame, case_rows: DataFrame, vaccination_rows: DataFrame, thresholds: Thresholds
+) -> tuple[dict[str, DataFrame], DataFrame, bool]:
+    """Like :func:`publish_checked`; also returns the stored tables, published or not."""
     spark = wh.spark
     run_id = wh.new_run_id(day)
     builds = {
@@ -99,34 +109,66 @@ def publish_checked(
     published = all(r.passed for r in report_rows)
     if published:
         wh.publish(run_id, locations, label=day)
-    return report, published
+    return staged, report, published
+
+
+# The three tables below each other, as a refresh from files returns them.
+BUILT_TABLES = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        *CASES.fields,
+        *[f for f in VACCINATIONS.fields if f.name not in ("vaccination_date", "district_id")],
+        *[f for f in DISTRICTS.fields if f.name != "district_id"],
+    ]
+)
+
+
+def landed_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The dated files of ``folder`` as ``day`` and ``path``; of several for one day the last by name.
+
+    A file that Spark wrote as a folder of parts counts as one file.
+    """
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    name = F.regexp_extract("path", rf"([^/]+{re.escape(suffix)})(/[^/]+)?$", 1)
+    files = paths.select(first_valid_date(name).alias("day"), name.alias("name")).where("day is not null")
+    return files.groupBy("day").agg(F.concat(F.lit(f"{folder.rstrip('/')}/"), F.max("name")).alias("path"))
 
 
 def refresh_from_files(
     warehouse: Warehouse,
-    run_date: str,
-    case_archive: str,
-    vaccination_file: str,
-    register_workbook: str,
+    archives: str,
+    vaccination_files: str,
+    register_workbooks: str,
+    run_date: str | None = None,
     thresholds: Thresholds = Thresholds(),
 ) -> tuple[DataFrame, bool]:
-    """The daily refresh straight from landed files: an xz archive of case
-    lines, a comma-separated vaccination file and the register's workbook.
-
-    Both files are first loaded into the staging tables, so each is parsed
-    as few times as its checks need; the facts are built from these.
+    """The daily refresh straight from landed files: a folder of xz archives of case
+    lines, one of comma-separated vaccination files, and the register's workbooks.
+
+    ``run_date`` defaults to the greatest date with both an archive and a
+    vaccination file; if either is missing, the job fails. Both files are first
+    loaded into the staging tables, so each is parsed once. Returns the rows of all
+    three tables and whether they passed the checks; without that nothing is published,
+    and the earlier tables stay current.
     """
     spark = warehouse.spark
     require_ansi(spark)
-    lines = archives_as_feed(read_xz_archives(spark, case_archive))
-    case_rows = load_case_file(warehouse, lines, run_date)
-    vaccination_rows = replace_table(
-        warehouse, "staging_vaccinations", read_vaccination_file(spark, vaccination_file), label=run_date
+    landed = landed_files(spark, archives, ".xz").join(
+        landed_files(spark, vaccination_files, ".csv").withColumnRenamed("path", "vaccination_path"), "day"
     )
-    if not _has_rows(case_rows) or not _has_rows(vaccination_rows):
-        raise MissingSnapshot(f"the landed files hold no cases or no vaccinations for {run_date}")
-    districts = build_districts(read_workbooks(spark, register_workbook))
-    return publish_checked(warehouse, run_date, districts, case_rows, vaccination_rows, thresholds)
+    if run_date is not None:
+        landed = landed.where(F.col("day") == F.lit(run_date).cast("date"))
+    newest = landed.orderBy(F.desc("day")).first()
+    if newest is None:
+        raise MissingSnapshot(f"no archive and vaccination file of {run_date or 'one day'} have landed")
+    day = newest.day.isoformat()
+    case_rows = load_case_file(warehouse, archives_as_feed(read_xz_archives(spark, newest.path)), day)
+    doses = replace_table(warehouse, "staging_vaccinations", read_vaccination_file(spark, newest.vaccination_path), label=day)
+    districts = build_districts(read_workbooks(spark, register_workbooks))
+    staged, _, published = stage_checked(warehouse, day, districts, case_rows, doses, thresholds)
+    tables = [df.withColumn("table_name", F.lit(name)) for name, df in staged.items()]
+    tables = [df.withColumnRenamed("vaccination_date", "date") for df in tables]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).to(BUILT_TABLES), published
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
