@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="regiostat", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source_dir", help="folder holding the landed tables, one Parquet dataset per table")
-    parser.add_argument("--output", help="write the result here as Parquet (replacing earlier output)")
+    parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", help="Spark master, for runs outside spark-submit")
     parser.add_argument("--date", help="snapshot or run date (yyyy-MM-dd) for jobs that take one; default: the latest")
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         result = job(spark, args.source_dir, **kwargs)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
     except LookupError as missing:

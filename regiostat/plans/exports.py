@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from regiostat.plans.districts import DISTRICT_REGISTER_LOAD_SQL, districts_from_source
 from regiostat.plans.vaccinations import UNKNOWN_PLACE, file_rows, resolve_file_date, vaccination_reports
 from regiostat.schemas import DISTRICTS
-from regiostat.session import run_dir, work_dir
+from regiostat.session import run_dir
 from regiostat.sources.delimited import read_delimited, write_delimited
 
 
 def export_districts(districts: DataFrame, path: str) -> None:
-    """Write the dimension as ';'-separated text with one header line, replacing
-    earlier output. The dimension has a fixed, small size, so it is written as
-    a single file."""
+    """Write the dimension as ';'-separated text with one header line to a new
+    folder, so a failed export leaves earlier ones as they are. The dimension has a
+    fixed, small size, so it is written as a single file."""
     write_delimited(districts.coalesce(1), path, sep=";")
 
 
 def districts_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export districts as semicolon-separated text and read the export back."""
-    path = work_dir(spark, "districts_csv_export", source_dir) + "/districts_csv"
+    path = run_dir(spark, "districts_csv_export", source_dir) + "/districts_csv"
     export_districts(districts_from_source(spark, source_dir), path)
     return read_delimited(spark, path, DISTRICTS, sep=";")
 

@@ -251,7 +251,8 @@ def run_backfill(
     if done or processed:
         ledger = spark.read.schema(LEDGER).parquet(ledger_path)
         newest = ledger.where("published").select(F.max("run_date")).first()[0]
-        if newest and wh.label("cases") != newest.isoformat():
+        labels = {label for name, (_, label) in wh.current().items() if name in ("cases", "vaccinations", "districts")}
+        if newest and labels != {newest.isoformat()}:
             wh.publish_again(newest.isoformat())
         finished = ledger.drop("published")
     skipped_rows = spark.createDataFrame([(d, None, "skipped", None, None, None) for d in skipped], BACKFILL_REPORT)

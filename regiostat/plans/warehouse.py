@@ -62,7 +62,9 @@ class Warehouse:
     def publish(self, run_id: str, locations: dict[str, str], label: str = "") -> None:
         """Make the staged tables current, together: one marker file, one commit."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        seq = time.time_ns() // 1000
+        # Markers count up from the last one, so a driver whose clock is behind still publishes the newest tables.
+        earlier = self.markers()
+        seq = 1 + ((earlier.agg(F.max("seq")).first()[0] or 0) if earlier is not None else 0)
         rows = [(seq, run_id, name, loc, label, now) for name, loc in locations.items()]
         self.spark.createDataFrame(rows, MARKERS).coalesce(1).write.mode("append").parquet(self.markers_path)
 
@@ -77,7 +79,7 @@ class Warehouse:
         markers = self.markers()
         if markers is None:
             return {}
-        latest = markers.groupBy("table_name").agg(F.max_by(F.struct("location", "label"), "seq").alias("m")).collect()
+        latest = markers.groupBy("table_name").agg(F.max_by(F.struct("location", "label"), F.struct("seq", "run_id")).alias("m")).collect()
         return {r.table_name: (r.m.location, r.m.label) for r in latest}
 
     def publish_again(self, label: str) -> None:

@@ -9,13 +9,13 @@ from pyspark.sql import types as T
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", quote: bool = True) -> None:
-    """Write with a header line, replacing earlier output at ``path``.
+    """Write with a header line to the new folder ``path``; an existing one is never touched.
 
     Leading and trailing spaces are kept. NULL is written as an empty field.
     With ``quote=False`` no field is ever quoted, as in the source's files.
     """
     writer = (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)

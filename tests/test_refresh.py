@@ -185,3 +185,14 @@ def test_analyst_sql_over_published_views(spark, sf_small, scratch_dir):
         """
     )
     assert [tuple(r) for r in sql.collect()] == [tuple(r) for r in reports.incidence_report(spark, sf_small).collect()]
+
+
+def test_the_newest_marker_wins_whatever_the_clock(spark, scratch_dir, monkeypatch):
+    from regiostat.plans import warehouse
+    from regiostat.plans.warehouse import replace_table
+
+    wh = Warehouse(spark, scratch_dir)
+    replace_table(wh, "t", spark.range(1))
+    monkeypatch.setattr(warehouse.time, "time_ns", lambda: 0)
+    replace_table(wh, "t", spark.range(2))
+    assert wh.read("t").count() == 2
