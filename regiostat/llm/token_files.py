@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ COLUMNS = "shard int, row long, doc_id long, n_tokens long, ids array<int>"
 # What a task may spend on remembering the ids of words it has met.
 REMEMBERED_BYTES = 64_000_000
 WORDS_AT_ONCE = 500
+POINTS = ".,"
 
 
 class WordEncoder:
@@ -41,6 +43,8 @@ class WordEncoder:
     Only for tokenizers whose tokens never cross white space and don't depend on it.
     New words are encoded many at once with one of the tokenizer's special tokens
     between them. Where words hold that token themselves, they are encoded alone.
+    If the tokenizer ignores case, or keeps the points at a word's end apart, words
+    that differ only in these are encoded once.
     """
 
     def __init__(self, path: str) -> None:
@@ -50,8 +54,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark, token = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
         self.between = f" {token.content} "
-        self.known: dict[str, bytes] = {}
+        self.known = {"": b""}
         self.used = 0
+        upper, lower, ended, end = self._encode_words(["A", "a", "a.", "."])
+        self.folds, self.splits = upper == lower, ended == lower + end
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
@@ -69,21 +75,34 @@ class WordEncoder:
                 found += [np.array(e.ids, np.int32).tobytes() for e in alone]
         return found
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
+    def _ids(self, words: pa.Array) -> list[bytes]:
         if self.used > REMEMBERED_BYTES:
-            self.known, self.used, new = {}, 0, words
+            self.known, self.used = {"": b""}, 0
+        known = self.known
+        folded = pc.ascii_lower(words) if self.folds else words
+        stems = folded
+        if self.splits:  # points after other signs may form a token with them
+            trimmed = pc.ascii_rtrim(folded, characters=POINTS)
+            stems = pc.if_else(pc.match_substring_regex(trimmed, r"[\p{L}\p{N}]$"), trimmed, folded)
+        cut = pc.subtract(pc.binary_length(folded), pc.binary_length(stems)).to_numpy()
+        ended = np.flatnonzero(cut)
+        ends = [w[-n:] for w, n in zip(folded.take(pa.array(ended)).to_pylist(), cut[ended].tolist(), strict=True)]
+        stems = stems.to_pylist()
+        new = list({w for w in chain(stems, ends) if w not in known})
         ids = self._encode_words(new)
-        self.known.update(zip(new, ids, strict=True))
+        known.update(zip(new, ids, strict=True))
         self.used += sum(map(len, new)) + sum(map(len, ids)) + 200 * len(new)  # a word's share of the objects around it
-        return [self.known[w] for w in words]
+        found = [known[s] for s in stems]
+        for place, end in zip(ended.tolist(), ends, strict=True):
+            found[place] += known[end]
+        return found
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end_id`` after each, and the offsets of the texts."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         first = split.offsets.to_numpy()
         words = split.values.dictionary_encode()
-        ids = self._ids(words.dictionary.to_pylist())
+        ids = self._ids(words.dictionary)
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.int32)
         place, word = np.cumsum(size) - size, words.indices.to_numpy()

@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,10 +199,11 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, rows, empty, scr
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (i, start, len(ids), zlib.crc32(ids))
         start += len(ids)
-    # Words that hold the token put between words are encoded alone.
-    special = ["a<|startoftext|>b", "x", "<|startoftext|>"]
-    assert [np.frombuffer(b, np.int32).tolist() for b in token_files.WordEncoder(path)._encode_words(special)] == [
-        tokenizer.encode(w, add_special_tokens=False).ids for w in special
+    # Made up: words that hold the token put between words, capitals, and points after letters and other signs.
+    special = ["a<|startoftext|>b x <|startoftext|>", "A a. a, A.,. a). (a... . .. é. É, It's. it's, 3. e\u0301.", "K\u030a\u00a0. \u0130I."]
+    ids, ends = token_files.WordEncoder(path).encode(pa.array([None, *special]), 2)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False)] == [
+        [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in ["", *special]
     ]
     token_files.write_token_files(empty, path, f"{scratch_dir}/none")
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
