@@ -52,24 +52,37 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark, token = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        mark, token = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
         self.between = f" {token.content} "
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.marks, self.last = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        self.marks[mark] = True
+        self.last[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         self.known = {"": b""}
         self.used = 0
         upper, lower, ended, end = self._encode_words(["A", "a", "a.", "."])
         self.folds, self.splits = upper == lower, ended == lower + end
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words of letters alone are cut where the tokenizer marks the end of a word, if it does."""
+        letters = [w for w in words if w.isalpha()] if self.last.any() else []
+        others = [w for w in words if not w.isalpha()] if letters else words
+        found = dict(zip(letters, self._encode_joined(letters, " ", self.last, 1), strict=True))
+        found.update(zip(others, self._encode_joined(others, self.between, self.marks, 0), strict=True))
+        return [found[w] for w in words]
+
+    def _encode_joined(self, words: list[str], between: str, ends: np.ndarray, kept: int) -> list[bytes]:
+        """Encode many words at once and cut after the ids in ``ends``, of which each word keeps ``kept``."""
         groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
         found = []
         for group, encoded in zip(
-            groups, self.tokenizer.encode_batch_fast([self.between.join([*g, ""]) for g in groups], add_special_tokens=False), strict=True
+            groups, self.tokenizer.encode_batch_fast([between.join([*g, ""]) for g in groups], add_special_tokens=False), strict=True
         ):
             ids = np.array(encoded.ids, np.int32)
-            ends = np.flatnonzero(ids == self.mark)
-            if len(ends) == len(group):
-                raw, cuts = ids.tobytes(), (4 * ends).tolist()
-                found += [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], cuts, strict=False)]
+            cuts = np.flatnonzero(ends[ids]) + 1
+            if len(cuts) == len(group):
+                raw, starts, stops = ids.tobytes(), [0, *(4 * cuts).tolist()], (4 * (cuts - 1 + kept)).tolist()
+                found += [raw[a:b] for a, b in zip(starts, stops, strict=False)]
             else:
                 alone = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
                 found += [np.array(e.ids, np.int32).tobytes() for e in alone]
