@@ -8,7 +8,8 @@ and batches are filled up to a budget of padded tokens.
 
 NULL and empty texts have length 0 and go to the shortest bucket. A document
 longer than the budget gets a batch of its own; nothing is cut or dropped. Rows
-repeated with the same id are packed as often as they occur.
+repeated with the same id are packed as often as they occur. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -90,5 +91,5 @@ def packed(docs: DataFrame, length: Column, buckets: int = BUCKETS, batch_tokens
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The batch of every document, its words taken as tokens."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return packed(docs, word_count(F.col("text"))).drop("text")
+    lengths = read_table(spark, source_dir, "documents").select("doc_id", word_count(F.col("text")).alias("n_tokens"))
+    return packed(lengths, F.col("n_tokens"))
