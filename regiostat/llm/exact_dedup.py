@@ -8,6 +8,8 @@ text beside its SHA-256, so a digest collision can never merge two texts:
 2. copies of one text meet in one of several *salts*, chosen by document id,
 3. the winners of the salts meet, at most one row for each salt.
 
+The ids of all copies never meet: each salt keeps its own and learns the result.
+
 A NULL text counts as empty. NULL ids come last, so they stay only in groups
 without any id. Of rows repeated with the same id and text, one stays. An empty
 table gives an empty result. Further columns of the input never take part.
@@ -15,7 +17,7 @@ table gives an empty result. Further columns of the input never take part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.llm.words import SPACE, text_or_empty
@@ -31,36 +33,41 @@ def normalised(text):
     return F.regexp_replace(text_or_empty(text), f"{SPACE}+", " ")
 
 
-def equal_texts(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """One row for each document with the document that stays for its text.
-
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256``.
-    """
+def salted_texts(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The normalised text of each document with its digest and its salt."""
     salts = LEAST_SALTS + docs.count() // rows_per_salt
-    rows = docs.select("doc_id", normalised(F.col("text")).alias("norm")).select(
+    return docs.select("doc_id", normalised(F.col("text")).alias("norm")).select(
         "doc_id",
         "norm",
         F.sha2("norm", 256).alias("text_sha256"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
     )
-    salted = rows.groupBy("text_sha256", "salt", "norm").agg(
-        F.min("doc_id").alias("first_id"), F.collect_list(F.struct("doc_id")).alias("members")
+
+
+def equal_texts(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """One row for each document with the document that stays for its text.
+
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256``.
+    """
+    salted = (
+        salted_texts(docs, rows_per_salt)
+        .groupBy("text_sha256", "salt", "norm")
+        .agg(F.min("doc_id").alias("first_id"), F.collect_list(F.struct("doc_id")).alias("members"))
+        .withColumn("winner", F.struct("salt", "first_id"))
     )
-    same_text = Window.partitionBy("text_sha256", "norm")
-    winners = salted.select(
-        "text_sha256",
-        "first_id",
-        "members",
-        F.min("first_id").over(same_text).alias("keep_id"),
-        F.sum(F.size("members").cast("long")).over(same_text).alias("group_size"),
+    texts = salted.groupBy("text_sha256", "norm").agg(
+        F.min("first_id").alias("keep_id"), F.sum(F.size("members").cast("long")).alias("group_size"), F.collect_list("winner").alias("winners")
     )
+    # The ids of a text stay with their salts, which get the result by digest and winner.
+    results = texts.select("text_sha256", "keep_id", "group_size", F.explode("winners").alias("winner"))
+    found = salted.select("text_sha256", "winner", "members").join(results, ["text_sha256", "winner"])
     # Equal ids share a salt, so one salt alone holds the id that stays; its ids are sorted, NULL last.
     ids = F.sort_array(F.transform("members", lambda m: F.struct(m["doc_id"].isNull().alias("none"), m["doc_id"].alias("id"))))
-    return winners.select("text_sha256", "first_id", "keep_id", "group_size", F.posexplode(ids).alias("place", "member")).select(
+    return found.select("text_sha256", "winner", "keep_id", "group_size", F.posexplode(ids).alias("place", "member")).select(
         F.col("member.id").alias("doc_id"),
         "keep_id",
         "group_size",
-        ((F.col("place") == 0) & F.col("first_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        ((F.col("place") == 0) & F.col("winner.first_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         "text_sha256",
     )
 
@@ -69,7 +76,8 @@ def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns as they were."""
     # Ids as text and a flag for NULL let one shuffle serve both the join and the removal of repeated rows.
     key = [F.col("doc_id").isNull().alias("none"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")]
-    kept = equal_texts(docs).where("kept").select(*key, F.col("text_sha256").alias("digest"))
+    winners = salted_texts(docs).groupBy("text_sha256", "salt", "norm").agg(F.min("doc_id").alias("doc_id"))
+    kept = winners.groupBy("text_sha256", "norm").agg(F.min("doc_id").alias("doc_id")).select(*key, F.col("text_sha256").alias("digest"))
     rows = docs.select(*key, F.sha2(normalised(F.col("text")), 256).alias("digest"), F.struct("*").alias("row"))
     found = rows.join(kept.hint("merge"), ["none", "id", "digest"], "left_semi")
     # Rows repeated with one id and text are equal to the join; one of them stays.
