@@ -17,7 +17,7 @@ table gives an empty result. Further columns of the input never take part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.llm.words import SPACE, text_or_empty
@@ -28,18 +28,23 @@ ROWS_PER_SALT = 1_000_000
 LEAST_SALTS = 16
 
 
-def normalised(text):
+def normalised(text: Column) -> Column:
     """The text with each run of white space replaced by one space."""
     return F.regexp_replace(text_or_empty(text), f"{SPACE}+", " ")
 
 
+def digest(norm: Column) -> Column:
+    """The SHA-256 of a normalised text; never NULL, so joins needn't compute it once more to rule that out."""
+    return F.coalesce(F.sha2(norm, 256), F.lit(""))
+
+
 def salted_texts(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The normalised text of each document with its digest and its salt."""
     salts = LEAST_SALTS + docs.count() // rows_per_salt
     return docs.select("doc_id", normalised(F.col("text")).alias("norm")).select(
         "doc_id",
         "norm",
-        F.sha2("norm", 256).alias("text_sha256"),
+        digest(F.col("norm")).alias("text_sha256"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
     )
 
@@ -78,7 +83,7 @@ def drop_equal_texts(docs: DataFrame) -> DataFrame:
     key = [F.col("doc_id").isNull().alias("none"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")]
     winners = salted_texts(docs).groupBy("text_sha256", "salt", "norm").agg(F.min("doc_id").alias("doc_id"))
     kept = winners.groupBy("text_sha256", "norm").agg(F.min("doc_id").alias("doc_id")).select(*key, F.col("text_sha256").alias("digest"))
-    rows = docs.select(*key, F.sha2(normalised(F.col("text")), 256).alias("digest"), F.struct("*").alias("row"))
+    rows = docs.select(*key, digest(normalised(F.col("text"))).alias("digest"), F.struct("*").alias("row"))
     found = rows.join(kept.hint("merge"), ["none", "id", "digest"], "left_semi")
     # Rows repeated with one id and text are equal to the join; one of them stays.
     return found.dropDuplicates(["none", "id", "digest"]).select("row.*")
