@@ -51,8 +51,9 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     except LookupError:
         result = changed
     run_id = warehouse.new_run_id("links")
-    # One row per calendar date named by any link: small and bounded, so one file.
-    location = warehouse.stage(run_id, "newest_links", result.to(NEWEST_LINKS).coalesce(1))
+    # One row per calendar date named by any link: small and bounded, so one file. The shuffle
+    # lets every part of the stream's state keep its own task; coalesce would read all in one.
+    location = warehouse.stage(run_id, "newest_links", result.to(NEWEST_LINKS).repartition(1))
     warehouse.publish(run_id, {"newest_links": location})
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from regiostat.plans.cases import build_cases
 from regiostat.plans.warehouse import Warehouse
-from regiostat.streaming.listing_stream import listing_watch_stream, newest_links_aggregate, start_listing_watch
+from regiostat.streaming.listing_stream import listing_watch_stream, merge_updates, newest_links_aggregate, start_listing_watch
 from regiostat.streaming.snapshot_stream import snapshot_refresh_stream, start_snapshot_refresh
 from tests.tables import case_row, cases_df
 
@@ -77,6 +77,19 @@ def test_listing_watch_is_order_independent(spark, scratch_dir):
     ]
 
 
+def test_newest_links_are_computed_in_tasks_of_their_own(spark, scratch_dir):
+    def name_task(batches):
+        from pyspark import TaskContext
+
+        for batch in batches:
+            yield batch.assign(href=str(TaskContext.get().partitionId()))
+
+    days = spark.range(0, 4, 1, 4).selectExpr("concat('2022-03-0', id + 1) as _day", "'' as href", "true as _named")
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    merge_updates(wh, days.mapInPandas(name_task, days.schema))
+    assert sorted(r.href for r in wh.read("newest_links").collect()) == ["0", "1", "2", "3"]
+
+
 @pytest.mark.parametrize("as_folder", [False, True])
 def test_snapshot_stream_over_grown_and_replaced_tables(spark, scratch_dir, as_folder):
     def put(df, name):
