@@ -4,6 +4,7 @@ Everything here returns a ``pyspark.sql.Column`` built from built-in
 functions, so it stays inside whole-stage code generation.
 """
 
+from regiostat.functions.digests import row_digest
 from regiostat.functions.geo import STATE_BY_PREFIX, state_from_id
 from regiostat.functions.html import anchor_hrefs, strip_comments_and_scripts
 from regiostat.functions.parsing import (
@@ -23,6 +24,7 @@ __all__ = [
     "digits_to_int",
     "first_valid_date",
     "per_capita",
+    "row_digest",
     "state_from_id",
     "strict_date",
     "strict_int",

@@ -1,8 +1,9 @@
 """Reports over the raw rows of the case snapshots: feed monitoring, the
 source's change flags, repeated rows and corrections between snapshots.
 
-All of them aggregate with a partial (map-side) step first, so the hot
-district or a hot age group never concentrates raw rows in one task.
+They aggregate with a partial (map-side) step first, so the hot district or a
+hot age group never concentrates raw rows in one task. Where nearly all keys
+differ, only ids or digests of the rows are shuffled, and then counted.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiostat.functions import strict_date
+from regiostat.functions import row_digest, strict_date
 from regiostat.operators.joins import join_dimension
+from regiostat.operators.sharing import deal_out
 from regiostat.plans.cases import (
     CHANGED_FLAGS,
     PUBLISHED_FLAGS,
@@ -167,10 +169,18 @@ def repeated_case_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def objectid_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Record ids that occur more than once in a snapshot with differing contents."""
+    """Record ids that occur more than once in a snapshot with differing contents.
+
+    Digests stand for the contents. The rows of an id are dealt to one task, which
+    counts its versions and then the id's rows without another shuffle.
+    """
     rows = case_reports(spark, source_dir).where(F.col("objectid").isNotNull())
-    _, candidates = _ids_seen_more_than_once(rows)
-    versions = candidates.groupBy(*CASE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    digests = rows.select(SNAPSHOT, "objectid", "anzahlfall", *row_digest(CASE_COLUMNS))
+    versions = (
+        deal_out(digests, SNAPSHOT, "objectid")
+        .groupBy(SNAPSHOT, "objectid", "_hash1", "_hash2")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("anzahlfall").alias("anzahlfall"))
+    )
     per_id = versions.groupBy(SNAPSHOT, "objectid").agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
