@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regiostat.functions import row_digest
+from regiostat.operators.sharing import deal_out
 from regiostat.operators.versions import snapshot_order
 from regiostat.plans.cases import SNAPSHOT, case_reports
 from regiostat.plans.snapshots import snapshot_date
@@ -23,34 +25,48 @@ RECORD = [c for c in CASE_COLUMNS if c not in PUBLICATION_COLUMNS]
 SKETCH_BITS = 15
 
 
-def _digest() -> list[Column]:
-    """128 bits that tell records apart; NULLs are hashed by place, which the hash itself skips."""
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in RECORD])
-    return [F.xxhash64(F.lit(seed), nulls, *RECORD).alias(f"_hash{seed}") for seed in (1, 2)]
+# 2 ** 20 words of 64 bits mark the digests of changed records: 64 million marks in a table that is small enough to broadcast.
+MARK_BITS = 20
+
+
+def _marked_at() -> tuple[Column, Column]:
+    """The word that holds a digest's mark, and the mark's place in it."""
+    return F.shiftrightunsigned("_hash1", 64 - MARK_BITS), F.col("_hash2").bitwiseAND(63).cast("int")
 
 
 def record_changes(reports: DataFrame) -> DataFrame:
     """Records whose number of copies differs between a snapshot and the one before it.
 
-    Every row counts as a copy after its own snapshot and before the next one. Hashes
-    and counts alone find what differs; whole records are compared only for those.
+    Every row counts as a copy after its own snapshot and before the next one. Digests
+    and counts alone find what differs. Their marks, broadcast, let the other records
+    drop out where they are read; the few that share a mark are told apart by content.
     """
-    dated = reports.select(snapshot_date(), *RECORD, *_digest())
+    dated = reports.select(snapshot_date(), *RECORD, *row_digest(RECORD))
+    order = F.broadcast(snapshot_order(dated, "snapshot_date"))
     times = F.array(
         F.struct(F.when(F.col("previous_snapshot").isNotNull(), F.col("snapshot_date")).alias("at"), F.lit(0).alias("before"), F.lit(1).alias("after")),
         F.struct(F.col("next_snapshot").alias("at"), F.lit(1).alias("before"), F.lit(0).alias("after")),
     )
-    copies = (
-        dated.join(F.broadcast(snapshot_order(dated, "snapshot_date")), "snapshot_date")
-        .select(*RECORD, "_hash1", "_hash2", F.explode(times).alias("t"))
-        .select("*", "t.*")
-        .drop("t")
-        .where("at is not null")
+
+    def both_sides(rows: DataFrame, *columns: str) -> DataFrame:
+        sides = rows.join(order, "snapshot_date").select(*columns, F.explode(times).alias("t"))
+        return sides.select(*columns, "t.*").where("at is not null")
+
+    digest = ["_hash1", "_hash2"]
+    # Dealt out by digest once; both counts below keep to that.
+    digests = deal_out(dated.select("snapshot_date", *digest), *digest)
+    counted = digests.groupBy("snapshot_date", *digest).agg(F.count(F.lit(1)).alias("n"))
+    differing = (
+        both_sides(counted, *digest, "n")
+        .groupBy("at", *digest)
+        .agg(F.sum((F.col("after") - F.col("before")) * F.col("n")).alias("n"))
+        .where("n <> 0")
     )
-    place = ["at", "_hash1", "_hash2"]
-    differing = copies.groupBy(*place).agg(F.sum(F.col("after") - F.col("before")).alias("n")).where("n <> 0").drop("n")
+    word, place = _marked_at()
+    marks = differing.select(word.alias("_word"), place.alias("_place")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _place))").alias("_marks"))
+    changed = dated.withColumn("_word", word).join(F.broadcast(marks), "_word").where(F.getbit("_marks", place) == 1)
     return (
-        copies.join(differing, place, "left_semi")
+        both_sides(changed, *RECORD)
         .groupBy(F.col("at").alias("snapshot_date"), *RECORD)
         .agg(F.sum("before").alias("copies_before"), F.sum("after").alias("copies_after"))
         .where("copies_before <> copies_after")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from regiostat.plans import snapshots
+from regiostat.plans import record_changes, snapshots
 from tests.tables import case_row, cases_df, write_tables
 
 
@@ -30,3 +30,10 @@ def test_id_conflicts_shuffle_digests_once(spark, source):
     found = snapshots.objectid_conflicts(spark, source)
     assert len(re.findall(r"Exchange hashpartitioning", plan(found))) == 1 and "SortMergeJoin" not in plan(found)
     assert [tuple(r)[1:] for r in found.collect()] == [(1, 2, 2, 1, 2)]
+
+
+def test_unchanged_records_are_not_shuffled(spark, source):
+    found = record_changes.snapshot_record_changes(spark, source)
+    assert "SortMergeJoin" not in plan(found)
+    changes = {(r.objectid, r.anzahlfall, r.copies_before, r.copies_after) for r in found.collect()}
+    assert changes == {(0, 1, 2, 1), (1, 2, 1, 0), (99, 5, 0, 1)}
