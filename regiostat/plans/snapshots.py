@@ -127,45 +127,21 @@ def snapshot_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cases.unionByName(vaccinations)
 
 
-def _ids_seen_more_than_once(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-(snapshot, record id) row counts, and the rows whose (snapshot, id)
-    occurs more than once. Only those rows can be copies or differing versions
-    of each other, so the all-column grouping runs on them alone: the full
-    rows of the feed are never shuffled, only two columns with a map-side
-    count. The semi-join is null-safe (a NULL id is one group); adaptive
-    execution broadcasts the id list when it is small."""
-    per_id = rows.groupBy(SNAPSHOT, "objectid").agg(F.count(F.lit(1)).alias("_n"))
-    repeated_ids = per_id.where(F.col("_n") > 1).select(
-        F.col(SNAPSHOT).alias("_snapshot"), F.col("objectid").alias("_objectid")
-    )
-    candidates = rows.join(
-        repeated_ids,
-        (rows[SNAPSHOT] == repeated_ids["_snapshot"]) & rows["objectid"].eqNullSafe(repeated_ids["_objectid"]),
-        "left_semi",
-    )
-    return per_id, candidates
-
-
 def repeated_case_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact repeated rows (all 21 columns equal, NULL equal to NULL) per snapshot."""
-    per_id, candidates = _ids_seen_more_than_once(case_reports(spark, source_dir))
-    totals = per_id.groupBy(SNAPSHOT).agg(F.sum("_n").alias("row_count"))
-    copies = (
-        candidates.groupBy(*CASE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .where(F.col("_c") > 1)
-        .groupBy(SNAPSHOT)
-        .agg(F.sum(F.col("_c") - 1).alias("_extra"), F.count(F.lit(1)).alias("_repeated"))
-    )
-    joined = totals.join(copies, SNAPSHOT, "left")
-    extra = F.coalesce("_extra", F.lit(0)).cast("long")
-    return joined.select(
-        snapshot_date(),
-        F.col("row_count").cast("long").alias("row_count"),
-        (F.col("row_count") - extra).cast("long").alias("distinct_rows"),
-        extra.alias("extra_copies"),
-        F.coalesce("_repeated", F.lit(0)).cast("long").alias("repeated_rows"),
-    )
+    """Exact repeated rows (all 21 columns equal, NULL equal to NULL) per snapshot.
+
+    Only a digest of each row is shuffled, once. It is dealt out before counting: nearly
+    all rows differ, so counting them in the reading tasks first would fill their memory.
+    """
+    place = [SNAPSHOT, "_hash1", "_hash2"]
+    digests = case_reports(spark, source_dir).select(SNAPSHOT, *row_digest(CASE_COLUMNS))
+    copies = deal_out(digests, *place).groupBy(*place).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.groupBy(SNAPSHOT).agg(
+        F.sum("_n").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("_n") - 1).alias("extra_copies"),
+        F.count_if(F.col("_n") > 1).alias("repeated_rows"),
+    ).select(snapshot_date(), "row_count", "distinct_rows", "extra_copies", "repeated_rows")
 
 
 def objectid_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

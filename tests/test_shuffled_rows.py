@@ -26,6 +26,12 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_rows_shuffle_digests_only(spark, source):
+    found = snapshots.repeated_case_rows(spark, source)
+    assert "landkreis" not in "".join(re.findall(r"Exchange .*", plan(found))) and "SortMergeJoin" not in plan(found)
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(21, 21, 0, 0), (22, 21, 1, 1)]
+
+
 def test_id_conflicts_shuffle_digests_once(spark, source):
     found = snapshots.objectid_conflicts(spark, source)
     assert len(re.findall(r"Exchange hashpartitioning", plan(found))) == 1 and "SortMergeJoin" not in plan(found)
