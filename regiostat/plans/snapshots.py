@@ -201,6 +201,10 @@ def case_age_state_cube(spark: SparkSession, source_dir: str, snapshot: str | No
 def _profile_columns(reports: DataFrame, columns: list[str], value_type: str) -> DataFrame:
     rows = reports.select(F.col(SNAPSHOT).alias("_snapshot"), *[F.col(c).cast(value_type).alias(c) for c in columns])
     long_form = rows.unpivot("_snapshot", columns, "column_name", "_value")
+    return _count_values(long_form)
+
+
+def _count_values(long_form: DataFrame) -> DataFrame:
     per_value = long_form.groupBy("_snapshot", "column_name", "_value").agg(F.count(F.lit(1)).alias("_n"))
     return per_value.groupBy("_snapshot", "column_name").agg(
         F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
@@ -214,11 +218,16 @@ def case_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     Columns are unpivoted to (column, value) and counted per distinct value
     first (with a map-side step); integer and text columns are unpivoted
     separately so values keep their own type, and text is compared exactly.
+    Record ids hardly repeat, so they are dealt out before they are counted: each
+    task then holds its share of them, and the reading tasks hold none.
     """
     reports = case_reports(spark, source_dir)
-    integers = [f.name for f in STAGING_CASES.fields if not isinstance(f.dataType, T.StringType)]
+    integers = [f.name for f in STAGING_CASES.fields if not isinstance(f.dataType, T.StringType) and f.name != "objectid"]
     texts = [f.name for f in STAGING_CASES.fields if isinstance(f.dataType, T.StringType)]
+    ids = reports.select(F.col(SNAPSHOT).alias("_snapshot"), F.col("objectid").alias("_value"))
+    ids = deal_out(ids, "_snapshot", "_value").withColumn("column_name", F.lit("objectid"))
     profile = _profile_columns(reports, integers, "bigint").unionByName(_profile_columns(reports, texts, "string"))
+    profile = profile.unionByName(_count_values(ids))
     return profile.select(
         strict_date("_snapshot", "snapshot date").alias("snapshot_date"), "column_name", "null_count", "distinct_count"
     )

@@ -43,3 +43,10 @@ def test_unchanged_records_are_not_shuffled(spark, source):
     assert "SortMergeJoin" not in plan(found)
     changes = {(r.objectid, r.anzahlfall, r.copies_before, r.copies_after) for r in found.collect()}
     assert changes == {(0, 1, 2, 1), (1, 2, 1, 0), (99, 5, 0, 1)}
+
+
+def test_record_ids_are_dealt_out_before_they_are_counted(spark, source):
+    found = snapshots.case_column_profile(spark, source)
+    assert re.search(r"REPARTITION_BY_NUM", plan(found))
+    ids = {str(r.snapshot_date): (r.null_count, r.distinct_count) for r in found.where("column_name = 'objectid'").collect()}
+    assert ids == {"2022-03-01": (0, 20), "2022-03-02": (0, 21)}
