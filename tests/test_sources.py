@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import lzma
 import os
+import random
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from regiostat.plans import feeds
 from regiostat.plans.warehouse import Warehouse
 from regiostat.schemas import RAW_REGISTER, STAGING_VACCINATIONS
 from regiostat.sources import links
-from regiostat.sources.archives import read_xz_archives
+from regiostat.sources.archives import PIECE_BYTES, _decompress_lines, _in_pieces, read_xz_archives
 from regiostat.sources.delimited import read_delimited, write_delimited
 from regiostat.sources.workbooks import read_workbooks
 
@@ -145,6 +147,41 @@ def test_xz_archives_round_trip(spark, scratch_dir):
     assert sorted(r.line for r in got.where(F.col("archive") == "data_a.ndjson.xz").collect()) == sorted(contents["data_a.ndjson.xz"])
 
 
+def test_archives_are_decompressed_piece_by_piece():
+    # Made-up lines that hardly compress, in an archive of two streams.
+    draw = random.Random(5)
+    lines = [f"{draw.getrandbits(2000):x}" for _ in range(4000)]
+    halves = (lines[:2000], lines[2000:])
+    content = b"".join(lzma.compress("".join(x + "\n" for x in half).encode("utf-8")) for half in halves)
+    starts, drawn = range(0, len(content), 50_000), []
+
+    def batches():
+        for start in starts:
+            drawn.append(start)
+            yield pa.RecordBatch.from_pydict({"path": ["file:/a/data_a.xz"], "piece": [content[start : start + 50_000]]})
+
+    found = _decompress_lines(100)(batches())
+    got = next(found)["line"].to_pylist()
+    assert len(drawn) < len(starts) / 2
+    for batch in found:
+        got += batch["line"].to_pylist()
+    assert got == lines
+
+
+def test_archive_of_many_pieces_is_read_whole(spark, scratch_dir):
+    # Made-up lines that hardly compress, so the archive is larger than one piece.
+    draw = random.Random(6)
+    contents = {f"data_{name}.xz": [f"{name} {draw.getrandbits(4000):x}" for _ in range(3000)] for name in "ab"}
+    for name, lines in contents.items():
+        with open(f"{scratch_dir}/{name}", "wb") as f:
+            assert f.write(lzma.compress("".join(x + "\n" for x in lines).encode("utf-8"))) > PIECE_BYTES
+    archives = spark.read.format("binaryFile").load(scratch_dir)
+    sizes = _in_pieces(archives, PIECE_BYTES).select(F.length("piece").alias("n")).agg(F.max("n"), F.sum("n")).first()
+    assert tuple(sizes) == (PIECE_BYTES, sum(os.path.getsize(f"{scratch_dir}/{name}") for name in contents))
+    got = {(r.archive, r.line) for r in read_xz_archives(spark, scratch_dir).collect()}
+    assert got == {(name, line) for name, lines in contents.items() for line in lines}
+
+
 def test_corrupt_archive_fails(spark, scratch_dir):
     # A made-up archive, cut short and padded with junk on purpose.
     with open(f"{scratch_dir}/data_bad.ndjson.xz", "wb") as f:
